@@ -24,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from slotmart.sources.store import checkpoint_root
+
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
 
@@ -41,6 +43,7 @@ def stable(df: DataFrame) -> DataFrame:
     Used where later steps read the same rows more than once and must see the
     same partition layout; it survives lost executors, unlike a local checkpoint.
     """
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

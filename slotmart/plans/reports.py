@@ -8,8 +8,10 @@ for DuckDB over the tables registered as views, and serve as test oracles.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slotmart.operators import care, sales
+from slotmart.operators.sketch import heavy_hitters
 from slotmart.sources.tables import read_table
 
 
@@ -139,3 +141,18 @@ FROM doctor_slots
 WHERE IsBooked = FALSE
 GROUP BY DoctorID, SlotTime
 """
+
+
+# Products reported by approx_top_products: every product with a share of at
+# least 1 per cent must appear and none below 0.5 per cent may; the cut lies
+# between, and the sketch's error (total / 10001) is far below the gap.
+HEAVY_SHARE_CUT = 0.0075
+
+
+def approx_top_products(spark: SparkSession, root: str, k: int = 10000) -> DataFrame:
+    """Products carrying a large share of all units sold, estimated in bounded memory."""
+    units = (
+        sales.distinct_lines(read_table(spark, root, "order_lines"), "ProductID", "Quantity")
+        .where(F.col("ProductID").isNotNull() & (F.col("Quantity") > 0))
+    )
+    return heavy_hitters(units, "ProductID", "Quantity", HEAVY_SHARE_CUT, k)

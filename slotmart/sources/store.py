@@ -14,6 +14,7 @@ caller passes an explicit folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -23,18 +24,26 @@ MANIFEST = "_published"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; it must be configured."""
+    """The session's shared checkpoint folder.
+
+    Taken from ``spark.checkpoint.dir``. On a cluster it must be set, to a
+    folder all executors share. Only a local-mode session, where driver and
+    executors are one process on one machine, gets a fresh scratch folder
+    when none is set.
+    """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            sc.setCheckpointDir(root)
-            root = sc.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: point it at a folder that all executors share"
-        )
+        conf = spark.conf.get("spark.checkpoint.dir", None)
+        if conf:
+            sc.setCheckpointDir(conf)
+        elif sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="slotmart-checkpoints-"))
+        else:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: point it at a folder that all executors share"
+            )
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
