@@ -346,13 +346,12 @@ def review_ratings(reviews: DataFrame) -> DataFrame:
     )
 
 
-def add_reviews(calls: DataFrame, db: dict[str, DataFrame], bought: DataFrame | None = None):
-    """Accept reviews only from customers who bought the product.
+def review_decisions(calls: DataFrame, db: dict[str, DataFrame], bought: DataFrame | None = None):
+    """Review calls with ``Reason`` and ``Accepted``; works on batches and streams.
 
-    A call is NOT_PURCHASED without a purchase; then CAPACITY (comment size),
-    RANGE (rating outside 1 to 5, NULL passes) and FOREIGN_KEY. Accepted reviews
-    are stored and each reviewed product's AvgRating becomes the mean of its
-    ratings, rounded half up to one place; the stored value is replaced.
+    NOT_PURCHASED without a purchase of the product by the customer (always
+    when either is NULL); then CAPACITY (comment size), RANGE (rating outside
+    1 to 5, NULL passes) and FOREIGN_KEY.
     """
     c = calls.select("CallID", "CalledAt", "CustomerID", "ProductID", "Rating", "Comment")
     if bought is None:
@@ -360,13 +359,23 @@ def add_reviews(calls: DataFrame, db: dict[str, DataFrame], bought: DataFrame |
     c = c.join(bought.withColumn("_bought", F.lit(True)), ["CustomerID", "ProductID"], "left")
     c = _known(c, db["shop_users"], "CustomerID", "UserID", "_ck")
     c = _known(c, db["products"], "ProductID", "ProductID", "_pk")
-    c = c.withColumn(
+    return c.withColumn(
         "Reason",
         F.when(F.col("_bought").isNull(), F.lit(NOT_PURCHASED))
         .when(over_capacity(F.col("Comment"), REVIEWS.capacity["Comment"]), F.lit(CAPACITY))
         .when(F.coalesce(~F.col("Rating").between(1, 5), F.lit(False)), F.lit(RANGE))
         .when(~F.col("_ck") | ~F.col("_pk"), F.lit(FOREIGN_KEY)),
-    ).withColumn("Accepted", F.col("Reason").isNull())
+    ).withColumn("Accepted", F.col("Reason").isNull()).drop("_bought", "_ck", "_pk")
+
+
+def add_reviews(calls: DataFrame, db: dict[str, DataFrame], bought: DataFrame | None = None):
+    """Accept reviews only from customers who bought the product.
+
+    Accepted reviews are numbered in call order and stored, and each reviewed
+    product's AvgRating becomes the mean of its ratings, rounded half up to one
+    place; the stored value is replaced, not blended.
+    """
+    c = review_decisions(calls, db, bought)
     seq = number_rows(
         c.where("Accepted").select("CallID", "CalledAt"), list(CALL_ORDER), "ReviewID"
     ).select("CallID", "ReviewID")
