@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from slotmart.functions.money import fits_money, money_text
 from slotmart.functions.text import over_capacity
 from slotmart.operators import care
-from slotmart.operators.keys import number_rows, rank_within
+from slotmart.operators.keys import number_rows, rank_within, stable
 from slotmart.operators.quality import CAPACITY, FOREIGN_KEY, NOT_NULL, OVERFLOW
 from slotmart.operators.update import flag_referenced
 from slotmart.schemas import TREATMENTS
@@ -96,7 +96,7 @@ def book_appointments(
         F.when(F.col("PatientID").isNull() | F.col("DoctorID").isNull(), F.lit(NOT_NULL))
         .when(~F.col("_pk") | ~F.col("_dk"), F.lit(FOREIGN_KEY))
     )
-    c = c.withColumn("_invalid", invalid)
+    c = stable(c.withColumn("_invalid", invalid))
     seekers = c.where(F.col("_invalid").isNull()) if atomic else c
     matched = match_slots(seekers, db["doctor_slots"])
     c = c.join(matched, "CallID", "left")
@@ -109,7 +109,7 @@ def book_appointments(
     accepted = number_rows(
         c.where("Accepted").select("CallID", "CalledAt"), list(CALL_ORDER), "AppointmentID", base
     ).select("CallID", "AppointmentID")
-    decided = c.join(accepted, "CallID", "left")
+    decided = stable(c.join(accepted, "CallID", "left"))
     outcomes = decided.select(
         "CallID",
         "Accepted",
@@ -178,15 +178,21 @@ def book_with_treatment(calls: DataFrame, db: dict[str, DataFrame]) -> Treatment
         .where(~fits_money(F.coalesce(F.col("TotalCost"), F.lit(0)) + F.col("_asked")))
         .select("PatientID", F.lit(True).alias("_over"))
     )
-    c = c.join(over, "PatientID", "left").withColumn(
-        "_invalid",
-        F.coalesce(F.col("_invalid"), F.when(F.col("_over"), F.lit(OVERFLOW))),
+    c = stable(
+        c.join(over, "PatientID", "left").withColumn(
+            "_invalid",
+            F.coalesce(F.col("_invalid"), F.when(F.col("_over"), F.lit(OVERFLOW))),
+        )
     )
     matched = match_slots(c.where(F.col("_invalid").isNull()), db["doctor_slots"])
-    c = c.join(matched, "CallID", "left").withColumn(
-        "Reason",
-        F.coalesce(F.col("_invalid"), F.when(F.col("SlotID").isNull(), F.lit(NO_SLOT))),
-    ).withColumn("Accepted", F.col("Reason").isNull())
+    c = stable(
+        c.join(matched, "CallID", "left")
+        .withColumn(
+            "Reason",
+            F.coalesce(F.col("_invalid"), F.when(F.col("SlotID").isNull(), F.lit(NO_SLOT))),
+        )
+        .withColumn("Accepted", F.col("Reason").isNull())
+    )
     base_a = db["appointments"].agg(F.max("AppointmentID")).first()[0] or 0
     base_t = db["treatments"].agg(F.max("TreatmentID")).first()[0] or 0
     seq = number_rows(
@@ -196,7 +202,7 @@ def book_with_treatment(calls: DataFrame, db: dict[str, DataFrame]) -> Treatment
         (F.col("_n") + F.lit(base_a)).alias("AppointmentID"),
         (F.col("_n") + F.lit(base_t)).alias("TreatmentID"),
     )
-    decided = c.join(seq, "CallID", "left")
+    decided = stable(c.join(seq, "CallID", "left"))
     outcomes = decided.select(
         "CallID",
         "Accepted",
@@ -248,6 +254,7 @@ def generate_bills(calls: DataFrame, db: dict[str, DataFrame]) -> tuple[DataFram
         .when(~F.col("_pk"), F.lit(FOREIGN_KEY))
         .when(~fits_money(F.col("_total")), F.lit(OVERFLOW)),
     ).withColumn("Accepted", F.col("Reason").isNull())
+    c = stable(c)
     seq = number_rows(
         c.where("Accepted").select("CallID", "CalledAt"), list(CALL_ORDER), "BillID", 0
     ).select("CallID", "BillID")

@@ -19,6 +19,7 @@ adaptive execution splits when one group is hot.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -38,13 +39,16 @@ def _order_exprs(order: Sequence[str | Column]) -> list[Column]:
 
 
 def stable(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the checkpoint folder and cut its lineage.
+    """Materialise ``df`` as Parquet in the checkpoint folder and cut its lineage.
 
     Used where later steps read the same rows more than once and must see the
-    same partition layout; it survives lost executors, unlike a local checkpoint.
+    same values (partition ids, positions, decisions). Writing a table runs the
+    plan once, where ``checkpoint()`` computes it twice unless cached, and the
+    files survive lost executors, unlike a local checkpoint.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = f"{checkpoint_root(df.sparkSession)}/slotmart-stable/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def number_rows(

@@ -58,6 +58,7 @@ def place_orders(
     db: dict[str, DataFrame],
     deductions: int = 2,
     log_base: int = 0,
+    key_bases: tuple[int, int] | None = None,
 ) -> PlacedOrders:
     """Admit order calls against running stock, one at a time in call order.
 
@@ -65,7 +66,8 @@ def place_orders(
     FOREIGN_KEY for an unknown customer or product. An accepted call adds an
     order, a line at the current price and a PlaceOrder audit row, and lowers
     stock by ``deductions`` times its quantity. Keys continue from the largest
-    stored ones; audit LogIDs from ``log_base``.
+    stored ones (or from ``key_bases`` = (last OrderID, last OrderItemID) when
+    the caller knows them); audit LogIDs from ``log_base``.
     """
     c = calls.select("CallID", "CalledAt", "CustomerID", "ProductID", "Quantity")
     prods = db["products"].select(
@@ -83,8 +85,9 @@ def place_orders(
     ).withColumn("KnownProduct", F.col("_pk").isNotNull()).drop("_pk", "_ck")
     # The decisions feed several tables: materialise them once.
     decided = stable(admit_in_order(c, "ProductID", list(CALL_ORDER), deductions=deductions))
-    base_o = max_key(db["shop_orders"], "OrderID")
-    base_i = max_key(db["order_lines"], "OrderItemID")
+    if key_bases is None:
+        key_bases = (max_key(db["shop_orders"], "OrderID"), max_key(db["order_lines"], "OrderItemID"))
+    base_o, base_i = key_bases
     seq = number_rows(
         decided.where("Accepted").select("CallID", "CalledAt"), list(CALL_ORDER), "_n"
     ).select(
@@ -196,6 +199,7 @@ def record_payments(calls: DataFrame, placed: PlacedOrders) -> tuple[DataFrame,
             F.lit(ENUM),
         ),
     ).withColumn("Accepted", F.col("Reason").isNull())
+    c = stable(c)
     seq = number_rows(
         c.where("Accepted").select("CallID", "CalledAt"), list(CALL_ORDER), "PaymentID"
     ).select("CallID", "PaymentID")
@@ -282,6 +286,7 @@ def calculate_commissions(
         .when(over_capacity(F.col("Month"), CALL_LOG.capacity["Month"]), F.lit(CAPACITY))
         .when(F.col("VendorID").isNotNull() & ~F.col("_vk"), F.lit(FOREIGN_KEY)),
     ).withColumn("Accepted", F.col("Reason").isNull())
+    c = stable(c)
     seq = number_rows(
         c.where("Accepted").select("CallID", "CalledAt"), list(CALL_ORDER), "CommissionID"
     ).select("CallID", "CommissionID")
@@ -375,7 +380,7 @@ def add_reviews(calls: DataFrame, db: dict[str, DataFrame], bought: DataFrame |
     product's AvgRating becomes the mean of its ratings, rounded half up to one
     place; the stored value is replaced, not blended.
     """
-    c = review_decisions(calls, db, bought)
+    c = stable(review_decisions(calls, db, bought))
     seq = number_rows(
         c.where("Accepted").select("CallID", "CalledAt"), list(CALL_ORDER), "ReviewID"
     ).select("CallID", "ReviewID")
