@@ -356,17 +356,20 @@ def review_decisions(calls: DataFrame, db: dict[str, DataFrame], bought: DataFra
 
     NOT_PURCHASED without a purchase of the product by the customer (always
     when either is NULL); then CAPACITY (comment size), RANGE (rating outside
-    1 to 5, NULL passes) and FOREIGN_KEY.
+    1 to 5, NULL passes) and FOREIGN_KEY. If ``calls`` already carries a
+    ``_bought`` flag (true or NULL), it decides the purchase test instead.
     """
-    c = calls.select("CallID", "CalledAt", "CustomerID", "ProductID", "Rating", "Comment")
-    if bought is None:
-        bought = purchases(db["order_lines"], db["shop_orders"])
-    c = c.join(bought.withColumn("_bought", F.lit(True)), ["CustomerID", "ProductID"], "left")
+    extra = ["_bought"] if "_bought" in calls.columns else []
+    c = calls.select("CallID", "CalledAt", "CustomerID", "ProductID", "Rating", "Comment", *extra)
+    if not extra:
+        if bought is None:
+            bought = purchases(db["order_lines"], db["shop_orders"])
+        c = c.join(bought.withColumn("_bought", F.lit(True)), ["CustomerID", "ProductID"], "left")
     c = _known(c, db["shop_users"], "CustomerID", "UserID", "_ck")
     c = _known(c, db["products"], "ProductID", "ProductID", "_pk")
     return c.withColumn(
         "Reason",
-        F.when(F.col("_bought").isNull(), F.lit(NOT_PURCHASED))
+        F.when(F.col("_bought").isNull() | ~F.col("_bought"), F.lit(NOT_PURCHASED))
         .when(over_capacity(F.col("Comment"), REVIEWS.capacity["Comment"]), F.lit(CAPACITY))
         .when(F.coalesce(~F.col("Rating").between(1, 5), F.lit(False)), F.lit(RANGE))
         .when(~F.col("_ck") | ~F.col("_pk"), F.lit(FOREIGN_KEY)),
