@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 INSUFFICIENT_STOCK = "INSUFFICIENT_STOCK"
 
 
-def _fold(key: str, qty: str, reject: str, start: str, deductions: int):
+def _fold(key: str, qty: str, reject: str, start: str, deductions: int, wide: bool = False):
     def run(batches):
         current = object()
         balance = None
@@ -60,7 +60,7 @@ def _fold(key: str, qty: str, reject: str, start: str, deductions: int):
                     *rb.columns,
                     pa.array(accepted, pa.bool_()),
                     pa.array(reasons, pa.string()),
-                    pa.array(after, pa.int32()),
+                    pa.array(after, pa.int64() if wide else pa.int32()),
                 ],
                 names=[*rb.schema.names, "Accepted", "Reason", "StockAfter"],
             )
@@ -76,6 +76,7 @@ def admit_in_order(
     reject: str = "Reject",
     start: str = "StartStock",
     deductions: int = 1,
+    wide: bool = False,
 ) -> DataFrame:
     """Decide each request against its key's running balance.
 
@@ -86,14 +87,16 @@ def admit_in_order(
     ``deductions`` times its quantity; a NULL quantity makes it NULL.
 
     Adds ``Accepted``, ``Reason`` and ``StockAfter`` (the key's balance right
-    after the request). Rows are returned in no particular order.
+    after the request), an int, or a long when ``wide``. Rows are returned in
+    no particular order.
     """
+    balance_type = T.LongType() if wide else T.IntegerType()
     out_schema = T.StructType(
         [
             *requests.schema.fields,
             T.StructField("Accepted", T.BooleanType()),
             T.StructField("Reason", T.StringType()),
-            T.StructField("StockAfter", T.IntegerType()),
+            T.StructField("StockAfter", balance_type),
         ]
     )
     has_balance = F.col(start).isNotNull()
@@ -101,14 +104,14 @@ def admit_in_order(
         *requests.columns,
         F.col(reject).isNull().alias("Accepted"),
         F.col(reject).alias("Reason"),
-        F.lit(None).cast("int").alias("StockAfter"),
+        F.lit(None).cast(balance_type).alias("StockAfter"),
     )
     n = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     folded = (
         requests.where(has_balance)
         .repartition(n, key)
         .sortWithinPartitions(key, *order)
-        .mapInArrow(_fold(key, qty, reject, start, deductions), out_schema)
+        .mapInArrow(_fold(key, qty, reject, start, deductions, wide), out_schema)
     )
     return folded.unionByName(no_balance)
 

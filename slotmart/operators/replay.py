@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from slotmart.functions.money import commission_of
 from slotmart.functions.text import canonical_enum, enum_ok, over_capacity
-from slotmart.operators import orders
+from slotmart.operators import booking, care, orders
+from slotmart.operators.admission import INSUFFICIENT_STOCK, admit_in_order
 from slotmart.operators.keys import number_rows, stable
 from slotmart.operators.quality import CAPACITY, ENUM, FOREIGN_KEY, NOT_NULL, OVERFLOW
 from slotmart.operators.running import running_total
@@ -35,11 +36,16 @@ from slotmart.schemas import (
     ADD_PAYMENT,
     ADD_REVIEW,
     BIG_MONEY_MAX,
+    BOOK_APPOINTMENT,
+    BOOK_WITH_TREATMENT,
     CALCULATE_COMMISSION,
     CALL_LOG,
+    GENERATE_BILL,
+    MONEY_MAX,
     PAYMENT_METHODS,
     PAYMENT_STATUSES,
     PLACE_ORDER,
+    TREATMENTS,
 )
 from slotmart.sources.calls import CALL_ORDER
 
@@ -213,3 +219,208 @@ def replay_marketplace(calls: DataFrame, db: dict[str, DataFrame]) -> Marketplac
             "audit_log": placed.new_audit,
         },
     )
+
+
+@dataclass
+class ClinicReplay:
+    outcomes: DataFrame
+    tables: dict[str, DataFrame]
+
+
+def replay_clinic(calls: DataFrame, db: dict[str, DataFrame], max_rounds: int = 20) -> ClinicReplay:
+    """Apply book_appointment, book_with_treatment and generate_bill calls in
+    call order. ``calls`` holds one row per distinct call.
+
+    Two things couple the calls. Calls at one (doctor, time) compete for its
+    free slots in call order (the rank join). A booking with treatment is
+    rejected OVERFLOW when the patient's running total, stored treatments plus
+    earlier accepted ones, would pass the most a bill holds; such a call takes
+    no slot, which can leave a slot to a later call. Each call depends only on
+    earlier calls, so the system is triangular: starting with no OVERFLOW, the
+    slots are matched, then each patient's calls are folded against the room
+    left under the limit (cents, the per-key fold), and the OVERFLOW set is
+    fed back until it no longer changes. That fixpoint is the one-at-a-time
+    result; with no overflow it is reached in the first round.
+    """
+    c = calls.select(
+        "CallID", "CalledAt", "CallType", "PatientID", "DoctorID", "AppointmentDate",
+        "TreatmentTypeID", "Cost", "Notes",
+    )
+    c = booking._flag(c, db["patients"], "PatientID", "PatientID", "_pk")
+    c = booking._flag(c, db["doctors"], "DoctorID", "DoctorID", "_dk")
+    c = booking._flag(c, db["treatment_types"], "TreatmentTypeID", "TreatmentTypeID", "_tk")
+    named = c.select("PatientID").where(F.col("PatientID").isNotNull()).distinct()
+    given = care.patient_totals(
+        db["treatments"], db["appointments"].join(named, "PatientID", "left_semi")
+    ).select("PatientID", F.col("TotalCost").alias("_given"))
+    any_null = F.lit(False)
+    for k in ("PatientID", "DoctorID", "AppointmentDate", "TreatmentTypeID", "Cost"):
+        any_null = any_null | F.col(k).isNull()
+    is_bwt = F.col("CallType") == BOOK_WITH_TREATMENT
+    limit_cents = int(Decimal(MONEY_MAX) * 100)
+    c = stable(
+        c.join(given, "PatientID", "left")
+        .withColumn("_given", F.coalesce(F.col("_given"), F.lit(0).cast("decimal(20,2)")))
+        .withColumn(
+            "_invalid",
+            F.when(
+                is_bwt,
+                F.when(any_null, F.lit(NOT_NULL))
+                .when(~F.col("_pk") | ~F.col("_dk") | ~F.col("_tk"), F.lit(FOREIGN_KEY))
+                .when(over_capacity(F.col("Notes"), TREATMENTS.capacity["Notes"]), F.lit(CAPACITY)),
+            ),
+        )
+        .withColumn("_cents", (F.col("Cost") * F.lit(100)).cast("long"))
+        .withColumn("_room", (F.lit(limit_cents) - F.col("_given") * F.lit(100)).cast("long"))
+    )
+    plain = c.where(F.col("CallType") == BOOK_APPOINTMENT)
+    valid_bwt = c.where(is_bwt & F.col("_invalid").isNull())
+    seek_cols = ["CallID", "CalledAt", "DoctorID", "AppointmentDate"]
+    over = valid_bwt.select("CallID").limit(0)
+    for _ in range(max_rounds):
+        seekers = plain.select(*seek_cols).unionByName(
+            valid_bwt.join(over, "CallID", "left_anti").select(*seek_cols)
+        )
+        matched = stable(booking.match_slots(seekers, db["doctor_slots"]))
+        fold_in = valid_bwt.join(matched, "CallID", "left").select(
+            "PatientID",
+            "CalledAt",
+            "CallID",
+            F.col("_cents").alias("Quantity"),
+            F.col("_room").alias("StartStock"),
+            F.when(F.col("SlotID").isNull(), F.lit(booking.NO_SLOT)).alias("Reject"),
+            "SlotID",
+        )
+        decided = stable(admit_in_order(fold_in, "PatientID", list(CALL_ORDER), wide=True))
+        new_over = decided.where(F.col("Reason") == INSUFFICIENT_STOCK).select("CallID")
+        changed = (
+            new_over.withColumn("_n", F.lit(1))
+            .join(over.withColumn("_o", F.lit(1)), "CallID", "full")
+            .where(F.col("_n").isNull() | F.col("_o").isNull())
+            .count()
+        )
+        over = stable(new_over)
+        if changed == 0:
+            break
+    else:
+        raise RuntimeError("clinic replay did not settle; raise max_rounds")
+
+    bwt = (
+        c.where(is_bwt)
+        .join(decided.select("CallID", F.col("Reason").alias("_fold"), F.col("SlotID").alias("_slot")),
+              "CallID", "left")
+        .withColumn(
+            "Reason",
+            F.coalesce(
+                F.col("_invalid"),
+                F.when(F.col("_fold") == INSUFFICIENT_STOCK, F.lit(OVERFLOW)).otherwise(F.col("_fold")),
+            ),
+        )
+        .withColumn("Accepted", F.col("Reason").isNull())
+        .withColumn("SlotID", F.when(F.col("Accepted"), F.col("_slot")))
+    )
+    plain = (
+        plain.join(matched, "CallID", "left")
+        .withColumn(
+            "Reason",
+            F.when(F.col("SlotID").isNull(), F.lit(booking.NO_SLOT))
+            .when(F.col("PatientID").isNull(), F.lit(NOT_NULL))
+            .when(~F.col("_pk") | ~F.col("_dk"), F.lit(FOREIGN_KEY)),
+        )
+        .withColumn("Accepted", F.col("Reason").isNull())
+    )
+    booked = stable(
+        plain.select(*seek_cols, "CallType", "PatientID", "SlotID", "Accepted", "Reason", "Cost",
+                     "TreatmentTypeID", "Notes")
+        .unionByName(
+            bwt.select(*seek_cols, "CallType", "PatientID", "SlotID", "Accepted", "Reason", "Cost",
+                       "TreatmentTypeID", "Notes")
+        )
+    )
+    base_a = orders.max_key(db["appointments"], "AppointmentID")
+    base_t = orders.max_key(db["treatments"], "TreatmentID")
+    appt_ids = number_rows(
+        booked.where("Accepted").select("CallID", "CalledAt"), list(CALL_ORDER), "_a"
+    ).select("CallID", (F.col("_a") + F.lit(base_a)).alias("AppointmentID"))
+    treat_ids = number_rows(
+        booked.where(F.col("Accepted") & (F.col("CallType") == BOOK_WITH_TREATMENT)).select(
+            "CallID", "CalledAt"
+        ),
+        list(CALL_ORDER),
+        "_t",
+    ).select("CallID", (F.col("_t") + F.lit(base_t)).alias("TreatmentID"))
+    booked = stable(booked.join(appt_ids, "CallID", "left").join(treat_ids, "CallID", "left"))
+    new_treat = booked.where(F.col("TreatmentID").isNotNull())
+
+    # Bills: total so far = stored treatments + treatments accepted earlier.
+    bills_in = c.where(F.col("CallType") == GENERATE_BILL)
+    events = new_treat.select(
+        "CallID", "CalledAt", "PatientID", F.col("Cost").cast("decimal(20,2)").alias("_amount")
+    ).unionByName(
+        bills_in.select(
+            "CallID", "CalledAt", "PatientID", F.lit(None).cast("decimal(20,2)").alias("_amount")
+        )
+    )
+    sofar = (
+        running_total(events, ["PatientID"], list(CALL_ORDER), "_amount", "_sofar")
+        .join(bills_in.select("CallID"), "CallID", "left_semi")
+        .select("CallID", "_sofar")
+    )
+    bills = stable(
+        bills_in.join(sofar, "CallID", "left")
+        .withColumn("_total", F.col("_given") + F.coalesce(F.col("_sofar"), F.lit(0)))
+        .withColumn(
+            "Reason",
+            F.when(F.col("PatientID").isNull(), F.lit(NOT_NULL))
+            .when(~F.col("_pk"), F.lit(FOREIGN_KEY))
+            .when(F.col("_total") > F.lit(Decimal(MONEY_MAX)), F.lit(OVERFLOW)),
+        )
+        .withColumn("Accepted", F.col("Reason").isNull())
+    )
+    bill_ids = number_rows(
+        bills.where("Accepted").select("CallID", "CalledAt"), list(CALL_ORDER), "BillID"
+    ).select("CallID", "BillID")
+    bills = bills.join(bill_ids, "CallID", "left")
+    added = new_treat.groupBy("PatientID").agg(F.sum("Cost").alias("_added"))
+    bill_rows = (
+        bills.where("Accepted")
+        .join(added, "PatientID", "left")
+        .select(
+            "BillID",
+            "PatientID",
+            (F.col("_given") + F.coalesce(F.col("_added"), F.lit(0))).cast("decimal(10,2)").alias(
+                "TotalAmount"
+            ),
+            F.lit("Pending").alias("PaymentStatus"),
+        )
+    )
+
+    none = F.lit(None).cast("long")
+    outcomes = booked.select(
+        "CallID", "CallType", "Accepted", "Reason", "SlotID", "AppointmentID", "TreatmentID",
+        none.alias("BillID"),
+    ).unionByName(
+        bills.select(
+            "CallID", "CallType", "Accepted", "Reason", none.alias("SlotID"),
+            none.alias("AppointmentID"), none.alias("TreatmentID"), "BillID",
+        )
+    )
+    new_appts = booked.where("Accepted").select(
+        "AppointmentID",
+        "PatientID",
+        "DoctorID",
+        "AppointmentDate",
+        F.lit("Scheduled").alias("Status"),
+        F.when(F.col("CallType") == BOOK_WITH_TREATMENT, F.col("SlotID")).alias("SlotID"),
+    )
+    return ClinicReplay(
+        outcomes=outcomes,
+        tables={
+            "doctor_slots": booking.book_slots_taken(db["doctor_slots"], booked),
+            "appointments": db["appointments"].unionByName(new_appts),
+            "treatments": db["treatments"].unionByName(
+                new_treat.select("TreatmentID", "AppointmentID", "TreatmentTypeID", "Cost", "Notes")
+            ),
+            "bills": bill_rows,
+        },
+    )

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slotmart.operators.replay import replay_marketplace
+from slotmart.operators.replay import replay_clinic, replay_marketplace
+from slotmart.plans.clinic import CLINIC, TREATMENT_ARGS
 from slotmart.plans.marketplace import (
     COMMISSION_ARGS,
     MARKETPLACE,
@@ -17,7 +18,7 @@ from slotmart.plans.marketplace import (
     PAYMENT_ARGS,
     REVIEW_ARGS,
 )
-from slotmart.schemas import MARKETPLACE_CALLS
+from slotmart.schemas import CLINIC_CALLS, MARKETPLACE_CALLS
 from slotmart.sources.calls import distinct_calls, read_calls
 from slotmart.sources.store import OutputFolder, new_run_folder
 from slotmart.sources.tables import read_db
@@ -34,3 +35,15 @@ def marketplace_call_replay(spark: SparkSession, root: str, out: str | None = No
         folder.write(name, df)
     folder.publish()
     return outcomes
+
+
+def clinic_call_replay(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Apply every clinic call in call order; report each call's outcome."""
+    calls = distinct_calls(read_calls(spark, root), CLINIC_CALLS, TREATMENT_ARGS)
+    result = replay_clinic(calls, read_db(spark, root, CLINIC))
+    folder = OutputFolder(spark, new_run_folder(spark, "clinic_call_replay", out))
+    outcomes = folder.write("outcomes", result.outcomes)
+    for name, df in result.tables.items():
+        folder.write(name, df)
+    folder.publish()
+    return outcomes

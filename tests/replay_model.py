@@ -121,3 +121,74 @@ def marketplace(root):
 
 def money(x):
     return Decimal(x).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+
+
+LIMIT10 = Decimal("99999999.99")
+
+
+def clinic(root):
+    patients = {p["PatientID"] for p in rows(root, "patients")}
+    doctors = {d["DoctorID"] for d in rows(root, "doctors")}
+    types = {t["TreatmentTypeID"] for t in rows(root, "treatment_types")}
+    appts = {a["AppointmentID"]: a for a in rows(root, "appointments")}
+    treats = rows(root, "treatments")
+    total = {}
+    for t in treats:
+        a = appts.get(t["AppointmentID"])
+        if a is not None and a["PatientID"] is not None:
+            total[a["PatientID"]] = total.get(a["PatientID"], Decimal(0)) + t["Cost"]
+    free = {}
+    for s in sorted(rows(root, "doctor_slots"), key=lambda s: s["SlotID"]):
+        if s["IsBooked"] is False:
+            free.setdefault((s["DoctorID"], s["SlotTime"]), []).append(s["SlotID"])
+    next_a = max(appts, default=0)
+    next_t = max((t["TreatmentID"] for t in treats), default=0)
+    next_b = 0
+    out = {}
+    for c in calls_in_order(root, ("book_appointment", "book_with_treatment", "generate_bill")):
+        t, p, d, when = c["CallType"], c["PatientID"], c["DoctorID"], c["AppointmentDate"]
+        slot = appt = treat = bill = None
+        reason = None
+        places = free.get((d, when), []) if d is not None and when is not None else []
+        if t == "book_appointment":
+            if not places:
+                reason = "NO_SLOT"
+            else:
+                slot = places.pop(0)
+                if p is None:
+                    reason = "NOT_NULL"
+                elif p not in patients or d not in doctors:
+                    reason = "FOREIGN_KEY"
+                else:
+                    next_a += 1
+                    appt = next_a
+        elif t == "book_with_treatment":
+            notes = c["Notes"]
+            if None in (p, d, when, c["TreatmentTypeID"], c["Cost"]):
+                reason = "NOT_NULL"
+            elif p not in patients or d not in doctors or c["TreatmentTypeID"] not in types:
+                reason = "FOREIGN_KEY"
+            elif notes is not None and len(notes.encode()) > 65535:
+                reason = "CAPACITY"
+            elif total.get(p, Decimal(0)) + c["Cost"] > LIMIT10:
+                reason = "OVERFLOW"
+            elif not places:
+                reason = "NO_SLOT"
+            else:
+                slot = places.pop(0)
+                next_a += 1
+                next_t += 1
+                appt, treat = next_a, next_t
+                total[p] = total.get(p, Decimal(0)) + c["Cost"]
+        else:
+            if p is None:
+                reason = "NOT_NULL"
+            elif p not in patients:
+                reason = "FOREIGN_KEY"
+            elif total.get(p, Decimal(0)) > LIMIT10:
+                reason = "OVERFLOW"
+            else:
+                next_b += 1
+                bill = next_b
+        out[c["CallID"]] = (t, reason is None, reason, slot, appt, treat, bill)
+    return out

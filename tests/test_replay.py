@@ -18,3 +18,19 @@ def test_marketplace_replay_matches_model(spark, request, folder):
     assert len(got) == len(want)
     bad = [(k, got[k], want[k]) for k in want if got.get(k) != want[k]]
     assert not bad, bad[:5]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_clinic_replay_matches_model(spark, request, folder):
+    from tests.replay_model import clinic
+
+    root = request.getfixturevalue(folder)
+    got = {
+        r.CallID: (r.CallType, r.Accepted, r.Reason, r.SlotID, r.AppointmentID, r.TreatmentID,
+                   r.BillID)
+        for r in replay.clinic_call_replay(spark, root).collect()
+    }
+    want = clinic(root)
+    assert len(got) == len(want)
+    bad = [(k, got[k], want[k]) for k in want if got.get(k) != want[k]]
+    assert not bad, bad[:5]
