@@ -81,6 +81,7 @@ def book_appointments(
     calls: DataFrame,
     db: dict[str, DataFrame],
     atomic: bool = False,
+    key_base: int | None = None,
 ) -> BookingResult:
     """Plain booking calls, one at a time in call order.
 
@@ -105,7 +106,9 @@ def book_appointments(
     else:
         reason = F.when(F.col("SlotID").isNull(), F.lit(NO_SLOT)).otherwise(F.col("_invalid"))
     c = c.withColumn("Reason", reason).withColumn("Accepted", F.col("Reason").isNull())
-    base = db["appointments"].agg(F.max("AppointmentID")).first()[0] or 0
+    base = key_base
+    if base is None:
+        base = db["appointments"].agg(F.max("AppointmentID")).first()[0] or 0
     accepted = number_rows(
         c.where("Accepted").select("CallID", "CalledAt"), list(CALL_ORDER), "AppointmentID", base
     ).select("CallID", "AppointmentID")

@@ -374,3 +374,118 @@ def stream_stock(
     )
     run.write_final("products", keyed_update(db["products"], final, "ProductID", ["StockQty"]))
     return outcomes.select("OrderItemID", "ProductID", "Accepted", "Reason", "StockAfter")
+
+
+ORDER_OUTCOMES = T.StructType(
+    [
+        T.StructField("CallID", T.LongType()),
+        T.StructField("Accepted", T.BooleanType()),
+        T.StructField("Reason", T.StringType()),
+        T.StructField("OrderID", T.LongType()),
+        T.StructField("OrderItemID", T.LongType()),
+        T.StructField("StockAfter", T.IntegerType()),
+    ]
+)
+
+
+def _keys_row(spark: SparkSession, **values: int) -> DataFrame:
+    names = list(values)
+    return spark.createDataFrame([tuple(values[n] for n in names)], ", ".join(f"{n} long" for n in names))
+
+
+def stream_place_orders(
+    spark: SparkSession,
+    root: str,
+    folder: str | None = None,
+    source: str | None = None,
+    max_files: int | None = None,
+) -> DataFrame:
+    """Admit order calls against running stock while the call log arrives.
+
+    Calls received more than 24 hours after they were made are rejected LATE;
+    the others are held until no earlier call can still arrive, then applied
+    in call order by the order procedure (two deductions) to the stock, orders,
+    lines and audit rows the previous release wrote.
+    """
+    from slotmart.plans.marketplace import MARKETPLACE, ORDER_ARGS
+    from slotmart.schemas import PLACE_ORDER
+    from slotmart.streaming.held import HeldStream
+
+    run = StreamRun(spark, "stream_place_orders", folder)
+    db = read_db(spark, root, MARKETPLACE)
+    first = (orders.max_key(db["shop_orders"], "OrderID"), orders.max_key(db["order_lines"], "OrderItemID"), 0)
+
+    def apply(calls, previous, out):
+        if previous is None:
+            products, (o, i, log) = db["products"], first
+        else:
+            products = previous.read("products")
+            k = previous.read("keys").first()
+            o, i, log = k.orders, k.items, k.logs
+        placed = orders.place_orders(
+            calls, {**db, "products": products}, 2, log_base=log, key_bases=(o, i)
+        )
+        written = out.write("outcomes", placed.outcomes)
+        out.write("products", placed.products)
+        out.write("shop_orders_appended", placed.new_orders)
+        out.write("order_lines_appended", placed.new_lines)
+        out.write("audit_log", placed.new_audit)
+        n = written.where("Accepted").count()
+        out.write("keys", _keys_row(spark, orders=o + n, items=i + n, logs=log + n))
+
+    held = HeldStream(spark, run, PLACE_ORDER, list(ORDER_ARGS), ORDER_OUTCOMES, apply)
+    return run.write_final("outcomes", held.run_stream(root, source, max_files))
+
+
+BOOKING_OUTCOMES = T.StructType(
+    [
+        T.StructField("CallID", T.LongType()),
+        T.StructField("Accepted", T.BooleanType()),
+        T.StructField("Reason", T.StringType()),
+        T.StructField("Message", T.StringType()),
+        T.StructField("SlotID", T.LongType()),
+        T.StructField("AppointmentID", T.LongType()),
+    ]
+)
+
+
+def stream_bookings(
+    spark: SparkSession,
+    root: str,
+    folder: str | None = None,
+    source: str | None = None,
+    max_files: int | None = None,
+) -> DataFrame:
+    """Book plain booking calls into free slots while the call log arrives.
+
+    Late calls (received more than 24 hours after they were made) are rejected
+    LATE and take no slot; the others are held until no earlier call can still
+    arrive, then applied in call order by the plain booking rules to the slot
+    flags and appointment keys the previous release wrote.
+    """
+    from slotmart.operators import booking
+    from slotmart.plans.clinic import BOOKING_ARGS, CLINIC
+    from slotmart.schemas import BOOK_APPOINTMENT
+    from slotmart.streaming.held import HeldStream
+
+    run = StreamRun(spark, "stream_bookings", folder)
+    db = read_db(spark, root, CLINIC)
+    first = orders.max_key(db["appointments"], "AppointmentID")
+
+    def apply(calls, previous, out):
+        if previous is None:
+            slots, base = db["doctor_slots"], first
+        else:
+            slots = previous.read("doctor_slots")
+            base = previous.read("keys").first().appointments
+        res = booking.book_appointments(
+            calls, {**db, "doctor_slots": slots}, atomic=False, key_base=base
+        )
+        written = out.write("outcomes", res.outcomes)
+        out.write("doctor_slots", res.doctor_slots)
+        out.write("appointments_appended", res.new_appointments)
+        n = written.where("Accepted").count()
+        out.write("keys", _keys_row(spark, appointments=base + n))
+
+    held = HeldStream(spark, run, BOOK_APPOINTMENT, list(BOOKING_ARGS), BOOKING_OUTCOMES, apply)
+    return run.write_final("outcomes", held.run_stream(root, source, max_files))

@@ -81,3 +81,42 @@ def test_stream_avg_rating_over_batches(spark, sf001, feed):
     _split(sf001, "call_log", "ReceivedAt", 3, feed)
     got = jobs.stream_avg_rating(spark, sf001, source=feed, max_files=1)
     _same(got, marketplace.refresh_avg_rating(spark, sf001))
+
+
+def _on_time_batch(spark, root, call_type, args, names, op):
+    from pyspark.sql import functions as F
+
+    from slotmart.sources.calls import distinct_calls, read_calls
+    from slotmart.sources.tables import read_db
+
+    late = F.col("ReceivedAt") > F.col("CalledAt") + F.expr("INTERVAL 24 HOURS")
+    calls = distinct_calls(read_calls(spark, root), call_type, [*args, "ReceivedAt"])
+    return op(calls.where(~late), read_db(spark, root, names)), calls.where(late).select("CallID")
+
+
+def test_stream_place_orders_over_batches(spark, sf001, feed):
+    from slotmart.operators import orders
+    from slotmart.plans.marketplace import MARKETPLACE, ORDER_ARGS
+
+    _split(sf001, "call_log", "ReceivedAt", 3, feed)
+    got = jobs.stream_place_orders(spark, sf001, source=feed, max_files=1)
+    want, late = _on_time_batch(
+        spark, sf001, "place_order", ORDER_ARGS, MARKETPLACE,
+        lambda c, db: orders.place_orders(c, db, 2).outcomes,
+    )
+    _same(got.join(late, "CallID", "left_anti"), want.select(*got.columns))
+    assert got.where("Reason = 'LATE'").count() == late.count()
+
+
+def test_stream_bookings_over_batches(spark, sf001, feed):
+    from slotmart.operators import booking
+    from slotmart.plans.clinic import BOOKING_ARGS, CLINIC
+
+    _split(sf001, "call_log", "ReceivedAt", 3, feed)
+    got = jobs.stream_bookings(spark, sf001, source=feed, max_files=1)
+    want, late = _on_time_batch(
+        spark, sf001, "book_appointment", BOOKING_ARGS, CLINIC,
+        lambda c, db: booking.book_appointments(c, db).outcomes,
+    )
+    _same(got.join(late, "CallID", "left_anti"), want.select(*got.columns))
+    assert got.where("Reason = 'LATE'").count() == late.count()
