@@ -57,12 +57,21 @@ def run_days(
 ) -> DataFrame:
     """Apply the order calls day by day; returns the outcomes of all days."""
     folder = (folder or new_run_folder(spark, "place_orders_incremental")).rstrip("/")
-    calls = distinct_calls(read_calls(spark, root), PLACE_ORDER, ORDER_ARGS)
+    # The distinct calls are written once, partitioned by calendar day, so that
+    # each run reads only its own day's folder.
+    by_day = f"{folder}/calls_by_day/{uuid.uuid4().hex[:12]}"
+    (
+        distinct_calls(read_calls(spark, root), PLACE_ORDER, ORDER_ARGS)
+        .withColumn("day", F.date_format("CalledAt", "yyyy-MM-dd"))
+        .write.partitionBy("day")
+        .parquet(by_day)
+    )
+    calls = spark.read.parquet(by_day)
     # One row per calendar day with calls: a short list for the driver.
     days = [
-        r.d
-        for r in calls.select(F.to_date("CalledAt").alias("d")).distinct().orderBy("d").collect()
-        if r.d is not None
+        r.day if isinstance(r.day, dt.date) else dt.date.fromisoformat(str(r.day))
+        for r in calls.select("day").distinct().orderBy("day").collect()
+        if r.day is not None
     ]
     db = read_db(spark, root, MARKETPLACE)
     base_orders = orders.max_key(db["shop_orders"], "OrderID")
@@ -74,12 +83,11 @@ def run_days(
     for start in range(0, len(days), days_per_run):
         group = days[start : start + days_per_run]
         label = group[0].isoformat()
-        lo = dt.datetime.combine(group[0], dt.time())
-        hi = dt.datetime.combine(group[-1] + dt.timedelta(days=1), dt.time())
         if label in done:
             day = OutputFolder(spark, done[label])
         else:
-            day_calls = calls.where((F.col("CalledAt") >= F.lit(lo)) & (F.col("CalledAt") < F.lit(hi)))
+            labels = [d.isoformat() for d in group]
+            day_calls = calls.where(F.col("day").cast("string").isin(labels)).drop("day")
             placed = orders.place_orders(
                 day_calls,
                 {**db, "products": products},
