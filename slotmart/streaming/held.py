@@ -48,11 +48,12 @@ class HeldStream:
         columns: list[str],
         outcome_schema: T.StructType,
         apply: Apply,
+        call_types: list[str] | None = None,
     ):
         self.spark = spark
         self.run = run
-        self.call_type = call_type
-        self.columns = ["CallID", "CalledAt", "ReceivedAt", *columns]
+        self.call_types = call_types or [call_type]
+        self.columns = list(dict.fromkeys(["CallID", "CalledAt", "ReceivedAt", *columns]))
         self.arrivals = UpsertLog(
             spark,
             run.path("arrivals"),
@@ -119,7 +120,7 @@ class HeldStream:
         else:
             calls = stream_table(self.spark, root, CALL_LOG, "call_log.parquet", max_files)
         calls = (
-            calls.where(F.col("CallType") == self.call_type)
+            calls.where(F.col("CallType").isin(self.call_types))
             .select(*self.columns)
             .dropDuplicates(["CallID"])
         )
@@ -130,18 +131,16 @@ class HeldStream:
         for b in sorted(releases):
             o = OutputFolder(self.spark, releases[b]).read("outcomes")
             outcomes = o if outcomes is None else outcomes.unionByName(o)
-        late = (
-            self.arrivals.all_rows()
-            .where(F.col("ReceivedAt") > F.col("CalledAt") + F.expr("INTERVAL 24 HOURS"))
-            .select("CallID")
+        late = self.arrivals.all_rows().where(
+            F.col("ReceivedAt") > F.col("CalledAt") + F.expr("INTERVAL 24 HOURS")
         )
-        nulls = [
-            F.lit(None).cast(f.dataType).alias(f.name)
+        rest = [
+            (F.col(f.name) if f.name in late.columns else F.lit(None)).cast(f.dataType).alias(f.name)
             for f in self.outcome_schema.fields
             if f.name not in ("CallID", "Accepted", "Reason")
         ]
         late_rows = late.select(
-            "CallID", F.lit(False).alias("Accepted"), F.lit(LATE).alias("Reason"), *nulls
+            "CallID", F.lit(False).alias("Accepted"), F.lit(LATE).alias("Reason"), *rest
         )
         if outcomes is None:
             return late_rows

@@ -489,3 +489,85 @@ def stream_bookings(
 
     held = HeldStream(spark, run, BOOK_APPOINTMENT, list(BOOKING_ARGS), BOOKING_OUTCOMES, apply)
     return run.write_final("outcomes", held.run_stream(root, source, max_files))
+
+
+REPLAY_OUTCOMES = T.StructType(
+    [
+        T.StructField("CallID", T.LongType()),
+        T.StructField("CallType", T.StringType()),
+        T.StructField("Accepted", T.BooleanType()),
+        T.StructField("Reason", T.StringType()),
+        T.StructField("SlotID", T.LongType()),
+        T.StructField("AppointmentID", T.LongType()),
+        T.StructField("TreatmentID", T.LongType()),
+        T.StructField("BillID", T.LongType()),
+        T.StructField("OrderID", T.LongType()),
+        T.StructField("OrderItemID", T.LongType()),
+        T.StructField("PaymentID", T.LongType()),
+        T.StructField("ReviewID", T.LongType()),
+        T.StructField("CommissionID", T.LongType()),
+    ]
+)
+
+
+def stream_call_replay(
+    spark: SparkSession,
+    root: str,
+    folder: str | None = None,
+    source: str | None = None,
+    max_files: int | None = None,
+) -> DataFrame:
+    """Apply all clinic and marketplace calls while the call log arrives.
+
+    Calls received more than 24 hours late are rejected LATE. The others are
+    held until no earlier call can still arrive; each release then replays all
+    calls released so far, in call order, from the stored tables, with both
+    domain replays. Outcomes of earlier calls never depend on later ones, so
+    every release extends the previous one, and the last release holds the
+    final tables and one outcome per call. Each release recomputes from the
+    stored tables, so its cost grows with the calls released so far.
+    """
+    from slotmart.operators.replay import replay_clinic, replay_marketplace
+    from slotmart.plans.clinic import CLINIC, TREATMENT_ARGS
+    from slotmart.plans.marketplace import (
+        COMMISSION_ARGS,
+        MARKETPLACE,
+        ORDER_ARGS,
+        PAYMENT_ARGS,
+        REVIEW_ARGS,
+    )
+    from slotmart.schemas import CLINIC_CALLS, MARKETPLACE_CALLS
+    from slotmart.streaming.held import HeldStream
+
+    run = StreamRun(spark, "stream_call_replay", folder)
+    clinic_db = read_db(spark, root, CLINIC)
+    market_db = read_db(spark, root, MARKETPLACE)
+    args = list(dict.fromkeys(
+        ["CallType", *TREATMENT_ARGS, *ORDER_ARGS, *PAYMENT_ARGS, *REVIEW_ARGS, *COMMISSION_ARGS]
+    ))
+
+    def apply(calls, previous, out):
+        released = calls if previous is None else previous.read("released").unionByName(calls)
+        released = out.write("released", released)
+        clinic = replay_clinic(released.where(F.col("CallType").isin(list(CLINIC_CALLS))), clinic_db)
+        market = replay_marketplace(
+            released.where(F.col("CallType").isin(list(MARKETPLACE_CALLS))), market_db
+        )
+        names = REPLAY_OUTCOMES.names
+        outcomes = clinic.outcomes.unionByName(market.outcomes, allowMissingColumns=True)
+        out.write("all_outcomes", outcomes.select(*names))
+        out.write("outcomes", spark.createDataFrame([], REPLAY_OUTCOMES))
+        for name, df in {**clinic.tables, **market.tables}.items():
+            out.write(name, df)
+
+    held = HeldStream(
+        spark, run, "", args, REPLAY_OUTCOMES, apply,
+        call_types=[*CLINIC_CALLS, *MARKETPLACE_CALLS],
+    )
+    result = held.run_stream(root, source, max_files)
+    final = held.latest_state("all_outcomes")
+    late = result.where(F.col("Reason") == "LATE").join(
+        final.select("CallID"), "CallID", "left_anti"
+    )
+    late = late.select(*REPLAY_OUTCOMES.names)
+    return run.write_final("outcomes", final.unionByName(late))
