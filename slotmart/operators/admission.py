@@ -77,6 +77,7 @@ def admit_in_order(
     start: str = "StartStock",
     deductions: int = 1,
     wide: bool = False,
+    hot_rows: int | None = 1_000_000,
 ) -> DataFrame:
     """Decide each request against its key's running balance.
 
@@ -89,6 +90,11 @@ def admit_in_order(
     Adds ``Accepted``, ``Reason`` and ``StockAfter`` (the key's balance right
     after the request), an int, or a long when ``wide``. Rows are returned in
     no particular order.
+
+    Keys with more than ``hot_rows`` requests are split into chunks of that
+    size and folded by ``_admit_hot``, so no task walks more than one chunk of
+    a hot key; the keys are found by one count per key (map-side combined),
+    and at most total / ``hot_rows`` of them exist. ``None`` turns this off.
     """
     balance_type = T.LongType() if wide else T.IntegerType()
     out_schema = T.StructType(
@@ -107,12 +113,28 @@ def admit_in_order(
         F.lit(None).cast(balance_type).alias("StockAfter"),
     )
     n = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    with_balance = requests.where(has_balance)
+    hot: list = []
+    if hot_rows:
+        hot = [
+            r[key]
+            for r in with_balance.groupBy(key).count().where(F.col("count") > hot_rows).collect()
+        ]
+    hot_part = None
+    if hot:
+        hot_part = _admit_hot(
+            with_balance.where(F.col(key).isin(hot)), key, order, qty, reject, start,
+            deductions, wide, hot_rows,
+        )
+        with_balance = with_balance.where(~F.col(key).isin(hot))
     folded = (
-        requests.where(has_balance)
+        with_balance
         .repartition(n, key)
         .sortWithinPartitions(key, *order)
         .mapInArrow(_fold(key, qty, reject, start, deductions, wide), out_schema)
     )
+    if hot_part is not None:
+        folded = folded.unionByName(hot_part)
     return folded.unionByName(no_balance)
 
 
@@ -121,3 +143,110 @@ def final_balance(decided: DataFrame, key: str, order: Sequence[str]) -> DataFra
     return decided.where(F.col(key).isNotNull()).groupBy(key).agg(
         F.max_by("StockAfter", F.struct(*order)).alias("StockAfter")
     )
+
+
+def _chunk_summary_rows(pre: DataFrame, key: str, qty: str, reject: str, start: str):
+    counted = F.col(reject).isNull() & F.col(qty).isNotNull()
+    return (
+        pre.groupBy(key, "_chunk")
+        .agg(
+            F.max(F.when(counted, F.col(qty) + F.col("_prev"))).alias("need"),
+            F.sum("_cq").alias("total"),
+            F.min(F.when(counted, F.col(qty))).alias("minq"),
+            F.max(F.when(F.col(reject).isNull() & F.col(qty).isNull(), F.lit(1))).alias("nullq"),
+            F.max(start).alias("s0"),
+        )
+        .collect()
+    )
+
+
+def _admit_hot(
+    df: DataFrame,
+    key: str,
+    order: Sequence[str],
+    qty: str,
+    reject: str,
+    start: str,
+    deductions: int,
+    wide: bool,
+    chunk_rows: int,
+) -> DataFrame:
+    """The fold for keys with very many requests, split into ordered chunks.
+
+    Each chunk is summarised in parallel: ``need`` (the largest q + prefix of
+    deductions before it), ``total`` (all its deductions) and ``minq`` (its
+    smallest quantity). Walking the chunk summaries of a key in order on the
+    driver (a bounded list: rows / chunk_rows per key), a chunk whose starting
+    balance is at least ``need`` accepts all its requests, and one whose
+    starting balance is below ``minq`` rejects them all; only chunks in
+    between are folded exactly, one task each, from their known start. Every
+    row's outcome then follows in parallel from its chunk's start and the
+    prefix of deductions before it.
+    """
+    from slotmart.operators.keys import rank_within, stable
+    from slotmart.operators.running import running_total
+
+    spark = df.sparkSession
+    balance_type = T.LongType() if wide else T.IntegerType()
+    ranked = rank_within(df, [key], list(order), "_rank").withColumn(
+        "_chunk", F.floor((F.col("_rank") - 1) / F.lit(chunk_rows)).cast("long")
+    )
+    counted = F.col(reject).isNull() & F.col(qty).isNotNull()
+    ranked = ranked.withColumn(
+        "_cq", F.when(counted, F.col(qty).cast("long") * F.lit(deductions)).otherwise(F.lit(0))
+    )
+    pre = running_total(ranked, [key, "_chunk"], list(order), "_cq", "_upto")
+    pre = stable(pre.withColumn("_prev", F.col("_upto") - F.col("_cq")))
+
+    modes, exact = [], []
+    by_key: dict = {}
+    for r in _chunk_summary_rows(pre, key, qty, reject, start):
+        by_key.setdefault(r[key], []).append(r)
+    fold_schema = T.StructType(
+        [*pre.schema.fields, T.StructField("Accepted", T.BooleanType()),
+         T.StructField("Reason", T.StringType()), T.StructField("StockAfter", balance_type)]
+    )
+    for k, chunks in by_key.items():
+        chunks.sort(key=lambda r: r["_chunk"])
+        s = chunks[0]["s0"]
+        for c in chunks:
+            if s is None:
+                modes.append((k, c["_chunk"], "pass", None))
+            elif not c["nullq"] and (c["need"] is None or s >= c["need"]):
+                modes.append((k, c["_chunk"], "accept", s))
+                s = s - c["total"]
+            elif not c["nullq"] and (c["minq"] is None or s < c["minq"]):
+                modes.append((k, c["_chunk"], "reject", s))
+            else:
+                rows = (
+                    pre.where((F.col(key) == F.lit(k)) & (F.col("_chunk") == F.lit(c["_chunk"])))
+                    .withColumn(start, F.lit(s).cast(pre.schema[start].dataType))
+                    .repartition(1)
+                    .sortWithinPartitions(*order)
+                    .mapInArrow(_fold(key, qty, reject, start, deductions, wide), fold_schema)
+                )
+                done = stable(rows)
+                exact.append(done)
+                s = done.agg(F.max_by("StockAfter", F.struct(*order))).first()[0]
+    mode_schema = T.StructType(
+        [T.StructField(key, df.schema[key].dataType), T.StructField("_chunk", T.LongType()),
+         T.StructField("_mode", T.StringType()), T.StructField("_s", T.LongType())]
+    )
+    # One row per chunk of a hot key: bounded by rows / chunk_rows.
+    mode_df = spark.createDataFrame(modes, mode_schema)
+    fast = pre.join(F.broadcast(mode_df), [key, "_chunk"])
+    s = F.col("_s")
+    q = F.col(qty)
+    before = F.when(F.col("_mode") == "accept", s - F.col("_prev")).otherwise(s)
+    after = F.when(F.col("_mode") == "accept", s - F.col("_upto")).otherwise(s)
+    short = before.isNotNull() & q.isNotNull() & (before < q)
+    fast = fast.select(
+        *pre.columns,
+        (~short & F.col(reject).isNull()).alias("Accepted"),
+        F.when(short, F.lit(INSUFFICIENT_STOCK)).otherwise(F.col(reject)).alias("Reason"),
+        after.cast(balance_type).alias("StockAfter"),
+    )
+    out = fast
+    for e in exact:
+        out = out.unionByName(e)
+    return out.select(*df.columns, "Accepted", "Reason", "StockAfter")
