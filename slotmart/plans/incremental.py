@@ -27,7 +27,9 @@ from slotmart.sources.calls import distinct_calls, read_calls
 from slotmart.sources.store import OutputFolder, new_run_folder
 from slotmart.sources.tables import read_db
 
-DAY_TABLES = ("outcomes", "products", "shop_orders_appended", "order_lines_appended", "audit_log")
+OUTCOME_SCHEMA = (
+    "CallID long, Accepted boolean, Reason string, OrderID long, OrderItemID long, StockAfter int"
+)
 
 
 def _published_days(spark: SparkSession, folder: str) -> dict[str, str]:
@@ -111,17 +113,13 @@ def run_days(
             log_base, base_orders, base_items = last, base_orders + accepted, base_items + accepted
         outcomes.append(day.read("outcomes"))
     if not outcomes:
-        return spark.createDataFrame([], orders_outcome_schema(spark))
+        return spark.createDataFrame([], OUTCOME_SCHEMA)
     out = outcomes[0]
     for o in outcomes[1:]:
         out = out.unionByName(o)
     return out
 
 
-def orders_outcome_schema(spark: SparkSession):
-    return "CallID long, Accepted boolean, Reason string, OrderID long, OrderItemID long, StockAfter int"
-
-
 def place_orders_incremental(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Order admission one calendar day per run, each run continuing from the last."""
     return run_days(spark, root, folder, deductions=2, days_per_run=1)

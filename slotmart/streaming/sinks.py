@@ -44,11 +44,6 @@ def stream_table(
     return reader.parquet(folder)
 
 
-def table_stream(spark: SparkSession, root: str, spec: TableSpec, max_files: int | None = None):
-    """Stream the table stored as ``<root>/<table>.parquet``."""
-    return stream_table(spark, root, spec, f"{spec.name}.parquet", max_files)
-
-
 class StreamRun:
     """Folders of one streaming job: its sinks and their checkpoints.
 
