@@ -146,9 +146,9 @@ m AS (SELECT rc.CallID, fs.SlotID FROM rc JOIN fs
       ON rc.DoctorID = fs.DoctorID AND rc.AppointmentDate = fs.SlotTime AND rc.r = fs.r)
 """
 
-_BOOKING_CALLS = f"""
+_BOOKING_CALLS_TEMPLATE = """
 c AS (SELECT DISTINCT CallID, CalledAt, PatientID, DoctorID, AppointmentDate
-      FROM call_log WHERE CallType = '{BOOK_APPOINTMENT}'),
+      FROM call_log WHERE CallType = '{call_type}'{on_time}),
 v AS (SELECT c.*,
         CASE WHEN PatientID IS NULL OR DoctorID IS NULL THEN 'NOT_NULL'
              WHEN NOT EXISTS (SELECT 1 FROM patients p WHERE p.PatientID = c.PatientID)
@@ -156,6 +156,7 @@ v AS (SELECT c.*,
              THEN 'FOREIGN_KEY' END AS inv
       FROM c)
 """
+_BOOKING_CALLS = _BOOKING_CALLS_TEMPLATE.format(call_type=BOOK_APPOINTMENT, on_time="")
 
 _BOOKING_SELECT = """
 SELECT CallID, Reason IS NULL AS Accepted, Reason,
@@ -178,6 +179,22 @@ d AS (SELECT v.CallID, v.CalledAt, m.SlotID,
 {_BOOKING_SELECT}
 """
 
+# Plain booking over the calls received within 24 hours, and LATE for the rest.
+STREAM_BOOKINGS_SQL = f"""
+WITH {_BOOKING_CALLS_TEMPLATE.format(
+    call_type=BOOK_APPOINTMENT, on_time=" AND ReceivedAt <= CalledAt + INTERVAL 24 HOUR"
+)}, seek AS (SELECT * FROM v), {_SLOT_MATCH},
+d AS (SELECT v.CallID, v.CalledAt, m.SlotID,
+             CASE WHEN m.SlotID IS NULL THEN 'NO_SLOT' ELSE v.inv END AS Reason
+      FROM v LEFT JOIN m USING (CallID))
+{_BOOKING_SELECT}
+UNION ALL
+SELECT DISTINCT CallID, FALSE, 'LATE', CAST(NULL AS VARCHAR), CAST(NULL AS BIGINT),
+       CAST(NULL AS BIGINT)
+FROM call_log
+WHERE CallType = '{BOOK_APPOINTMENT}' AND ReceivedAt > CalledAt + INTERVAL 24 HOUR
+"""
+
 BOOK_APPOINTMENTS_ATOMIC_SQL = f"""
 WITH {_BOOKING_CALLS}, seek AS (SELECT * FROM v WHERE inv IS NULL), {_SLOT_MATCH},
 d AS (SELECT v.CallID, v.CalledAt, m.SlotID,

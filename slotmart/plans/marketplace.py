@@ -237,11 +237,12 @@ def audit_product_updates(spark: SparkSession, root: str, out: str | None = None
 # that walks each product's calls in order, one step per call.
 
 
-def _admission_sql(deductions: int) -> str:
+def _admission_sql(deductions: int, on_time_only: bool = False) -> str:
     """CTEs ``po`` (one decided row per order call) for the given deductions."""
+    on_time = " AND ReceivedAt <= CalledAt + INTERVAL 24 HOUR" if on_time_only else ""
     return f"""
 oc AS (SELECT DISTINCT CallID, CalledAt, CustomerID, ProductID, Quantity
-       FROM call_log WHERE CallType = '{PLACE_ORDER}'),
+       FROM call_log WHERE CallType = '{PLACE_ORDER}'{on_time}),
 ok AS (SELECT oc.*, p.StockQty AS s0, p.Price, p.ProductID IS NOT NULL AS known,
           CASE WHEN (oc.CustomerID IS NOT NULL
                      AND NOT EXISTS (SELECT 1 FROM shop_users u WHERE u.UserID = oc.CustomerID))
@@ -289,6 +290,21 @@ FROM po
 
 
 PLACE_ORDERS_SQL = _place_orders_sql(2)
+
+# Order admission over the calls received within 24 hours, and LATE for the rest.
+STREAM_PLACE_ORDERS_SQL = f"""
+WITH RECURSIVE {_admission_sql(2, on_time_only=True)}
+SELECT CallID, Accepted, Reason,
+       (SELECT COALESCE(MAX(OrderID), 0) FROM shop_orders) + n AS OrderID,
+       (SELECT COALESCE(MAX(OrderItemID), 0) FROM order_lines) + n AS OrderItemID,
+       StockAfter
+FROM po
+UNION ALL
+SELECT DISTINCT CallID, FALSE, 'LATE', CAST(NULL AS BIGINT), CAST(NULL AS BIGINT),
+       CAST(NULL AS INTEGER)
+FROM call_log
+WHERE CallType = '{PLACE_ORDER}' AND ReceivedAt > CalledAt + INTERVAL 24 HOUR
+"""
 PLACE_ORDERS_SINGLE_DEDUCTION_SQL = _place_orders_sql(1)
 
 OVERSOLD_PRODUCTS_SQL = f"""

@@ -571,3 +571,17 @@ def stream_call_replay(
     )
     late = late.select(*REPLAY_OUTCOMES.names)
     return run.write_final("outcomes", final.unionByName(late))
+
+
+# --- SQL oracles: the final results the streams reach once drained -------------
+
+INGEST_CALL_STREAM_SQL = "SELECT DISTINCT * FROM call_log"
+
+STREAM_BILLING_SQL = """
+SELECT a.PatientID, CAST(SUM(t.Cost) AS DECIMAL(20,2)) AS TotalAmount,
+       SUM(t.Cost) > 99999999.99 AS Overflow
+FROM (SELECT DISTINCT TreatmentID, AppointmentID, Cost FROM treatments) t
+JOIN appointments a ON t.AppointmentID = a.AppointmentID
+WHERE a.PatientID IN (SELECT PatientID FROM patients)
+GROUP BY a.PatientID
+"""
