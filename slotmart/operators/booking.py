@@ -20,7 +20,7 @@ from slotmart.functions.text import over_capacity
 from slotmart.operators import care
 from slotmart.operators.keys import number_rows, rank_within, stable
 from slotmart.operators.quality import CAPACITY, FOREIGN_KEY, NOT_NULL, OVERFLOW
-from slotmart.operators.update import flag_referenced
+from slotmart.operators.update import flag_known, flag_referenced
 from slotmart.schemas import TREATMENTS
 from slotmart.sources.calls import CALL_ORDER
 
@@ -57,14 +57,6 @@ def match_slots(seekers: DataFrame, slots: DataFrame) -> DataFrame:
     )
 
 
-def _flag(df: DataFrame, keys: DataFrame, col: str, key: str, name: str) -> DataFrame:
-    """Adds boolean ``name``: whether ``col`` names an existing ``key``."""
-    known = keys.select(F.col(key).alias(col)).where(F.col(col).isNotNull()).distinct()
-    return df.join(known.withColumn(name, F.lit(True)), [col], "left").withColumn(
-        name, F.coalesce(F.col(name), F.lit(False))
-    )
-
-
 def book_slots_taken(slots: DataFrame, taken: DataFrame) -> DataFrame:
     """New version of doctor_slots with the taken slots booked."""
     return flag_referenced(slots, "SlotID", taken, "SlotID", "IsBooked")
@@ -91,8 +83,8 @@ def book_appointments(
     patient or doctor takes no slot, and appointments record their slot.
     """
     c = calls.select("CallID", "CalledAt", "PatientID", "DoctorID", "AppointmentDate")
-    c = _flag(c, db["patients"], "PatientID", "PatientID", "_pk")
-    c = _flag(c, db["doctors"], "DoctorID", "DoctorID", "_dk")
+    c = flag_known(c, db["patients"], "PatientID", "PatientID", "_pk")
+    c = flag_known(c, db["doctors"], "DoctorID", "DoctorID", "_dk")
     invalid = (
         F.when(F.col("PatientID").isNull() | F.col("DoctorID").isNull(), F.lit(NOT_NULL))
         .when(~F.col("_pk") | ~F.col("_dk"), F.lit(FOREIGN_KEY))
@@ -158,9 +150,9 @@ def book_with_treatment(calls: DataFrame, db: dict[str, DataFrame]) -> Treatment
     cols = ["CallID", "CalledAt", "PatientID", "DoctorID", "AppointmentDate",
             "TreatmentTypeID", "Cost", "Notes"]
     c = calls.select(*cols)
-    c = _flag(c, db["patients"], "PatientID", "PatientID", "_pk")
-    c = _flag(c, db["doctors"], "DoctorID", "DoctorID", "_dk")
-    c = _flag(c, db["treatment_types"], "TreatmentTypeID", "TreatmentTypeID", "_tk")
+    c = flag_known(c, db["patients"], "PatientID", "PatientID", "_pk")
+    c = flag_known(c, db["doctors"], "DoctorID", "DoctorID", "_dk")
+    c = flag_known(c, db["treatment_types"], "TreatmentTypeID", "TreatmentTypeID", "_tk")
     any_null = F.lit(False)
     for k in ("PatientID", "DoctorID", "AppointmentDate", "TreatmentTypeID", "Cost"):
         any_null = any_null | F.col(k).isNull()
@@ -243,7 +235,7 @@ def generate_bills(calls: DataFrame, db: dict[str, DataFrame]) -> tuple[DataFram
     semi-joined to them before the treatments are summed.
     """
     c = calls.select("CallID", "CalledAt", "PatientID")
-    c = _flag(c, db["patients"], "PatientID", "PatientID", "_pk")
+    c = flag_known(c, db["patients"], "PatientID", "PatientID", "_pk")
     billed = c.select("PatientID").where(F.col("PatientID").isNotNull()).distinct()
     totals = care.patient_totals(
         db["treatments"], db["appointments"].join(billed, "PatientID", "left_semi")

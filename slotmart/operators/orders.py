@@ -21,7 +21,7 @@ from slotmart.operators.admission import admit_in_order, final_balance
 from slotmart.operators.keys import max_key, number_rows, stable
 from slotmart.operators.quality import CAPACITY, ENUM, FOREIGN_KEY, NOT_NULL, OVERFLOW, RANGE
 from slotmart.operators.sales import distinct_lines, line_sales
-from slotmart.operators.update import keyed_update
+from slotmart.operators.update import flag_known, keyed_update
 from slotmart.schemas import (
     BIG_MONEY_MAX,
     CALL_LOG,
@@ -36,13 +36,6 @@ PLACE_ORDER_ACTION = "PlaceOrder"
 UPDATE_PRODUCT_ACTION = "Update Product"
 
 
-def _known(df: DataFrame, keys: DataFrame, col: str, key: str, name: str) -> DataFrame:
-    known = keys.select(F.col(key).alias(col)).where(F.col(col).isNotNull()).distinct()
-    return df.join(known.withColumn(name, F.lit(True)), [col], "left").withColumn(
-        name, F.coalesce(F.col(name), F.lit(False))
-    )
-
-
 @dataclass
 class PlacedOrders:
     decided: DataFrame  # one row per call with its arguments and decision
@@ -74,7 +67,7 @@ def place_orders(
         "ProductID", F.col("StockQty").alias("StartStock"), "Price", F.lit(True).alias("_pk")
     )
     c = c.join(prods, "ProductID", "left")
-    c = _known(c, db["shop_users"], "CustomerID", "UserID", "_ck")
+    c = flag_known(c, db["shop_users"], "CustomerID", "UserID", "_ck")
     c = c.withColumn(
         "Reject",
         F.when(
@@ -279,7 +272,7 @@ def calculate_commissions(
     c = c.join(totals, ["VendorID", "Month"], "left").withColumn(
         "_total", F.coalesce(F.col("_sales"), F.lit(0)).cast("decimal(38,2)")
     )
-    c = _known(c, db["sellers"], "VendorID", "VendorID", "_vk")
+    c = flag_known(c, db["sellers"], "VendorID", "VendorID", "_vk")
     c = c.withColumn(
         "Reason",
         F.when(F.col("_total") > F.lit(Decimal(BIG_MONEY_MAX)), F.lit(OVERFLOW))
@@ -365,8 +358,8 @@ def review_decisions(calls: DataFrame, db: dict[str, DataFrame], bought: DataFra
         if bought is None:
             bought = purchases(db["order_lines"], db["shop_orders"])
         c = c.join(bought.withColumn("_bought", F.lit(True)), ["CustomerID", "ProductID"], "left")
-    c = _known(c, db["shop_users"], "CustomerID", "UserID", "_ck")
-    c = _known(c, db["products"], "ProductID", "ProductID", "_pk")
+    c = flag_known(c, db["shop_users"], "CustomerID", "UserID", "_ck")
+    c = flag_known(c, db["products"], "ProductID", "ProductID", "_pk")
     return c.withColumn(
         "Reason",
         F.when(F.col("_bought").isNull() | ~F.col("_bought"), F.lit(NOT_PURCHASED))
@@ -461,7 +454,7 @@ def deduct_stock(order_lines: DataFrame, products: DataFrame, shop_orders: DataF
         "ProductID", F.col("StockQty").alias("StartStock"), F.lit(True).alias("_pk")
     )
     lines = lines.join(prods, "ProductID", "left")
-    lines = _known(lines, shop_orders, "OrderID", "OrderID", "_ok")
+    lines = flag_known(lines, shop_orders, "OrderID", "OrderID", "_ok")
     lines = lines.withColumn(
         "Reject",
         F.when(

@@ -31,7 +31,7 @@ from slotmart.operators.keys import number_rows, stable
 from slotmart.operators.quality import CAPACITY, ENUM, FOREIGN_KEY, NOT_NULL, OVERFLOW
 from slotmart.operators.running import running_total
 from slotmart.operators.sales import line_sales
-from slotmart.operators.update import keyed_update
+from slotmart.operators.update import flag_known, keyed_update
 from slotmart.schemas import (
     ADD_PAYMENT,
     ADD_REVIEW,
@@ -246,9 +246,9 @@ def replay_clinic(calls: DataFrame, db: dict[str, DataFrame], max_rounds: int =
         "CallID", "CalledAt", "CallType", "PatientID", "DoctorID", "AppointmentDate",
         "TreatmentTypeID", "Cost", "Notes",
     )
-    c = booking._flag(c, db["patients"], "PatientID", "PatientID", "_pk")
-    c = booking._flag(c, db["doctors"], "DoctorID", "DoctorID", "_dk")
-    c = booking._flag(c, db["treatment_types"], "TreatmentTypeID", "TreatmentTypeID", "_tk")
+    c = flag_known(c, db["patients"], "PatientID", "PatientID", "_pk")
+    c = flag_known(c, db["doctors"], "DoctorID", "DoctorID", "_dk")
+    c = flag_known(c, db["treatment_types"], "TreatmentTypeID", "TreatmentTypeID", "_tk")
     named = c.select("PatientID").where(F.col("PatientID").isNotNull()).distinct()
     given = care.patient_totals(
         db["treatments"], db["appointments"].join(named, "PatientID", "left_semi")

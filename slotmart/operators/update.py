@@ -59,3 +59,15 @@ def flag_referenced(
         .withColumn(flag, F.lit(True))
     )
     return keyed_update(table, hits, key, [flag])
+
+
+def flag_known(df: DataFrame, keys: DataFrame, col: str, key: str, name: str) -> DataFrame:
+    """Adds boolean ``name``: whether ``col`` names an existing ``key`` of ``keys``.
+
+    The parent keys are reduced to distinct values first, so the left join
+    keeps exactly the rows of ``df``; a NULL ``col`` is never known.
+    """
+    known = keys.select(F.col(key).alias(col)).where(F.col(col).isNotNull()).distinct()
+    return df.join(known.withColumn(name, F.lit(True)), [col], "left").withColumn(
+        name, F.coalesce(F.col(name), F.lit(False))
+    )
