@@ -108,3 +108,25 @@ def free_slot_inventory(doctor_slots: DataFrame) -> DataFrame:
         .groupBy("DoctorID", "SlotTime")
         .agg(F.count(F.lit(1)).alias("FreeSlots"), F.min("SlotID").alias("FirstSlotID"))
     )
+
+
+def doctor_slot_utilisation(doctor_slots: DataFrame) -> DataFrame:
+    """Bookable places per doctor and calendar month, and the share taken.
+
+    A slot counts as taken when IsBooked is true and as free when it is false;
+    NULL flags count in neither. Utilisation is taken over all places, rounded
+    to four places. One row per (DoctorID, Month) with slots.
+    """
+    return (
+        doctor_slots.where(F.col("SlotTime").isNotNull())
+        .groupBy("DoctorID", F.date_format("SlotTime", "yyyy-MM").alias("Month"))
+        .agg(
+            F.count(F.lit(1)).alias("Slots"),
+            F.count(F.when(F.col("IsBooked"), F.lit(1))).alias("Booked"),
+            F.count(F.when(~F.col("IsBooked"), F.lit(1))).alias("Free"),
+        )
+        .withColumn(
+            "Utilisation",
+            F.round(F.col("Booked").cast("decimal(20,0)") / F.col("Slots"), 4).cast("decimal(5,4)"),
+        )
+    )

@@ -156,3 +156,20 @@ def approx_top_products(spark: SparkSession, root: str, k: int = 10000) -> DataF
         .where(F.col("ProductID").isNotNull() & (F.col("Quantity") > 0))
     )
     return heavy_hitters(units, "ProductID", "Quantity", HEAVY_SHARE_CUT, k)
+
+
+def doctor_slot_utilisation(spark: SparkSession, root: str) -> DataFrame:
+    """Bookable places per doctor and month, how many are taken and the share taken."""
+    return care.doctor_slot_utilisation(read_table(spark, root, "doctor_slots"))
+
+
+DOCTOR_SLOT_UTILISATION_SQL = """
+SELECT DoctorID, strftime(SlotTime, '%Y-%m') AS Month, COUNT(*) AS Slots,
+       COUNT(*) FILTER (WHERE IsBooked) AS Booked,
+       COUNT(*) FILTER (WHERE NOT IsBooked) AS Free,
+       CAST(ROUND(CAST(COUNT(*) FILTER (WHERE IsBooked) AS DECIMAL(20,0)) / COUNT(*), 4)
+            AS DECIMAL(5,4)) AS Utilisation
+FROM doctor_slots
+WHERE SlotTime IS NOT NULL
+GROUP BY 1, 2
+"""

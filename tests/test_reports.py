@@ -11,6 +11,7 @@ CASES = [
     (reports.treatments_by_doctor, reports.TREATMENTS_BY_DOCTOR_SQL, False),
     (reports.patient_treatment_totals, reports.PATIENT_TREATMENT_TOTALS_SQL, False),
     (reports.free_slot_inventory, reports.FREE_SLOT_INVENTORY_SQL, False),
+    (reports.doctor_slot_utilisation, reports.DOCTOR_SLOT_UTILISATION_SQL, False),
 ]
 
 
