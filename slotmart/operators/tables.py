@@ -42,9 +42,13 @@ def apply_defaults(rows: DataFrame, spec: TableSpec, as_of: dt.datetime | Column
     Only omitted columns are filled; a column given as NULL stays NULL. Time
     defaults take ``as_of`` (the local time of the session when not given).
     """
-    now = as_of if isinstance(as_of, Column) else (
-        F.lit(as_of) if as_of is not None else F.localtimestamp()
-    )
+    if isinstance(as_of, Column):
+        now = as_of
+    elif as_of is not None:
+        # Written as text so that the wall-clock time is kept in any session zone.
+        now = F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
+    else:
+        now = F.localtimestamp()
     out = rows
     for name, value in spec.defaults.items():
         if name not in out.columns:

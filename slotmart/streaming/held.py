@@ -35,6 +35,11 @@ LATE = "LATE"
 LATENESS = dt.timedelta(hours=24)
 FINAL_BATCH = 10**12  # sorts after every micro-batch id
 
+def _wall_clock(t: dt.datetime):
+    """A timestamp without time zone, whatever the session's zone."""
+    return F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 # apply(calls, state_folder_or_None, out_folder) -> writes "outcomes" and state tables
 Apply = Callable[[DataFrame, OutputFolder | None, OutputFolder], None]
 
@@ -93,9 +98,9 @@ class HeldStream:
         )
         slice_ = on_time
         if last_horizon is not None:
-            slice_ = slice_.where(F.col("CalledAt") > F.lit(last_horizon))
+            slice_ = slice_.where(F.col("CalledAt") > _wall_clock(last_horizon))
         if horizon is not None:
-            slice_ = slice_.where(F.col("CalledAt") <= F.lit(horizon))
+            slice_ = slice_.where(F.col("CalledAt") <= _wall_clock(horizon))
         out = OutputFolder(
             self.spark,
             self.run.path(f"releases/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}"),
