@@ -101,3 +101,37 @@ def summarise_sales(sales: DataFrame) -> DataFrame:
         "TotalSales",
         commission_of(F.col("TotalSales")).cast("decimal(20,2)").alias("CommissionAmount"),
     )
+
+
+def customer_reorder_rate(order_lines: DataFrame, shop_orders: DataFrame) -> DataFrame:
+    """Per customer, how many distinct products they bought and how many of
+    those they bought again in another order, with the share bought again.
+
+    Distinct lines with a product, in orders with a customer, any status. The
+    (customer, product, order) triples are reduced before counting, with
+    map-side combine at each step.
+    """
+    lines = distinct_lines(order_lines, "OrderID", "ProductID").where(
+        F.col("ProductID").isNotNull()
+    )
+    orders = shop_orders.select("OrderID", "CustomerID").where(F.col("CustomerID").isNotNull())
+    per_product = (
+        lines.join(orders, "OrderID")
+        .select("CustomerID", "ProductID", "OrderID")
+        .distinct()
+        .groupBy("CustomerID", "ProductID")
+        .agg(F.count(F.lit(1)).alias("_orders"))
+    )
+    return (
+        per_product.groupBy("CustomerID")
+        .agg(
+            F.count(F.lit(1)).alias("Products"),
+            F.count(F.when(F.col("_orders") > 1, F.lit(1))).alias("Reordered"),
+        )
+        .withColumn(
+            "ReorderRate",
+            F.round(F.col("Reordered").cast("decimal(20,0)") / F.col("Products"), 4).cast(
+                "decimal(5,4)"
+            ),
+        )
+    )

@@ -173,3 +173,24 @@ FROM doctor_slots
 WHERE SlotTime IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def customer_reorder_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer, distinct products bought, those bought again, and the share."""
+    return sales.customer_reorder_rate(
+        read_table(spark, root, "order_lines"), read_table(spark, root, "shop_orders")
+    )
+
+
+CUSTOMER_REORDER_RATE_SQL = """
+WITH t AS (
+  SELECT DISTINCT o.CustomerID, l.ProductID, l.OrderID
+  FROM (SELECT DISTINCT OrderItemID, OrderID, ProductID FROM order_lines) l
+  JOIN shop_orders o ON o.OrderID = l.OrderID
+  WHERE o.CustomerID IS NOT NULL AND l.ProductID IS NOT NULL),
+p AS (SELECT CustomerID, ProductID, COUNT(*) AS n FROM t GROUP BY 1, 2)
+SELECT CustomerID, COUNT(*) AS Products, COUNT(*) FILTER (WHERE n > 1) AS Reordered,
+       CAST(ROUND(CAST(COUNT(*) FILTER (WHERE n > 1) AS DECIMAL(20,0)) / COUNT(*), 4)
+            AS DECIMAL(5,4)) AS ReorderRate
+FROM p GROUP BY 1
+"""

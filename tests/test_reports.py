@@ -12,6 +12,7 @@ CASES = [
     (reports.patient_treatment_totals, reports.PATIENT_TREATMENT_TOTALS_SQL, False),
     (reports.free_slot_inventory, reports.FREE_SLOT_INVENTORY_SQL, False),
     (reports.doctor_slot_utilisation, reports.DOCTOR_SLOT_UTILISATION_SQL, False),
+    (reports.customer_reorder_rate, reports.CUSTOMER_REORDER_RATE_SQL, False),
 ]
 
 
