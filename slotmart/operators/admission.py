@@ -112,7 +112,6 @@ def admit_in_order(
         F.col(reject).alias("Reason"),
         F.lit(None).cast(balance_type).alias("StockAfter"),
     )
-    n = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     with_balance = requests.where(has_balance)
     hot: list = []
     if hot_rows:
@@ -129,7 +128,7 @@ def admit_in_order(
         with_balance = with_balance.where(~F.col(key).isin(hot))
     folded = (
         with_balance
-        .repartition(n, key)
+        .repartition(key)
         .sortWithinPartitions(key, *order)
         .mapInArrow(_fold(key, qty, reject, start, deductions, wide), out_schema)
     )

@@ -30,10 +30,6 @@ from slotmart.sources.store import checkpoint_root
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def _order_exprs(order: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
@@ -63,9 +59,10 @@ def number_rows(
     deterministic. Returns a checkpointed DataFrame.
     """
     exprs = _order_exprs(order)
-    n = _partitions(df)
+    # No fixed count: adaptive execution may merge adjacent ranges of small
+    # inputs, which keeps them contiguous and in order.
     ranged = (
-        df.repartitionByRange(n, *exprs)
+        df.repartitionByRange(*exprs)
         .sortWithinPartitions(*exprs)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn(

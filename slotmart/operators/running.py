@@ -30,13 +30,12 @@ def running_total(
     including this one, in ``order`` (a total order). NULL values count as 0;
     rows with a NULL group column get NULL."""
     keys = [*group, *order]
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     has_group = F.lit(True)
     for g in group:
         has_group = has_group & F.col(g).isNotNull()
     keyed = stable(
         df.where(has_group)
-        .repartitionByRange(n, *keys)
+        .repartitionByRange(*keys)
         .withColumn("_pid", F.spark_partition_id())
     )
     local_w = (
