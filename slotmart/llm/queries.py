@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotmart.llm import decontamination, licences, line_rules, pieces, quality, similarity_join, token_files, toxicity, warc
+from slotmart.llm import decontamination, licences, line_rules, mixing_lm, pieces, quality, similarity_join, token_files, toxicity, warc
 from slotmart.sources.tables import table_path
 
 
@@ -41,6 +41,13 @@ def encode_documents(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of every document under a model of six sevenths of them."""
+    docs, away = _read(spark, root, "documents"), _held_out(7, 2)
+    scored = mixing_lm.score_texts(docs, mixing_lm.train(docs.where(F.coalesce(~away, F.lit(True)))))
+    return scored.withColumn("held_out", away)
+
+
 def clean_documents(spark: SparkSession, root: str) -> DataFrame:
     """Counts and verdicts of the line rules for every document."""
     return line_rules.clean_lines(_read(spark, root, "documents")).drop("cleaned")

@@ -10,7 +10,7 @@ out of the counts turns it into a probability.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotmart.llm.labelled import fit_logistic, labelled_texts
-from slotmart.llm.textbatch import MARKS, Words, mix, text_column, windows
+from slotmart.llm.textbatch import MARKS, Words, mix, slices, text_column, windows
 
 
 #: Each word's log-likelihood ratio is drawn to 0 by so much. What is left out are topics and languages that are somewhat more common in one class.
@@ -72,6 +72,10 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.evidence(column) * self.weights[0] + self.weights[1], -30, 30)))
 
 
+def _parts(texts: pa.Array) -> Iterator[pa.RecordBatch]:
+    return slices(iter([pa.RecordBatch.from_arrays([texts], names=["text"])]))
+
+
 def _discounted(counts: np.ndarray, discount: float) -> np.ndarray:
     return np.maximum(counts - discount, 0.0)
 
@@ -91,12 +95,12 @@ def fit(texts: pa.Array, toxic: np.ndarray, share: float, discount: float = 3.0,
     if min(np.sum(~part & (toxic == 1)), np.sum(~part & (toxic == 0)), np.sum(part & (toxic == 1)), np.sum(part & (toxic == 0))) < 1:
         return ToxicityModel(none.astype(np.uint64), none, none, none.astype(np.uint64), none, flat)
 
-    words = Words(texts, gaps=MARKS)
-    owner = np.repeat(np.arange(n), np.diff(words.first))
+    hashes, sizes = zip(*((w.hashes, np.diff(w.first)) for b in _parts(texts) for w in [Words(b.column("text"), gaps=MARKS)]), strict=True)
+    hashes, owner = np.concatenate(hashes), np.repeat(np.arange(n), np.concatenate(sizes))
     use = ~part[owner]
-    word, at = np.unique(words.hashes, return_inverse=True)
+    word, at = np.unique(hashes, return_inverse=True)
     follows = (owner[1:] == owner[:-1]) & use[1:]
-    pairs = windows(words.hashes, 2)[follows]
+    pairs = windows(hashes, 2)[follows]
     pair, first, which = np.unique(pairs, return_index=True, return_inverse=True)
     left, right = at[:-1][follows][first], at[1:][follows][first]
 
@@ -104,7 +108,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, share: float, discount: float = 3.0,
     contexts = np.bincount(right, minlength=len(word)) + 1.0
     shared = contexts / contexts.sum()
     # A class's word counts are contexts too, so a text that is copied a thousand times counts once.
-    before = np.concatenate(([0], np.where(owner[1:-1] == owner[:-2], words.hashes[:-2], 0))).astype(np.uint64)[follows]
+    before = np.concatenate(([0], np.where(owner[1:-1] == owner[:-2], hashes[:-2], 0))).astype(np.uint64)[follows]
     n_pair = []
     for c in (0, 1):
         mine = toxic[owner[1:][follows]] == c
@@ -133,7 +137,8 @@ def fit(texts: pa.Array, toxic: np.ndarray, share: float, discount: float = 3.0,
     )
     y = toxic[part]
     weight = np.where(y == 1, share / np.mean(y), (1 - share) / np.mean(1 - y))
-    model.weights = fit_logistic(model.evidence(texts.filter(pa.array(part)))[:, None], y, weight)
+    evidence = np.concatenate([model.evidence(b.column("text")) for b in _parts(texts.filter(pa.array(part)))])
+    model.weights = fit_logistic(evidence[:, None], y, weight)
     return model
 
 
