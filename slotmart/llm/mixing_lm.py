@@ -1,11 +1,11 @@
 """Score texts with a language model that mixes predictions of single bits.
 
 A text is its words, each with a space after it, and an end. Every character is
-a few yes/no decisions down a fixed tree. Several contexts (the last two, three
-and four bytes, and the word so far) each predict every decision from counts in
+a few yes/no decisions down a fixed tree. Several contexts (the last three and
+four bytes, the word so far, and that with the word before) each predict every decision from counts in
 a hashed table, gathered over all training texts. A logistic mixer adds the
-predictions' log-odds with weights that depend on the kind of decision. The
-weights start equal and are learned online: each document refines its own after
+predictions' log-odds with weights that depend on the kind of decision. The weights
+start the same for all texts and are learned online: each document refines its own after
 64, 128, 256, ... bytes, from the errors made since the last time. The summed
 cost of all decisions is the text's log-probability, so it also gives bits per
 byte.
@@ -30,10 +30,11 @@ from slotmart.operators.keys import stable
 # Bytes in the order of how common they are in text; the first 8 take 4 decisions, the next 16 take 6, all others 10.
 COMMON = " etaoinsrhldcumfpgwyb,.v"
 END = 10
-BITS = {"two": 16, "three": 18, "four": 19, "word": 20}  # table sizes, as powers of two
+BITS = {"three": 18, "four": 19, "word": 20, "pair": 20}  # table sizes, as powers of two
 BLOCK = 1 << 14
 SLICE = 1 << 19
-FIRST_WEIGHT, STEP = 0.4, 0.5
+STEP = 0.5
+FIRST = np.array([0.36, 0.46, 0.22, 0.22], np.float32)  # weights before anything is learned, by context
 END_TOKEN = 0x5851F42D4C957F2D  # stands for the end among token hashes
 
 
@@ -89,13 +90,17 @@ class Stream(Text):
                 byte[first[first < self.rows[1:]]] = END
             hashed = (hashed + byte + np.uint32(1)) * np.uint32(0x2C1B3C6D)
             last.append(hashed)
-        self.contexts.update(zip(("two", "three", "four"), last[1:], strict=True))
+        self.contexts.update(zip(("three", "four"), last[2:], strict=True))
         # The word so far: from its start up to the byte before.
         begins = np.zeros(len(self.data), np.int64)
         begins[starts] = starts
         begins[self.rows[1:] - 1] = self.rows[1:] - 1
         np.maximum.accumulate(begins, out=begins)
         self.contexts["word"] = (self.hash_spans(begins, np.arange(len(self.data))) >> np.uint64(32)).astype(np.uint32)
+        # The same after the word before; text starts and ends count as words.
+        full = np.append(self.contexts["word"], np.uint32(0))[np.maximum(begins - 1, 0)]
+        full[begins == self.rows[:-1][np.repeat(np.arange(len(n_words)), np.diff(self.rows))]] = 0
+        self.contexts["pair"] = self.contexts["word"] * np.uint32(5) + full * np.uint32(0x2C1B3C6D) + np.uint32(1)
 
 
 def _decisions(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -167,7 +172,7 @@ class MixingModel:
         age = np.frexp(place >> 6)[1].astype(np.uint8)
         order = np.argsort(age, kind="stable")
         steps = np.searchsorted(age[order], np.arange(int(age.max(initial=0)) + 2))
-        weight = np.full((n, 4, len(odds)), FIRST_WEIGHT, np.float32)
+        weight = np.tile(FIRST, (n, 4, 1))
         cost = np.zeros(n)
         for a, b in zip(steps[:-1].tolist(), steps[1:].tolist(), strict=True):
             for a, b in ((x, min(x + SLICE, b)) for x in range(a, b, SLICE)):
@@ -194,7 +199,7 @@ def train(docs: DataFrame, text: str = "text") -> MixingModel:
     """Count over all texts. Decision tables have a fixed size; token counts stay a distributed table."""
     counted = stable(_count(docs.select(F.col(text).alias("text"))))
     sums = sum_tables(counted.where("name is not null"), {k: 2 << b for k, b in BITS.items()}, BLOCK)
-    odds = {k: np.log((t[1::2] + 0.3) / (t[::2] + 0.3)).astype(np.float32) for k, t in sums.items()}
+    odds = {k: np.log((t[1::2] + 0.1) / (t[::2] + 0.1)).astype(np.float32) for k, t in sums.items()}
     tokens = stable(counted.where("name is null").groupBy("token").agg(F.sum("n").alias("n")))
     total = tokens.agg(F.sum("n"), F.count("n")).first()
     return MixingModel(odds, tokens, total[0] or 0, total[1])

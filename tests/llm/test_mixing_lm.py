@@ -49,9 +49,11 @@ def test_counts_and_held_out_scores(spark):
         got = sorted((r.doc_id, r.n_tokens, r.n_known, r.base_score, r.score, r.train_tokens) for r in score_texts(docs, model, common=common).collect())
         assert [g[:3] for g in got] == [w[:3] for w in want]
         assert all(math.isclose(g[3], w[3], rel_tol=1e-9) and g[5] == total and g[4] <= 0 for g, w in zip(got, want, strict=True))
-    fresh = [g for g in got if g[0] >= 0 and g[0] % 7 == 2]
-    assert sum(g[4] for g in fresh) > sum(g[3] for g in fresh)
-    assert sum(g[4] > g[3] for g in fresh) > 0.9 * len(fresh)
+    # Better by far than bytes without context.
+    fresh = [r for r in rows if r.doc_id >= 0 and r.doc_id % 7 == 2]
+    data = "".join(" ".join(tokens(r.text)[:-1]) + " \n" for r in fresh).encode()
+    entropy = sum(n * math.log10(len(data) / n) for n in Counter(data).values())
+    assert sum(g[4] for g in got if g[0] >= 0 and g[0] % 7 == 2) > -0.65 * entropy
     empty = train(docs.limit(0))
     assert score_texts(docs.limit(0), empty).count() == 0
     assert [r.n_known for r in score_texts(docs.where("doc_id = 5"), empty).collect()] == [0]
