@@ -29,6 +29,8 @@ from slotmart.operators.keys import stable
 
 SHINGLE = 5
 COUNTERS, BLOCK = 1 << 20, 1 << 14
+#: A set of n shingles signs with n // SPARE more parts than it must; similar sets then share as many signatures more than one.
+SPARE = 20
 SHIFT = np.uint64(64 - 20)
 
 
@@ -77,7 +79,7 @@ def _signatures(rows: DataFrame, order: np.ndarray, percent: int) -> DataFrame:
                 if node is None or node in done:
                     continue
                 done.add(node)
-                first = len(s) - -(-percent * len(s) // 100) + 1
+                first = len(s) - -(-percent * len(s) // 100) + 1 + len(s) // SPARE
                 signs.append(s[np.argsort(level.value[(s >> SHIFT).astype(np.int64)], kind="stable")[:first]])
                 nodes.append(node)
                 sizes.append(len(s))
@@ -158,7 +160,7 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 75, rounds: int = 2) -> DataFrame:
+def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 75, rounds: int = 1) -> DataFrame:
     """For every row of ``docs`` its key, ``n_shingles`` and ``component_id``, the smallest key that links reach.
 
     Words are compared without regard to the case of A-Z. A text of under five
@@ -180,7 +182,6 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     group = Window.partitionBy("sign")
     live = signs.withColumn("hub", F.min("node").over(group)).withColumn("last", F.max("node").over(group))
     live = stable(live.where("hub < last").select("sign", "node", "n").distinct())
-    sets = stable(_kept_sets(rows, live))
     size_fits = F.least("n", "m") * 100 >= F.greatest("n", "m") * percent
 
     tried = links = None
@@ -189,21 +190,29 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
         placed = live.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
         spread = placed.groupBy("sign").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.min_by(F.struct("node", "n", "label"), F.xxhash64("node", F.lit(k))).alias("hub"))
         spread = spread.where("low < high")
+        differ = (F.col("label") != F.col("its")) & size_fits
+        pair = F.least("node", "with").alias("a"), F.greatest("node", "with").alias("b")
         if k < rounds:
+            # Of all that its groups are held against, a node meets the one it shares most signatures with.
             near = placed.join(spread, "sign").select("node", "n", "label", "hub.node", "hub.n", "hub.label").toDF("node", "n", "label", "with", "m", "its")
+            near = near.where(differ).groupBy("node", "with").agg(F.count(F.lit(1)).alias("count"), F.min(F.least("n", "m")).alias("n"))
+            near = near.where(F.col("count") > F.floor(F.col("n") / SPARE))  # the rest is left to the last round
+            near = near.groupBy("node").agg(F.max_by("with", F.struct("count", "with")).alias("with"))
+            pairs = near.select(*pair).distinct()
         else:
             # Of a pair in different components one is outside the group's lowest component.
-            outside = placed.join(spread.select("sign", "low"), "sign").where("label > low").select("sign", F.col("node").alias("with"), F.col("n").alias("m"), F.col("label").alias("its"))
-            near = placed.join(outside, "sign")
-        near = near.where(F.col("label") != F.col("its")).where(size_fits)
-        pairs = near.select(F.least("node", "with").alias("a"), F.greatest("node", "with").alias("b")).distinct()
+            outside = placed.join(spread, "sign").where("label > low").select("sign", "low", F.col("node").alias("with"), F.col("n").alias("m"), F.col("label").alias("its"))
+            near = placed.join(outside, "sign").where(differ & ((F.col("label") == F.col("low")) | (F.col("node") < F.col("with"))))
+            shared = near.select(*pair, F.least("n", "m").alias("n")).groupBy("a", "b", "n").count()
+            pairs = shared.where(F.col("count") > F.floor(F.col("n") / SPARE)).select("a", "b")
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = stable(pairs)
         if pairs.isEmpty():
-            break
+            continue
         tried = pairs if tried is None else tried.unionByName(pairs)
-        found = stable(_verified(pairs, sets, percent))
+        nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+        found = stable(_verified(pairs, stable(_kept_sets(rows, nodes)), percent))
         links = found if links is None else links.unionByName(found)
         labels = components(links)
 

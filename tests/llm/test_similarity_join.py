@@ -46,6 +46,6 @@ def test_equals_brute_force(spark):
     docs = list(zip(keys, texts, strict=True))
     table = spark.createDataFrame([(*d, 1, 2) for d in docs], "doc_id long, text string, node int, n int").repartition(4)
     want = brute(docs)
-    for rounds in (2, 0):
+    for rounds in (1, 0):
         assert sorted(map(tuple, similar_documents(table, rounds=rounds).collect())) == want
     assert similar_documents(table.limit(0)).count() == 0
