@@ -23,11 +23,10 @@ def exact_mean(total: Column, count: Column, places: int) -> Column:
     NULL when ``count`` is 0. Returns DECIMAL(38, places).
     """
     k = 10**places
-    scaled = F.when(
-        count > 0,
-        (total.cast("decimal(38,0)") * F.lit(2 * k) + count) / (count * F.lit(2)),
-    )
-    return (F.floor(scaled).cast("decimal(38,0)") / F.lit(k)).cast(f"decimal(38,{places})")
+    twice = total.cast("decimal(38,0)") * F.lit(2 * k) + count
+    # Whole-number division: a decimal quotient would be rounded before it is cut.
+    whole = F.when(count > 0, F.call_function("div", twice, count.cast("decimal(20,0)") * F.lit(2)))
+    return (whole.cast("decimal(38,0)") / F.lit(k)).cast(f"decimal(38,{places})")
 
 
 def commission_of(total_sales: Column) -> Column:

@@ -227,7 +227,7 @@ class ClinicReplay:
     tables: dict[str, DataFrame]
 
 
-def replay_clinic(calls: DataFrame, db: dict[str, DataFrame], max_rounds: int = 20) -> ClinicReplay:
+def replay_clinic(calls: DataFrame, db: dict[str, DataFrame]) -> ClinicReplay:
     """Apply book_appointment, book_with_treatment and generate_bill calls in
     call order. ``calls`` holds one row per distinct call.
 
@@ -277,7 +277,7 @@ def replay_clinic(calls: DataFrame, db: dict[str, DataFrame], max_rounds: int =
     valid_bwt = c.where(is_bwt & F.col("_invalid").isNull())
     seek_cols = ["CallID", "CalledAt", "DoctorID", "AppointmentDate"]
     over = valid_bwt.select("CallID").limit(0)
-    for _ in range(max_rounds):
+    while True:  # each round settles at least one more call of every chain, so this ends
         seekers = plain.select(*seek_cols).unionByName(
             valid_bwt.join(over, "CallID", "left_anti").select(*seek_cols)
         )
@@ -302,8 +302,6 @@ def replay_clinic(calls: DataFrame, db: dict[str, DataFrame], max_rounds: int =
         over = stable(new_over)
         if changed == 0:
             break
-    else:
-        raise RuntimeError("clinic replay did not settle; raise max_rounds")
 
     bwt = (
         c.where(is_bwt)

@@ -28,20 +28,20 @@ def stream_table(
     spark: SparkSession,
     folder: str,
     spec: TableSpec,
-    pattern: str | None = None,
+    name: str | None = None,
     max_files: int | None = None,
 ) -> DataFrame:
     """A streaming DataFrame over the Parquet files of a table.
 
-    ``pattern`` restricts the files of ``folder`` by name (for a table stored as
-    ``<folder>/<table>.parquet``); ``max_files`` bounds each micro-batch.
+    With ``name`` the table is ``<folder>/<name>``, a single file or a folder of
+    part files; else ``folder`` itself holds the files. ``max_files`` bounds
+    each micro-batch.
     """
     reader = spark.readStream.schema(spec.schema)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(folder)
+    # A stream takes a plain path for a folder only; a pattern matches a file as well.
+    return reader.parquet(f"{folder.rstrip('/')}/{name[:-1]}[{name[-1]}]" if name else folder)
 
 
 class StreamRun:

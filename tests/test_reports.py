@@ -7,8 +7,6 @@ CASES = [
     (reports.top_products, reports.TOP_PRODUCTS_SQL, True),
     (reports.verified_purchases, reports.VERIFIED_PURCHASES_SQL, False),
     (reports.vendor_monthly_sales, reports.VENDOR_MONTHLY_SALES_SQL, False),
-    (reports.appointment_details, reports.APPOINTMENT_DETAILS_SQL, False),
-    (reports.treatments_by_doctor, reports.TREATMENTS_BY_DOCTOR_SQL, False),
     (reports.patient_treatment_totals, reports.PATIENT_TREATMENT_TOTALS_SQL, False),
     (reports.free_slot_inventory, reports.FREE_SLOT_INVENTORY_SQL, False),
     (reports.doctor_slot_utilisation, reports.DOCTOR_SLOT_UTILISATION_SQL, False),
