@@ -2,13 +2,13 @@
 
 A text is its words, each with a space after it, and an end. Every character is
 a few yes/no decisions down a fixed tree. Several contexts (the last three and
-four bytes, the word so far, and that with the word before) each predict every decision from counts in
-a hashed table, gathered over all training texts. A logistic mixer adds the
-predictions' log-odds with weights that depend on the kind of decision. The weights
-start the same for all texts and are learned online: each document refines its own after
-64, 128, 256, ... bytes, from the errors made since the last time. The summed
-cost of all decisions is the text's log-probability, so it also gives bits per
-byte.
+four bytes, the word so far, and that with the word before) each predict every
+decision from counts in a hashed table, gathered over all training texts. A
+logistic mixer adds the predictions' log-odds with weights that depend on the
+kind of decision. The weights start the same for all texts and are learned
+online: each document refines its own after 64, 128, 256, ... bytes, from the
+errors made since the last time. The summed cost of all decisions is the text's
+log-probability, so it also gives bits per byte.
 
 A base score, from counts of whole tokens over all training texts, comes along.
 """
