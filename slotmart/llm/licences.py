@@ -3,12 +3,16 @@
 Each line of a text, and the text as a whole, is normalised (lower case, words
 only) and compared with the templates by the Dice coefficient of their distinct
 word pairs. Two sets whose sizes differ too much cannot reach the threshold, so
-size bounds leave few templates to compare. All of it is Spark SQL functions in
-one pass over the texts.
+size bounds leave few templates to compare. A text can only match if it has one
+of a few words, worked out from the templates; others are passed over before
+they are split. All of it is Spark SQL functions in one pass over the texts.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +48,20 @@ def _pairs(text: Column) -> Column:
     return F.array_distinct(F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.size(words)), lambda a, b: F.concat_ws(" ", a, b)))
 
 
+def _required(pairs: list[str], threshold: float) -> set[str]:
+    """Words of which every text that matches a template with these pairs has at least one.
+
+    A match shares at least threshold / (2 - threshold) of the pairs. So words
+    that occur in all pairs but fewer than that share cannot all be absent.
+    """
+    left, words = set(pairs), set()
+    while left and len(left) >= len(pairs) * threshold / (2 - threshold) - 1e-9:
+        word = max({w for p in left for w in p.split(" ")}, key=lambda w: (len(w), w))
+        words.add(word)
+        left = {p for p in left if word not in p.split(" ")}
+    return words
+
+
 def find_licences(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = 0.85, templates: dict[str, list[str]] | None = None) -> DataFrame:
     """One row per key and licence found: ``licence``, the best ``dice`` and ``n_notices``, how many lines (or whole texts) match.
 
@@ -61,11 +79,17 @@ def find_licences(docs: DataFrame, key: str = "doc_id", text: str = "text", thre
     every = F.array(*map(F.lit, sorted({p for r in known for p in r.pairs})))
     bound = (2 - threshold) / threshold
 
-    whole = F.col("text")
-    lines = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).select(
-        "key", F.explode(F.when(F.contains(whole, F.lit("\n")), F.concat(F.split(whole, "\n"), F.array(whole))).otherwise(F.array(whole))).alias("line")
-    )
-    some = lines.where(F.length("line") > 3).withColumn("pairs", _pairs(F.col("line")))
+    words = sorted(set().union(*(_required(r.pairs, threshold) for r in known)))
+    words = [w for w in words if not any(other != w and other in w for other in words)]
+
+    def promising(text: str) -> Column:
+        return reduce(or_, (F.contains(text, F.lit(w)) for w in words))
+
+    # Taken out of an array, a value is worked out once and not again in every condition.
+    texts = docs.select(F.col(key).alias("key"), F.explode(F.array(F.lower(text))).alias("whole")).where(promising("whole"))
+    whole = F.col("whole")
+    lines = texts.select("key", F.explode(F.when(F.contains(whole, F.lit("\n")), F.concat(F.split(whole, "\n"), F.array(whole))).otherwise(F.array(whole))).alias("line"))
+    some = lines.where(promising("line")).select("key", F.explode(F.array(_pairs(F.col("line")))).alias("pairs"))
     some = some.where(F.size("pairs").between(1, int(most * bound)) & F.arrays_overlap("pairs", every))
     n = F.size("pairs")
     near = F.filter(table, lambda t: (t.n <= n * F.lit(bound)) & (n <= t.n * F.lit(bound)))
@@ -75,7 +99,7 @@ def find_licences(docs: DataFrame, key: str = "doc_id", text: str = "text", thre
         F.struct(F.lit(0.0).alias("dice"), F.lit("").alias("licence")),
         lambda a, b: F.when((b.dice > a.dice) | ((b.dice == a.dice) & (b.licence < a.licence)), b).otherwise(a),
     )
-    found = some.select("key", best.alias("best")).where(F.col("best.dice") >= threshold)
+    found = some.select("key", F.explode(F.array(best)).alias("best")).where(F.col("best.dice") >= threshold)
     return found.groupBy(F.col("key").alias(key), F.col("best.licence").alias("licence")).agg(
         F.max("best.dice").alias("dice"), F.count(F.lit(1)).alias("n_notices")
     )
