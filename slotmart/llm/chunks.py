@@ -20,13 +20,14 @@ class ChunkIds:
         self.split, self.encode, self.most = split, encode, most
         self.known: dict[str, bytes] = {}
 
-    def __call__(self, text: str) -> np.ndarray:
-        parts = self.split(text)
+    def __call__(self, texts: list[str]) -> list[np.ndarray]:
+        parts = [self.split(t) for t in texts]
         known = self.known
-        if new := list(set(parts).difference(known)):
-            if len(known) + len(new) > self.most:
-                known.clear()
-                new = list(set(parts))
-            for part, ids in zip(new, self.encode(new), strict=True):
-                known[part] = np.asarray(ids, np.int32).tobytes()
-        return np.frombuffer(b"".join(map(known.__getitem__, parts)), np.int32)
+        every = set().union(*parts)
+        new = list(every.difference(known))
+        if len(known) + len(new) > self.most:
+            known.clear()
+            new = list(every)
+        for part, ids in zip(new, self.encode(new) if new else [], strict=True):
+            known[part] = np.asarray(ids, np.int32).tobytes()
+        return [np.frombuffer(b"".join(map(known.__getitem__, p)), np.int32) for p in parts]

@@ -3,7 +3,8 @@
 The encoder keeps an agenda of neighbouring symbol pairs that form a piece,
 ordered by the piece's score and then by position. It takes the best pair,
 joins it, and adds the pairs that the joined symbol forms with its neighbours,
-until no pair is left. Symbols without a piece become their UTF-8 bytes.
+until no pair is left. Symbols without a piece become their UTF-8 bytes. For a
+short part the agenda is a plain list, for a long one a heap.
 
 Every part of a text that a task meets for the first time is also encoded by
 the sentencepiece library, many at once; a difference is an error.
@@ -26,6 +27,8 @@ from slotmart.llm.chunks import ChunkIds
 from slotmart.llm.textbatch import slices
 
 SPACE = "▁"  # stands for a space inside pieces
+SHORT = 40
+NEVER = float("inf")  # the place on the agenda of a pair that forms no piece
 
 
 class PieceEncoder:
@@ -46,7 +49,27 @@ class PieceEncoder:
 
     def merge(self, part: str) -> list[int]:
         """Ids of one part by the agenda of symbol pairs."""
-        symbols = list(part)
+        ids = []
+        for symbol in self._merge_short(part) if len(part) <= SHORT else self._merge_long(part):
+            known = self.ids.get(symbol)
+            ids.extend([known] if known is not None else [self.bytes[b] for b in symbol.encode()])
+        return ids
+
+    def _merge_short(self, part: str) -> list[str]:
+        symbols, score = list(part), self.scores.get
+        agenda = [score(a + b, NEVER) for a, b in zip(part, part[1:], strict=False)]
+        while agenda and (best := min(agenda)) < NEVER:
+            i = agenda.index(best)
+            del agenda[i]
+            symbols[i] = joined = symbols[i] + symbols.pop(i + 1)
+            if i < len(agenda):
+                agenda[i] = score(joined + symbols[i + 1], NEVER)
+            if i:
+                agenda[i - 1] = score(symbols[i - 1] + joined, NEVER)
+        return symbols
+
+    def _merge_long(self, part: str) -> list[str]:
+        symbols: list[str | None] = list(part)
         scores = self.scores
         n = len(symbols)
         agenda = [(s, i, i + 1, a + b) for i, (a, b) in enumerate(zip(symbols, symbols[1:], strict=False)) if (s := scores.get(a + b)) is not None]
@@ -64,23 +87,20 @@ class PieceEncoder:
                     heapq.heappush(agenda, (s, i, k, joined + symbols[k]))
             if (h := before[i]) >= 0 and (s := scores.get(symbols[h] + joined)) is not None:
                 heapq.heappush(agenda, (s, h, i, symbols[h] + joined))
-        ids = []
-        for symbol in symbols:
-            if symbol is not None:
-                known = self.ids.get(symbol)
-                ids.extend([known] if known is not None else [self.bytes[b] for b in symbol.encode()])
-        return ids
+        return [x for x in symbols if x is not None]
 
     def _checked(self, parts: list[str]) -> list[list[int]]:
         found = [self.merge(p) for p in parts]
-        if found != self.library.encode([p[1:].replace(SPACE, " ") for p in parts], num_threads=1) and parts != [SPACE]:
-            for p, ids in zip(parts, found, strict=True):
-                if len(p) > 1 and ids != self.library.encode(p[1:].replace(SPACE, " ")):
-                    raise ValueError(f"ids of {p[:80]!r} differ from the library's")
+        # A lone space is left out: without its first space it is an empty text.
+        held = [(p, ids) for p, ids in zip(parts, found, strict=True) if p != SPACE]
+        wanted = self.library.encode([p[1:].replace(SPACE, " ") for p, _ in held], num_threads=1)
+        for (p, ids), want in zip(held, wanted, strict=True):
+            if ids != want:
+                raise ValueError(f"ids of {p[:80]!r} differ from the library's")
         return found
 
-    def encode(self, text: str) -> np.ndarray:
-        return self.chunks(SPACE + text.replace(" ", SPACE)) if text else np.zeros(0, np.int32)
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        return self.chunks([SPACE + t.replace(" ", SPACE) if t else "" for t in texts])
 
     def decode(self, ids: np.ndarray) -> str:
         return self.library.decode(ids.tolist())
@@ -106,7 +126,7 @@ def encode_pieces(docs: DataFrame, model_path: str, key: str = "doc_id", text: s
             _ENCODERS[model.value] = PieceEncoder(model.value)
         coder = _ENCODERS[model.value]
         for batch in slices(batches):
-            ids = [coder.encode(t or "") for t in batch.column("text").to_pylist()]
+            ids = coder.encode([t or "" for t in batch.column("text").to_pylist()])
             at = np.concatenate(([0], np.cumsum([len(x) for x in ids]))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("key"), pa.ListArray.from_arrays(at, np.concatenate(ids)), pa.array([coder.decode(x) for x in ids], pa.string())],

@@ -68,7 +68,7 @@ def write_tokens(
         coder = _coder(definition.value)
         end = np.array([end_id], np.int32)
         for batch in slices(batches):
-            ids = [np.concatenate((coder(t), end)) for t in batch.column("text").to_pylist()]
+            ids = [np.concatenate((x, end)) for x in coder(batch.column("text").to_pylist())]
             n = np.array([len(x) for x in ids], np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
