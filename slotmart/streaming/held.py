@@ -8,12 +8,18 @@ largest ReceivedAt seen so far minus 24 hours, moves forward batch by batch.
 
 Each micro-batch (``foreachBatch``) logs its arrivals, then *releases* the
 held calls made at or before the horizon, in call order, applying them with
-the batch operator to the state the previous release published (stock and
-keys, or slot flags and keys). A release writes its outcomes and new state
-into its own attempt folder and publishes them with a manifest written last;
-a replayed batch finds its own release already published and skips it, so
-restarts neither lose nor repeat calls. When the stream has drained, the
-calls still held are released in one final step.
+the batch operator to the state an earlier release published (stock and keys,
+or slot flags and keys). That is the newest release made before all calls that
+have just arrived. Usually it is the last one; if files arrive out of order it
+can be an older one, and the releases after it are redone and no longer count.
+Every release notes the one it builds on, so those that count are a chain.
+
+A release writes its outcomes and new state into its own attempt folder and
+publishes them with a manifest written last; a replayed batch finds its own
+release already published and skips it, so restarts neither lose nor repeat
+calls. When the stream has drained, the calls still held are released in one
+final step. It stands apart from the chain: the next run on the same folder
+releases those calls again, together with what has arrived since.
 """
 
 from __future__ import annotations
@@ -23,7 +29,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,13 +39,16 @@ from slotmart.streaming.sinks import StreamRun, UpsertLog, run_available, stream
 
 LATE = "LATE"
 LATENESS = dt.timedelta(hours=24)
-FINAL_BATCH = 10**12  # sorts after every micro-batch id
+PROGRESS = "batch long, path string, previous string, horizon timestamp_ntz"
+
 
 def _wall_clock(t: dt.datetime):
     """A timestamp without time zone, whatever the session's zone."""
     return F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+IS_LATE = "ReceivedAt > CalledAt + INTERVAL 24 HOURS"
+
 # apply(calls, state_folder_or_None, out_folder) -> writes "outcomes" and state tables
 Apply = Callable[[DataFrame, OutputFolder | None, OutputFolder], None]
 
@@ -67,57 +76,51 @@ class HeldStream:
         self.outcome_schema = outcome_schema
         self.apply = apply
 
-    def _releases(self) -> dict[int, str]:
+    def _releases(self) -> list[Row]:
+        """The published releases that count, oldest first: one short row per micro-batch."""
+        attempts = self.run.path("releases/batch=*/attempt=*")
         try:
-            manifests = self.spark.read.json(self.run.path("releases/batch=*/attempt=*/_published"))
+            published = self.spark.read.json(f"{attempts}/_published").where(F.col("table") == "progress")
+            progress = self.spark.read.schema(PROGRESS).parquet(f"{attempts}/progress")
         except AnalysisException:
-            return {}
-        rows = (
-            manifests.where(F.col("table") == "outcomes")
-            .select(F.regexp_extract("path", r"^(.*)/outcomes$", 1).alias("p"))
-            .collect()
-        )
-        out: dict[int, str] = {}
-        for r in sorted(rows, key=lambda r: r.p):
-            b = int(r.p.split("/batch=")[-1].split("/")[0])
-            out.setdefault(b, r.p)
-        return out
-
-    def _release(self, batch_id: int, horizon) -> None:
-        releases = self._releases()
-        if batch_id in releases:
-            return
-        earlier = sorted(b for b in releases if b < batch_id)
-        previous = OutputFolder(self.spark, releases[earlier[-1]]) if earlier else None
-        last_horizon = None
+            return []
+        published = published.select(F.regexp_extract("path", r"^(.*)/progress$", 1).alias("path"))
+        by_path = {r.path: r for r in progress.join(published, "path", "left_semi").collect()}
+        chain: list[Row] = []
+        at = max(by_path.values(), key=lambda r: (r.batch, r.path), default=None)
+        while at is not None:
+            chain.append(at)
+            at = by_path.get(at.previous)
+        return chain[::-1]
+
+    def _release(self, path: str, previous: Row | None, horizon: dt.datetime | None) -> OutputFolder:
+        """Apply the calls after ``previous`` and up to ``horizon``, or all of them."""
+        calls = self.arrivals.all_rows().where(f"NOT ({IS_LATE})")
         if previous is not None:
-            last_horizon = previous.read("horizon").first()[0]
-        arrived = self.arrivals.all_rows()
-        on_time = arrived.where(
-            F.col("ReceivedAt") <= F.col("CalledAt") + F.expr("INTERVAL 24 HOURS")
-        )
-        slice_ = on_time
-        if last_horizon is not None:
-            slice_ = slice_.where(F.col("CalledAt") > _wall_clock(last_horizon))
+            calls = calls.where(F.col("CalledAt") > _wall_clock(previous.horizon))
         if horizon is not None:
-            slice_ = slice_.where(F.col("CalledAt") <= _wall_clock(horizon))
-        out = OutputFolder(
-            self.spark,
-            self.run.path(f"releases/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}"),
-        )
-        self.apply(slice_, previous, out)
-        reached = horizon if horizon is not None else dt.datetime.max
-        out.write(
-            "horizon",
-            self.spark.createDataFrame([(reached,)], "horizon timestamp_ntz"),
-        )
-        out.publish()
+            calls = calls.where(F.col("CalledAt") <= _wall_clock(horizon))
+        out = OutputFolder(self.spark, f"{path}/attempt={uuid.uuid4().hex[:12]}")
+        self.apply(calls, OutputFolder(self.spark, previous.path) if previous else None, out)
+        return out
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        chain = self._releases()
+        if chain and chain[-1].batch >= batch_id:
+            return  # replayed after a restart
         self.arrivals.write_batch(batch, batch_id)
         latest = self.arrivals.all_rows().agg(F.max("ReceivedAt")).first()[0]
-        if latest is not None:
-            self._release(batch_id, latest - LATENESS)
+        if latest is None:
+            return
+        earliest = self.arrivals.all_rows(batch_id).where(f"NOT ({IS_LATE})").agg(F.min("CalledAt")).first()[0]
+        while chain and earliest is not None and chain[-1].horizon >= earliest:
+            chain.pop()
+        previous = chain[-1] if chain else None
+        horizon = latest - LATENESS
+        out = self._release(self.run.path(f"releases/batch={batch_id}"), previous, horizon)
+        progress = [(batch_id, out.path, previous.path if previous else None, horizon)]
+        out.write("progress", self.spark.createDataFrame(progress, PROGRESS))
+        out.publish()
 
     def run_stream(self, root: str, source: str | None, max_files: int | None) -> DataFrame:
         if source:
@@ -130,15 +133,11 @@ class HeldStream:
             .dropDuplicates(["CallID"])
         )
         run_available(calls.writeStream.foreachBatch(self._on_batch), self.run.checkpoint("calls"))
-        self._release(FINAL_BATCH, None)
-        releases = self._releases()
-        outcomes = None
-        for b in sorted(releases):
-            o = OutputFolder(self.spark, releases[b]).read("outcomes")
-            outcomes = o if outcomes is None else outcomes.unionByName(o)
-        late = self.arrivals.all_rows().where(
-            F.col("ReceivedAt") > F.col("CalledAt") + F.expr("INTERVAL 24 HOURS")
-        )
+        chain = self._releases()
+        self.drained = self._release(self.run.path("drained"), chain[-1] if chain else None, None)
+        folders = [*(r.path for r in chain), self.drained.path]
+        outcomes = self.spark.read.parquet(*(f"{path}/outcomes" for path in folders))
+        late = self.arrivals.all_rows().where(IS_LATE)
         rest = [
             (F.col(f.name) if f.name in late.columns else F.lit(None)).cast(f.dataType).alias(f.name)
             for f in self.outcome_schema.fields
@@ -147,10 +146,8 @@ class HeldStream:
         late_rows = late.select(
             "CallID", F.lit(False).alias("Accepted"), F.lit(LATE).alias("Reason"), *rest
         )
-        if outcomes is None:
-            return late_rows
         return outcomes.unionByName(late_rows.select(*outcomes.columns))
 
     def latest_state(self, name: str) -> DataFrame:
-        releases = self._releases()
-        return OutputFolder(self.spark, releases[max(releases)]).read(name)
+        """A table as the last run left it, with all calls applied."""
+        return self.drained.read(name)

@@ -4,9 +4,10 @@ Streams read Parquet files with the declared schema. Sinks are either Spark's
 own file sink (append-only tables; exactly once through its metadata log) or
 an *upsert log* for running values: every micro-batch writes the absolute
 values of the keys it changed into its own ``batch_id=<n>/attempt=<uuid>``
-folder. A batch that is replayed after a restart writes a second attempt with
-the same rows; readers keep one attempt per batch and, per key, the values of
-the latest batch. Nothing is ever overwritten or deleted.
+folder, then notes the attempt as finished. A batch that is replayed after a
+restart writes a second attempt with the same rows; readers keep one finished
+attempt per batch and, per key, the values of the latest batch. Nothing is ever
+overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from pyspark.sql import types as T
 from slotmart.schemas import TableSpec
 from slotmart.sources.store import new_run_folder
 
+FINISHED = "batch_id long, attempt string"
+
 
 def stream_table(
     spark: SparkSession,
@@ -91,35 +94,38 @@ class UpsertLog:
         self.schema = schema
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        target = f"{self.path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
-        batch.write.mode("errorifexists").parquet(target)
+        attempt = f"a{uuid.uuid4().hex}"
+        batch.write.mode("errorifexists").parquet(f"{self.path}/batch_id={batch_id}/attempt={attempt}")
+        note = self.spark.createDataFrame([(batch_id, attempt)], FINISHED).coalesce(1)
+        note.write.mode("append").json(f"{self.path}/_finished")
 
     def _log(self) -> DataFrame | None:
+        """Every row of one finished attempt of every batch, or None before the first."""
         try:
-            return self.spark.read.parquet(self.path)
+            finished = self.spark.read.schema(FINISHED).json(f"{self.path}/_finished")
+            log = self.spark.read.parquet(self.path)
         except AnalysisException:
             return None
+        # One row per micro-batch.
+        attempts = finished.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+        return log.join(F.broadcast(attempts), ["batch_id", "attempt"], "left_semi")
 
     def latest(self, keys: Sequence[str]) -> DataFrame:
         """Per key, the values written by the latest batch."""
         log = self._log()
         if log is None:
             return self.spark.createDataFrame([], self.schema)
-        attempts = log.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-        # One row per micro-batch.
-        log = log.join(F.broadcast(attempts), ["batch_id", "attempt"], "left_semi")
         values = [c for c in self.schema.names if c not in keys]
         latest = log.groupBy(*keys).agg(
             F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
         )
         return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
-    def all_rows(self) -> DataFrame:
-        """Every row of one attempt of every batch."""
+    def all_rows(self, batch_id: int | None = None) -> DataFrame:
+        """Every row of all batches, or of one."""
         log = self._log()
         if log is None:
             return self.spark.createDataFrame([], self.schema)
-        attempts = log.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-        return log.join(F.broadcast(attempts), ["batch_id", "attempt"], "left_semi").select(
-            *self.schema.names
-        )
+        if batch_id is not None:
+            log = log.where(F.col("batch_id") == batch_id)
+        return log.select(*self.schema.names)

@@ -6,9 +6,11 @@ import time
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import StructType
 
 from slotmart.plans import marketplace, reports
 from slotmart.streaming import jobs
+from slotmart.streaming.sinks import UpsertLog
 from tests.oracle import rows_of_spark
 
 
@@ -120,3 +122,34 @@ def test_stream_bookings_over_batches(spark, sf001, feed):
     )
     _same(got.join(late, "CallID", "left_anti"), want.select(*got.columns))
     assert got.where("Reason = 'LATE'").count() == late.count()
+
+
+def test_held_orders_with_files_out_of_order_and_a_second_run(spark, sf0001, feed):
+    from slotmart.operators import orders
+    from slotmart.plans.marketplace import MARKETPLACE, ORDER_ARGS
+
+    source = tempfile.mkdtemp(dir="/tmp", prefix="run-")
+    run = os.path.join(tempfile.mkdtemp(dir="/tmp", prefix="run-"), "orders")
+    _split(sf0001, "call_log", "ReceivedAt", 3, source)
+    for parts in ([2, 0], [1]):  # the newest calls come first, some only in the second run
+        for part in parts:
+            with open(os.path.join(source, f"part-{part}.parquet"), "rb") as old, open(os.path.join(feed, f"part-{part}.parquet"), "wb") as new:
+                new.write(old.read())
+            time.sleep(0.05)
+        got = jobs.stream_place_orders(spark, sf0001, folder=run, source=feed, max_files=1)
+    want, late = _on_time_batch(
+        spark, sf0001, "place_order", ORDER_ARGS, MARKETPLACE,
+        lambda c, db: orders.place_orders(c, db, 2).outcomes,
+    )
+    _same(got.join(late, "CallID", "left_anti"), want.select(*got.columns))
+    assert got.where("Reason = 'LATE'").count() == late.count()
+
+
+def test_upsert_log_reads_finished_attempts_only(spark, feed):
+    log = UpsertLog(spark, feed, StructType.fromDDL("k long, v long"))
+    assert log.all_rows().count() == 0
+    # An attempt cut off after some rows, made up for this test; its name sorts first.
+    spark.range(4).selectExpr("id AS k", "0L AS v").write.parquet(f"{feed}/batch_id=0/attempt=a0")
+    assert log.all_rows().count() == 0
+    log.write_batch(spark.range(10).selectExpr("id AS k", "1L AS v"), 0)
+    assert log.latest(["k"]).where("v = 1").count() == log.all_rows().count() == 10
