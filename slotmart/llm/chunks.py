@@ -2,12 +2,13 @@
 
 A tokenizer never merges across certain white space, so a text's ids are those
 of its parts, one after another. Parts repeat a lot; each task process keeps
-the ids of those it has met, up to a fixed number, and only new ones are
-encoded, many at a time.
+the ids of those it has met, up to a fixed number (the default takes about
+300 MB when full), and only new ones are encoded, many at a time.
 """
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable
 
 import numpy as np
@@ -16,7 +17,7 @@ import numpy as np
 class ChunkIds:
     """``split`` cuts a text into parts; ``encode`` gives the ids of many parts."""
 
-    def __init__(self, split: Callable[[str], list[str]], encode: Callable[[list[str]], list[list[int]]], most: int = 400_000):
+    def __init__(self, split: Callable[[str], list[str]], encode: Callable[[list[str]], list[list[int]]], most: int = 1_500_000):
         self.split, self.encode, self.most = split, encode, most
         self.known: dict[str, bytes] = {}
 
@@ -29,5 +30,5 @@ class ChunkIds:
             known.clear()
             new = list(every)
         for part, ids in zip(new, self.encode(new) if new else [], strict=True):
-            known[part] = np.asarray(ids, np.int32).tobytes()
+            known[part] = array("i", ids).tobytes()
         return [np.frombuffer(b"".join(map(known.__getitem__, p)), np.int32) for p in parts]

@@ -36,7 +36,7 @@ def _coder(definition: str) -> ChunkIds:
         _CODERS.clear()
         library = Tokenizer.from_str(definition)
         library.encode_special_tokens = True
-        _CODERS[definition] = ChunkIds(PARTS.findall, lambda parts: [x.ids for x in library.encode_batch(parts, add_special_tokens=False)])
+        _CODERS[definition] = ChunkIds(PARTS.findall, lambda parts: [x.ids for x in library.encode_batch_fast(parts, add_special_tokens=False)])
     return _CODERS[definition]
 
 
