@@ -9,9 +9,10 @@ order puts shingles that many documents have last, from counts over all
 documents; it changes how many candidates there are, never which links are found.
 
 Equal sets are one node from the start. In a group of nodes that share a
-signature, each is first held against one of them, so a family of thousands of
-near copies costs thousands of comparisons, not millions. Only pairs that this
-leaves in different components are then compared one by one.
+signature, each is first held against the most central one, so a family of
+thousands of near copies costs thousands of comparisons, not millions. Of the
+pairs that this leaves in different components, those are compared one by one
+whose sizes, shared signatures and their places in both orders allow a link.
 """
 
 from __future__ import annotations
@@ -29,9 +30,11 @@ from slotmart.operators.keys import stable
 
 SHINGLE = 5
 COUNTERS, BLOCK = 1 << 20, 1 << 14
-#: A set of n shingles signs with n // SPARE more parts than it must; similar sets then share as many signatures more than one.
-SPARE = 20
 SHIFT = np.uint64(64 - 20)
+#: Signatures are shuffled with 48 of their bits, which is ample; rare false matches are found out with all others.
+SIGN = np.uint64(0xFFFFFFFFFFFF0000)
+#: A shuffled row holds a set's size and the signature's place in its order, in this many steps, as one number.
+STEPS = 256
 
 
 def _node(s: np.ndarray) -> int:
@@ -79,18 +82,18 @@ def _signatures(rows: DataFrame, order: np.ndarray, percent: int) -> DataFrame:
                 if node is None or node in done:
                     continue
                 done.add(node)
-                first = len(s) - -(-percent * len(s) // 100) + 1 + len(s) // SPARE
+                first = len(s) - -(-percent * len(s) // 100) + 1
                 signs.append(s[np.argsort(level.value[(s >> SHIFT).astype(np.int64)], kind="stable")[:first]])
                 nodes.append(node)
-                sizes.append(len(s))
+                sizes.append(len(s) * STEPS + np.arange(first) * STEPS // len(s))
             if signs:
                 each = [len(x) for x in signs]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(signs).view(np.int64)), pa.array(np.repeat(np.array(nodes, np.int64), each)), pa.array(np.repeat(np.array(sizes, np.int32), each))],
-                    names=["sign", "node", "n"],
+                    [pa.array((np.concatenate(signs) & SIGN).view(np.int64)), pa.array(np.repeat(np.array(nodes, np.int64), each)), pa.array(np.concatenate(sizes))],
+                    names=["sign", "node", "at"],
                 )
 
-    return rows.select("text").mapInArrow(task, "sign long, node long, n int")
+    return rows.select("text").mapInArrow(task, "sign long, node long, at long")
 
 
 def _kept_sets(rows: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -180,31 +183,37 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     signs = _signatures(rows, order, percent)
     group = Window.partitionBy("sign")
-    live = signs.withColumn("hub", F.min("node").over(group)).withColumn("last", F.max("node").over(group))
-    live = stable(live.where("hub < last").select("sign", "node", "n").distinct())
-    size_fits = F.least("n", "m") * 100 >= F.greatest("n", "m") * percent
+    live = signs.withColumn("first", F.min("node").over(group)).withColumn("last", F.max("node").over(group)).withColumn("size", F.count("node").over(group))
+    live = stable(live.where("first < last").drop("first", "last").distinct())
+    # The text that a family was copied from has none of the copies' own changes, so it is in the most and the largest groups.
+    core = stable(live.groupBy("node").agg(F.sum("size").alias("core")))
+    n = F.floor(F.col("at") / STEPS)
+    live = live.select("sign", "node", n.alias("n"), F.floor(F.col("at") % STEPS * n / STEPS).alias("place")).join(core, "node")
+    # Similar sets of n and m shingles share this many. So the first that they share has at most the others before it in
+    # both orders, and the same holds with ``more`` others for the next ones, of which there must then be as many.
+    shared = F.ceil((F.col("n") + F.col("m")) * percent / (100 + percent))
+    more = F.least(F.floor(F.least("n", "m") / 50), shared - F.ceil(F.greatest("n", "m") * percent / 100))
+    fits = (more >= 0) & (F.col("place") <= F.col("n") - shared + more) & (F.col("its_place") <= F.col("m") - shared + more)
+    fits &= F.col("label") != F.col("its_label")
+    pair = F.least("node", "with").alias("a"), F.greatest("node", "with").alias("b")
 
     tried = links = None
     labels = members.sparkSession.createDataFrame([], "node long, label long")
     for k in range(rounds + 1):
         placed = live.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-        spread = placed.groupBy("sign").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.min_by(F.struct("node", "n", "label"), F.xxhash64("node", F.lit(k))).alias("hub"))
-        spread = spread.where("low < high")
-        differ = (F.col("label") != F.col("its")) & size_fits
-        pair = F.least("node", "with").alias("a"), F.greatest("node", "with").alias("b")
+        hub = F.max_by(F.struct("node", "n", "place", "label"), F.struct("core", "node")).alias("hub")
+        spread = placed.groupBy("sign").agg(F.min("label").alias("low"), F.max("label").alias("high"), hub).where("low < high")
         if k < rounds:
             # Of all that its groups are held against, a node meets the one it shares most signatures with.
-            near = placed.join(spread, "sign").select("node", "n", "label", "hub.node", "hub.n", "hub.label").toDF("node", "n", "label", "with", "m", "its")
-            near = near.where(differ).groupBy("node", "with").agg(F.count(F.lit(1)).alias("count"), F.min(F.least("n", "m")).alias("n"))
-            near = near.where(F.col("count") > F.floor(F.col("n") / SPARE))  # the rest is left to the last round
-            near = near.groupBy("node").agg(F.max_by("with", F.struct("count", "with")).alias("with"))
+            near = placed.join(spread.select("sign", "hub.*").toDF("sign", "with", "m", "its_place", "its_label"), "sign").where(fits)
+            near = near.groupBy("node", "with", more.alias("more")).count().where("count > more").groupBy("node").agg(F.max_by("with", F.struct("count", "with")).alias("with"))
             pairs = near.select(*pair).distinct()
         else:
             # Of a pair in different components one is outside the group's lowest component.
-            outside = placed.join(spread, "sign").where("label > low").select("sign", "low", F.col("node").alias("with"), F.col("n").alias("m"), F.col("label").alias("its"))
-            near = placed.join(outside, "sign").where(differ & ((F.col("label") == F.col("low")) | (F.col("node") < F.col("with"))))
-            shared = near.select(*pair, F.least("n", "m").alias("n")).groupBy("a", "b", "n").count()
-            pairs = shared.where(F.col("count") > F.floor(F.col("n") / SPARE)).select("a", "b")
+            outside = placed.join(spread.select("sign", "low"), "sign").where("label > low")
+            outside = outside.select("sign", "low", "node", "n", "place", "label").toDF("sign", "low", "with", "m", "its_place", "its_label")
+            near = placed.join(outside, "sign").where(fits & ((F.col("label") == F.col("low")) | (F.col("node") < F.col("with"))))
+            pairs = near.groupBy(*pair, more.alias("more")).count().where("count > more").select("a", "b")
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = stable(pairs)
