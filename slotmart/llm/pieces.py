@@ -15,6 +15,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -44,17 +45,34 @@ class PieceEncoder:
         self.bytes = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         if self.library.normalize("a  Bﬁ") != f"{SPACE}a{SPACE * 2}Bﬁ" or any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.ids):
             raise ValueError("the vocabulary must keep texts as they are and have white space only at the start of pieces")
+        self.neighbours = {x for p in self.ids for x in zip(p, p[1:], strict=False)}
+        self.stems: dict[str, list[int]] = {}
         # A part starts at white space. Its first space stays outside: the library adds one to every text.
         self.chunks = ChunkIds(re.compile(f"{SPACE}+[^{SPACE}]*").findall, self._checked)
 
     def merge(self, part: str) -> list[int]:
         """Ids of one part by the agenda of symbol pairs."""
+        symbols = self._merge_short(part) if len(part) <= SHORT else self._merge_long(part)
+        ids = list(map(self.ids.get, symbols))
+        if None not in ids:
+            return ids
         ids = []
-        for symbol in self._merge_short(part) if len(part) <= SHORT else self._merge_long(part):
+        for symbol in symbols:
             known = self.ids.get(symbol)
             ids.extend([known] if known is not None else [self.bytes[b] for b in symbol.encode()])
         return ids
 
+    def _merge_stem(self, part: str) -> list[int]:
+        """The same, with the ids of words kept for when they come with other marks after them."""
+        stem = part.rstrip(string.punctuation)
+        marks = part[len(stem) :]
+        if marks and (not stem or (stem[-1], marks[0]) in self.neighbours):
+            return self.merge(part)  # a piece may reach across
+        ids = self.stems.get(stem)
+        if ids is None:
+            ids = self.stems[stem] = self.merge(stem)
+        return ids + self.merge(marks) if marks else ids
+
     def _merge_short(self, part: str) -> list[str]:
         symbols, score = list(part), self.scores.get
         agenda = [score(a + b, NEVER) for a, b in zip(part, part[1:], strict=False)]
@@ -90,7 +108,9 @@ class PieceEncoder:
         return [x for x in symbols if x is not None]
 
     def _checked(self, parts: list[str]) -> list[list[int]]:
-        found = [self.merge(p) for p in parts]
+        if len(self.stems) > 500_000:
+            self.stems.clear()
+        found = [self._merge_stem(p) for p in parts]
         # A lone space is left out: without its first space it is an empty text.
         held = [(p, ids) for p, ids in zip(parts, found, strict=True) if p != SPACE]
         wanted = self.library.encode([p[1:].replace(SPACE, " ") for p, _ in held], num_threads=1)
