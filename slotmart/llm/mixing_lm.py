@@ -3,7 +3,9 @@
 A text is its words, each with a space after it, and an end. Every character is
 a few yes/no decisions down a fixed tree. Several contexts (the last three and
 four bytes, the word so far, and that with the word before) each predict every
-decision from counts in a hashed table, gathered over all training texts. A
+decision from how often each byte followed them in all training texts. These
+counts are a distributed table that grows with the texts. It is dealt into parts
+by context, and each slice of texts asks the parts for the contexts it has. A
 logistic mixer adds the predictions' log-odds with weights that depend on the
 kind of decision. The weights start the same for all texts and are learned
 online: each document refines its own after 64, 128, 256, ... bytes, from the
@@ -20,26 +22,26 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotmart.llm.tables import sum_tables, table_rows
-from slotmart.llm.textbatch import Text, Words, slices
+from slotmart.llm.textbatch import Text, Words, mix, slices
 from slotmart.operators.keys import stable
 
 # Bytes in the order of how common they are in text; the first 8 take 4 decisions, the next 16 take 6, all others 10.
 COMMON = " etaoinsrhldcumfpgwyb,.v"
 END = 10
-BITS = {"three": 18, "four": 19, "word": 20, "pair": 20}  # table sizes, as powers of two
-BLOCK = 1 << 14
 SLICE = 1 << 19
+PART_BYTES = 8 << 20  # bytes of training text for each part of the context table
 STEP = 0.5
 FIRST = np.array([0.36, 0.46, 0.22, 0.22], np.float32)  # weights before anything is learned, by context
 END_TOKEN = 0x5851F42D4C957F2D  # stands for the end among token hashes
 
 
-def _tree() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every byte the number of its decisions; by byte and depth the decision's node and answer."""
+def _tree() -> tuple[np.ndarray, ...]:
+    """For every byte its rank and the number of its decisions; by byte and depth the decision's node and answer."""
     rank = np.full(256, -1)
     rank[list(COMMON.encode())] = np.arange(24)
     rank[rank < 0] = np.arange(24, 256)
@@ -54,10 +56,27 @@ def _tree() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             bit = value >> (size - 1 - d) & 1
             node[b, len(lead) + d], answer[b, len(lead) + d] = base + at, bit
             at = 2 * at + bit
-    return length, node, answer
+    return rank, length, node, answer
 
 
-LENGTH, NODE, ANSWER = _tree()
+RANK, LENGTH, NODE, ANSWER = _tree()
+RANK_LENGTH = LENGTH[np.argsort(RANK)]
+
+
+def _spans() -> tuple[np.ndarray, np.ndarray]:
+    """By rank and depth, the first rank and the last + 1 of the bytes with the same answers so far, which are neighbours."""
+    low, high = np.zeros((256, 11), np.uint64), np.full((256, 11), 256, np.uint64)
+    order = np.argsort(RANK)
+    node, answer = NODE[order], ANSWER[order]
+    for r in range(256):
+        same = np.ones(256, bool)
+        for d in range(RANK_LENGTH[r]):
+            same &= (node[:, d] == node[r, d]) & (answer[:, d] == answer[r, d]) & (RANK_LENGTH > d)
+            low[r, d + 1], high[r, d + 1] = np.flatnonzero(same)[[0, -1]] + [0, 1]
+    return low, high
+
+
+LOW, HIGH = _spans()
 #: The mixer's gate: which of the two leading questions it is, or which group's own decisions.
 GATE = np.zeros(512, np.int64)
 GATE[1:], GATE[16:], GATE[64:] = 1, 2, 3
@@ -82,47 +101,79 @@ class Stream(Text):
         self.data[self.rows[1:] - 1] = END
 
         self.contexts = {}
-        last, hashed = [], np.zeros(len(self.data), np.uint32)
+        last, packed = [], np.zeros(len(self.data), np.uint64)
         for k in range(1, 5):
             byte = np.concatenate((np.full(k, END, np.uint8), self.data[:-k]))[: len(self.data)]
             for j in range(k):
                 first = self.rows[:-1] + j
                 byte[first[first < self.rows[1:]]] = END
-            hashed = (hashed + byte + np.uint32(1)) * np.uint32(0x2C1B3C6D)
-            last.append(hashed)
+            packed = packed << np.uint64(8) | byte
+            last.append(packed)
         self.contexts.update(zip(("three", "four"), last[2:], strict=True))
         # The word so far: from its start up to the byte before.
         begins = np.zeros(len(self.data), np.int64)
         begins[starts] = starts
         begins[self.rows[1:] - 1] = self.rows[1:] - 1
         np.maximum.accumulate(begins, out=begins)
-        self.contexts["word"] = (self.hash_spans(begins, np.arange(len(self.data))) >> np.uint64(32)).astype(np.uint32)
+        self.contexts["word"] = self.hash_spans(begins, np.arange(len(self.data)))
         # The same after the word before; text starts and ends count as words.
-        full = np.append(self.contexts["word"], np.uint32(0))[np.maximum(begins - 1, 0)]
+        full = np.append(self.contexts["word"], np.uint64(0))[np.maximum(begins - 1, 0)]
         full[begins == self.rows[:-1][np.repeat(np.arange(len(n_words)), np.diff(self.rows))]] = 0
-        self.contexts["pair"] = self.contexts["word"] * np.uint32(5) + full * np.uint32(0x2C1B3C6D) + np.uint32(1)
+        self.contexts["pair"] = self.contexts["word"] * np.uint64(5) + mix(full + np.uint64(1))
+
+    def entries(self) -> np.ndarray:
+        """For each context and byte, 55 bits that stand for the context, then the byte's rank."""
+        rank = RANK[self.data].astype(np.uint64)
+        hashes = (mix(c + np.uint64((k + 1) * 0x1E3779B97F4A7C15)) for k, c in enumerate(self.contexts.values()))
+        return np.stack([h >> np.uint64(9) << np.uint64(8) | rank for h in hashes])
 
 
-def _decisions(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The byte, node and answer of every decision."""
+def _decisions(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The byte, depth, node and answer of every decision."""
     length = LENGTH[data]
     byte = np.repeat(np.arange(len(data)), length)
     depth = np.arange(len(byte)) - np.repeat(np.cumsum(length) - length, length)
     flat = data[byte].astype(np.int64) * 10 + depth
-    return byte, NODE.ravel()[flat], ANSWER.ravel()[flat]
+    return byte, depth, NODE.ravel()[flat], ANSWER.ravel()[flat]
+
+
+def _dealt(entries: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
+    """Which of the 2 ** bits parts sorted entries fall into, and where."""
+    cuts = np.searchsorted(entries, np.arange(1 << bits, dtype=np.uint64) << np.uint64(63 - bits)).tolist()
+    for part, (a, b) in enumerate(zip(cuts, [*cuts[1:], len(entries)], strict=True)):
+        if b > a:
+            yield part, slice(a, b)
+
+
+def _odds(known: np.ndarray, sums: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """The log-odds of the answer to each decision of the entries asked for. ``sums``: running sums of the counts of ``known``."""
+    rank = (asked & np.uint64(255)).astype(np.int64)
+    context = asked - rank.astype(np.uint64)
+    length = RANK_LENGTH[rank]
+    first = np.cumsum(length) - length
+    out = np.zeros(int(length.sum()), np.float16)
 
+    def count(at: np.ndarray, depth: int) -> np.ndarray:
+        a, b = (np.searchsorted(known, context[at] + edge[rank[at], depth]) for edge in (LOW, HIGH))
+        return sums[b] - sums[a]
 
-def _slot(context: np.ndarray, byte: np.ndarray, node: np.ndarray, bits: int) -> np.ndarray:
-    h = (context[byte] ^ (node * np.uint32(0x9E3779B1))) * np.uint32(0x85EBCA6B)
-    return (h >> np.uint32(32 - bits)).astype(np.int64)
+    at = np.arange(len(asked))
+    total = count(at, 0)
+    for d in range(10):
+        # Below a branch that was never taken nothing is known: even odds.
+        more = (length[at] > d) & (total > 0)
+        at, total = at[more], total[more]
+        same = count(at, d + 1)
+        out[first[at] + d] = np.log((same + 0.1) / (total - same + 0.1))
+        total = same
+    return out
 
 
-def _count(rows: DataFrame) -> DataFrame:
-    """Token counts and decision counts of all training texts, by task."""
+def _count(rows: DataFrame, bits: int) -> DataFrame:
+    """Token counts by task, and counts of contexts with their next bytes by slice of text and part."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["token", "n", "name", "block", "counts"]
-        tables = {k: np.zeros(2 << b, np.uint32) for k, b in BITS.items()}
+        names = ["token", "n", "part", "entries", "counts"]
         waiting, size = [], 0
 
         def tokens() -> pa.RecordBatch:
@@ -130,15 +181,15 @@ def _count(rows: DataFrame) -> DataFrame:
             token, at = np.unique(token, return_inverse=True)
             sums = np.bincount(at, n).astype(np.int64)
             return pa.RecordBatch.from_arrays(
-                [pa.array(token.view(np.int64)), pa.array(sums), *(pa.nulls(len(token), t) for t in (pa.string(), pa.int32(), pa.binary()))], names=names
+                [pa.array(token.view(np.int64)), pa.array(sums), *(pa.nulls(len(token), t) for t in (pa.int32(), pa.binary(), pa.binary()))], names=names
             )
 
         for batch in slices(batches, size=SLICE):
             stream = Stream(batch.column("text"))
-            byte, node, answer = _decisions(stream.data)
-            for k, bits in BITS.items():
-                slot = _slot(stream.contexts[k], byte, node, bits) * 2 + answer
-                tables[k] += np.bincount(slot, minlength=2 << bits).astype(np.uint32)
+            entries, n = np.unique(stream.entries(), return_counts=True)
+            for part, at in _dealt(entries, bits):
+                data = [pa.array([x.tobytes()]) for x in (entries[at], n[at].astype(np.uint32))]
+                yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.array([part], pa.int32()), *data], names=names)
             waiting.append(np.unique(np.append(stream.words.hashes, np.full(batch.num_rows, END_TOKEN, np.uint64)), return_counts=True))
             size += len(waiting[-1][0])
             if size > 4_000_000:
@@ -146,25 +197,27 @@ def _count(rows: DataFrame) -> DataFrame:
                 waiting, size = [], 0
         if waiting:
             yield tokens()
-        for k, table in tables.items():
-            for name, block, data in table_rows(k, table, BLOCK):
-                yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.array([name]), pa.array([block], pa.int32()), pa.array([data])], names=names)
 
-    return rows.mapInArrow(task, "token long, n long, name string, block int, counts binary")
+    return rows.mapInArrow(task, "token long, n long, part int, entries binary, counts binary")
 
 
 @dataclass
 class MixingModel:
-    """``odds``: log-odds by context and slot. ``tokens``: counts of all training tokens, as a table."""
+    """``contexts``: how often bytes followed contexts, in 2 ** ``bits`` parts. ``tokens``: counts of all training tokens. Both are tables."""
 
-    odds: dict[str, np.ndarray]
+    contexts: DataFrame
+    bits: int
     tokens: DataFrame
     n_tokens: int
     n_distinct: int
 
     @staticmethod
-    def log10(odds: dict[str, np.ndarray], stream: Stream) -> np.ndarray:
-        """The log10 probability of every text."""
+    def log10(odds: np.ndarray, stream: Stream) -> np.ndarray:
+        """The log10 probability of every text. ``odds``: those of the stream's distinct entries, in order."""
+        entries = stream.entries()
+        asked, which = np.unique(entries, return_inverse=True)
+        length = RANK_LENGTH[(asked & np.uint64(255)).astype(np.int64)]
+        first = (np.cumsum(length) - length)[which.reshape(entries.shape)]
         n = len(stream.rows) - 1
         owner = np.repeat(np.arange(n), np.diff(stream.rows))
         place = np.arange(len(owner)) - stream.rows[owner]
@@ -177,13 +230,13 @@ class MixingModel:
         for a, b in zip(steps[:-1].tolist(), steps[1:].tolist(), strict=True):
             for a, b in ((x, min(x + SLICE, b)) for x in range(a, b, SLICE)):
                 part = order[a:b]
-                byte, node, answer = _decisions(stream.data[part])
+                byte, depth, node, answer = _decisions(stream.data[part])
                 at = part[byte]
-                votes = np.stack([table[_slot(stream.contexts[k], at, node, BITS[k])] for k, table in odds.items()])
+                sign = np.where(answer, np.float32(1), np.float32(-1))
+                votes = np.stack([odds[f[at] + depth] * sign for f in first])
                 cell = owner[at] * 4 + GATE[node]
                 mine = weight.reshape(n * 4, -1).T
                 z = sum(mine[k][cell] * votes[k] for k in range(len(votes)))
-                sign = np.where(answer, np.float32(1), np.float32(-1))
                 away = np.exp(-np.abs(z))
                 cost += np.bincount(owner[at], np.log1p(away) + np.maximum(-z * sign, 0), n)
                 p = np.where(z > 0, 1, away) / (1 + away)
@@ -196,13 +249,28 @@ class MixingModel:
 
 
 def train(docs: DataFrame, text: str = "text") -> MixingModel:
-    """Count over all texts. Decision tables have a fixed size; token counts stay a distributed table."""
-    counted = stable(_count(docs.select(F.col(text).alias("text"))))
-    sums = sum_tables(counted.where("name is not null"), {k: 2 << b for k, b in BITS.items()}, BLOCK)
-    odds = {k: np.log((t[1::2] + 0.1) / (t[::2] + 0.1)).astype(np.float32) for k, t in sums.items()}
-    tokens = stable(counted.where("name is null").groupBy("token").agg(F.sum("n").alias("n")))
+    """Count over all texts. All counts stay distributed tables."""
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    bits = max(3, (size // PART_BYTES).bit_length())
+    counted = stable(_count(docs.select(F.col(text).alias("text")), bits))
+    tokens = stable(counted.where("part is null").groupBy("token").agg(F.sum("n").alias("n")))
     total = tokens.agg(F.sum("n"), F.count("n")).first()
-    return MixingModel(odds, tokens, total[0] or 0, total[1])
+    return MixingModel(counted.where("part is not null").select("part", "entries", "counts"), bits, tokens, total[0] or 0, total[1])
+
+
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *(np.frombuffer(x.as_buffer(), kind) for x in column)])
+
+
+def _answer(group: pa.Table) -> pa.Table:
+    """The log-odds that slices of texts ask one part for; rows without a slice hold the part's counts."""
+    asks = pc.is_valid(group.column("slice"))
+    known, asks = group.filter(pc.invert(asks)), group.filter(asks)
+    entries, counts = _joined(known.column("entries"), np.uint64), _joined(known.column("counts"), np.uint32)
+    order = np.argsort(entries)
+    entries, sums = entries[order], np.concatenate(([0], np.cumsum(counts[order], dtype=np.int64)))
+    odds = [_odds(entries, sums, np.frombuffer(x.as_buffer(), np.uint64)).tobytes() for x in asks.column("entries")]
+    return pa.table({"slice": asks.column("slice"), "part": asks.column("part"), "data": pa.array(odds, pa.binary())})
 
 
 def score_texts(docs: DataFrame, model: MixingModel, key: str = "doc_id", text: str = "text", common: int = 200_000) -> DataFrame:
@@ -217,12 +285,28 @@ def score_texts(docs: DataFrame, model: MixingModel, key: str = "doc_id", text:
     top = model.tokens.orderBy(F.desc("n"), "token").limit(common).toArrow().sort_by("token")
     end = model.tokens.where(F.col("token") == END_TOKEN).first()
     ends = end.n if end else 0
-    shared = spark.sparkContext.broadcast((model.odds, top.column("token").to_numpy(), top.column("n").to_numpy()))
+    shared = spark.sparkContext.broadcast((top.column("token").to_numpy(), top.column("n").to_numpy()))
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
 
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        odds, token, count = shared.value
-        for batch in slices(batches, size=SLICE):
+    bits = model.bits
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each slice of texts, as part -1, and the entries that it asks every part for."""
+        for i, batch in enumerate(slices(batches, size=SLICE)):
+            entries = np.unique(Stream(batch.column("text")).entries())
+            texts = pa.BufferOutputStream()
+            with pa.ipc.new_stream(texts, batch.schema) as writer:
+                writer.write_batch(batch)
+            part, data = zip((-1, texts.getvalue().to_pybytes()), *((part, entries[at].tobytes()) for part, at in _dealt(entries, bits)), strict=True)
+            name = np.full(len(part), (TaskContext.get().partitionId() << 32) + i)
+            yield pa.RecordBatch.from_arrays([pa.array(name), pa.array(part, pa.int32()), pa.array(data, pa.binary())], names=["slice", "part", "data"])
+
+    def score(group: pa.Table) -> pa.Table:
+        token, count = shared.value
+        texts, *told = (group.column("data")[i].as_buffer() for i in np.argsort(group.column("part").to_numpy()).tolist())
+        odds = np.concatenate([np.frombuffer(x, np.float16) for x in told]).astype(np.float32)
+        found = []
+        for batch in pa.ipc.open_stream(texts):
             stream = Stream(batch.column("text"))
             first, n = stream.words.first, batch.num_rows
             own = stream.words.hashes.view(np.int64)
@@ -231,7 +315,7 @@ def score_texts(docs: DataFrame, model: MixingModel, key: str = "doc_id", text:
             logs = np.concatenate(([0.0], np.cumsum(np.where(known, np.log10(count[at] + 1.0), 0) if len(token) else np.zeros(len(own)))))
             seen = np.concatenate(([0], np.cumsum(known)))
             rare = pa.ListArray.from_arrays((first - seen[first]).astype(np.int32), own[~known])
-            yield pa.RecordBatch.from_arrays(
+            part = pa.RecordBatch.from_arrays(
                 [
                     batch.column("key"),
                     pa.array(np.diff(first) + 1),
@@ -243,9 +327,15 @@ def score_texts(docs: DataFrame, model: MixingModel, key: str = "doc_id", text:
                 ],
                 names=["key", "n_tokens", "n_known", "logs", "score", "n_bytes", "rare"],
             )
+            found.append(part)
+        return pa.Table.from_batches(found)
 
     kind = rows.schema["key"].dataType.simpleString()
-    scored = rows.mapInArrow(task, f"key {kind}, n_tokens long, n_known long, logs double, score double, n_bytes long, rare array<long>")
+    asked = stable(rows.mapInArrow(ask, "slice long, part int, data binary"))
+    asks = asked.where("part >= 0").select("part", "slice", F.col("data").alias("entries"), F.lit(None).cast("binary").alias("counts"))
+    known = model.contexts.select("part", F.lit(None).cast("long").alias("slice"), "entries", "counts")
+    told = known.unionByName(asks).groupBy("part").applyInArrow(_answer, "slice long, part int, data binary")
+    scored = asked.where("part < 0").unionByName(told.select("slice", "part", "data")).groupBy("slice").applyInArrow(score, f"key {kind}, n_tokens long, n_known long, logs double, score double, n_bytes long, rare array<long>")
     scored = stable(scored.withColumn("row", F.monotonically_increasing_id()))
     more = scored.select("row", F.explode("rare").alias("token")).join(model.tokens, "token")
     more = more.groupBy("row").agg(F.count(F.lit(1)).alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs"))

@@ -57,3 +57,23 @@ def test_counts_and_held_out_scores(spark):
     empty = train(docs.limit(0))
     assert score_texts(docs.limit(0), empty).count() == 0
     assert [r.n_known for r in score_texts(docs.where("doc_id = 5"), empty).collect()] == [0]
+
+
+def test_contexts_keep_their_own_counts(spark):
+    # Made-up words: every pair occurs once, and each second word follows from the first.
+    rng = np.random.default_rng(5)
+    words = ["".join(w) for w in rng.choice(list("abcdefghijklmnop"), (120_000, 7))]
+    docs = spark.createDataFrame([(i, " ".join(words[i : i + 2000])) for i in range(0, len(words), 2000)], "doc_id long, text string")
+    model = train(docs)
+    got = Counter()
+    for r in model.contexts.collect():
+        got.update(dict(zip(np.frombuffer(r.entries, np.uint64).tolist(), np.frombuffer(r.counts, np.uint32).tolist(), strict=True)))
+    data = Stream(pa.array([r.text for r in docs.collect()]))
+    want = Counter()
+    for k, c in enumerate(data.contexts.values()):
+        pairs = Counter(zip(c.tolist(), data.data.tolist(), strict=True))
+        entries = dict(zip(zip(c.tolist(), data.data.tolist(), strict=True), data.entries()[k].tolist(), strict=True))
+        want.update({entries[x]: n for x, n in pairs.items()})
+    assert got == want and len({e >> 8 for e in got}) == sum(len(np.unique(c)) for c in data.contexts.values())
+    # Texts seen in training are known by their pairs of words, however many there are.
+    assert max(r.bits_per_byte for r in score_texts(docs, model).collect()) < 1.1
