@@ -29,9 +29,16 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of similar ones; rows that repeat id and text stay once."""
-    others = similarity_join.similar_documents(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    """The document with the smallest id of each group of similar ones; rows that repeat id and text stay once.
+
+    Ids can repeat or be NULL, so rows are told apart by id and text. NULL comes after all ids.
+    """
+    own = F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit("/"), F.coalesce(F.sha2(F.col("text").cast("binary"), 256), F.lit("")))
+    rows = docs.withColumn("row", own)
+    groups = similarity_join.similar_documents(rows, key="row").select("row", "component_id").distinct()
+    order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row")
+    first = rows.select("row", "doc_id").join(groups, "row").groupBy("component_id").agg(F.min(order).alias("first")).select("first.row")
+    return rows.join(first, "row", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
