@@ -16,12 +16,3 @@ Layout:
 """
 
 __all__ = ["schemas", "sources", "functions", "operators", "plans", "streaming"]
-
-import sys as _sys
-
-from pyspark import cloudpickle as _cloudpickle
-
-# Functions of this package that run inside Spark tasks (pandas UDFs, Arrow
-# maps, state functions) are shipped with the task by value, so executors do
-# not need the package installed.
-_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

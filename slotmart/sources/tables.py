@@ -13,6 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from slotmart.schemas import TableSpec, spec
+from slotmart.session import send_package
 
 
 def table_path(root: str, name: str) -> str:
@@ -21,6 +22,7 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str | TableSpec) -> DataFrame:
     """All rows of a table in declared column order and types."""
+    send_package(spark)
     s = name if isinstance(name, TableSpec) else spec(name)
     return spark.read.schema(s.schema).parquet(table_path(root, s.name)).select(*s.names)
 
