@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotmart.llm.textbatch import Words, shingle_sets, text_column, windows
+from slotmart.session import send_package
 
 SHINGLE = 5
 BINS = 64  # per shingle of the partition's smallest item
@@ -100,6 +101,7 @@ def leak_columns(items: DataFrame, text: str = "text", key: str = "item_id", thr
     and each block is held against all documents.
     """
     spark = items.sparkSession
+    send_package(spark)
     rows = items.select(F.col(key).alias("key"), F.col(text).alias("text"))
     n_blocks = max(-(-rows.count() // block), 1)
     for b in range(n_blocks):

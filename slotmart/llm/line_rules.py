@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotmart.llm.textbatch import SPACE, Words, mix, per_row, slices, windows
+from slotmart.session import send_package
 
 # Phrases of page furniture, as a case-blind pattern.
 BOILERPLATE = (
@@ -144,4 +145,5 @@ def clean_lines(
                 names=[key, *(c.split()[0] for c in COLUMNS.split(", "))],
             )
 
+    send_package(docs.sparkSession)
     return rows.mapInArrow(task, f"`{key}` {key_type}, {COLUMNS}")

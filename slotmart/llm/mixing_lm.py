@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from slotmart.llm.textbatch import Text, Words, mix, slices
 from slotmart.operators.keys import stable
+from slotmart.session import send_package
 
 # Bytes in the order of how common they are in text; the first 8 take 4 decisions, the next 16 take 6, all others 10.
 COMMON = " etaoinsrhldcumfpgwyb,.v"
@@ -250,6 +251,7 @@ class MixingModel:
 
 def train(docs: DataFrame, text: str = "text") -> MixingModel:
     """Count over all texts. All counts stay distributed tables."""
+    send_package(docs.sparkSession)
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     bits = max(3, (size // PART_BYTES).bit_length())
     counted = stable(_count(docs.select(F.col(text).alias("text")), bits))
@@ -282,6 +284,7 @@ def score_texts(docs: DataFrame, model: MixingModel, key: str = "doc_id", text:
     frequent tokens go to every task; all others are joined by token.
     """
     spark = docs.sparkSession
+    send_package(spark)
     top = model.tokens.orderBy(F.desc("n"), "token").limit(common).toArrow().sort_by("token")
     end = model.tokens.where(F.col("token") == END_TOKEN).first()
     ends = end.n if end else 0

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from slotmart.llm.chunks import ChunkIds
 from slotmart.llm.textbatch import slices
+from slotmart.session import send_package
 
 SPACE = "▁"  # stands for a space inside pieces
 SHORT = 40
@@ -116,6 +117,7 @@ def encode_pieces(docs: DataFrame, model_path: str, key: str = "doc_id", text: s
     each get their row, other columns are ignored. The vocabulary file is read
     once, by the driver.
     """
+    send_package(docs.sparkSession)
     with open(model_path, "rb") as f:
         model = docs.sparkSession.sparkContext.broadcast(f.read())
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))

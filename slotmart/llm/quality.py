@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from slotmart.llm.labelled import labelled_texts
 from slotmart.llm.textbatch import SPACE, Words, text_column
+from slotmart.session import send_package
 
 GRAMS = (2, 3, 4)
 #: Each mean also counts so many features without effect, which draws very short texts to the classes' usual shares.
@@ -114,6 +115,7 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
 
 def quality_column(spark: SparkSession, model: QualityModel) -> Callable[[Column], Column]:
     """The model's score as a function of a text column."""
+    send_package(spark)
     shared = spark.sparkContext.broadcast(model)
     return text_column(lambda column: pa.array(shared.value.score(column)), "double")
 

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from slotmart.llm.tables import sum_tables, table_rows
 from slotmart.llm.textbatch import Words, mix, shingle_sets, slices
 from slotmart.operators.keys import stable
+from slotmart.session import send_package
 
 SHINGLE = 5
 COUNTERS, BLOCK = 1 << 20, 1 << 14
@@ -175,6 +176,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     on it.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    send_package(docs.sparkSession)
     scan = stable(_scan(rows))
     members = scan.where("name is null").select("key", "node", "n")
     counts = sum_tables(scan.where("name is not null"), {"shingles": COUNTERS}, BLOCK)["shingles"].astype(np.float64)

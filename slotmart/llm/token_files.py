@@ -22,6 +22,7 @@ from tokenizers import Tokenizer
 
 from slotmart.llm.chunks import ChunkIds
 from slotmart.llm.textbatch import slices
+from slotmart.session import send_package
 from slotmart.sources.store import new_run_folder
 
 # Unicode's white space. A byte-level vocabulary starts a new token where white space follows other text.
@@ -35,7 +36,6 @@ def _coder(definition: str) -> ChunkIds:
     if definition not in _CODERS:
         _CODERS.clear()
         library = Tokenizer.from_str(definition)
-        library.encode_special_tokens = True
         _CODERS[definition] = ChunkIds(PARTS.findall, lambda parts: [x.ids for x in library.encode_batch_fast(parts, add_special_tokens=False)])
     return _CODERS[definition]
 
@@ -58,6 +58,7 @@ def write_tokens(
     ignored.
     """
     spark = docs.sparkSession
+    send_package(spark)
     with open(tokenizer_path, encoding="utf-8") as f:
         definition = spark.sparkContext.broadcast(f.read())
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
@@ -104,6 +105,7 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     total inside a file plus the totals of earlier files, of which there is one
     row each.
     """
+    send_package(spark)
     number = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("long")
     rows = spark.read.parquet(folder).select(
         "key", "n_tokens", "ids", number.alias("file"), F.col("_metadata.row_index").alias("row")

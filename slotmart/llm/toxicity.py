@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from slotmart.llm.labelled import fit_logistic, labelled_texts
 from slotmart.llm.textbatch import MARKS, Words, mix, slices, text_column, windows
+from slotmart.session import send_package
 
 
 #: Each word's log-likelihood ratio is drawn to 0 by so much. What is left out are topics and languages that are somewhat more common in one class.
@@ -151,6 +152,7 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
 
 def toxicity_column(spark: SparkSession, model: ToxicityModel) -> Callable[[Column], Column]:
     """The model's score as a function of a text column."""
+    send_package(spark)
     shared = spark.sparkContext.broadcast(model)
     return text_column(lambda column: pa.array(shared.value.score(column)), "double")
 

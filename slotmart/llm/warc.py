@@ -23,6 +23,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotmart.session import send_package
 from slotmart.sources.store import new_run_folder
 
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
@@ -109,6 +110,7 @@ def write_archives(pages: DataFrame, out: str | None = None, frame_bytes: int =
     those of attempts that succeeded; lost executors leave nothing that is read.
     """
     spark = pages.sparkSession
+    send_package(spark)
     folder = new_run_folder(spark, "warc", out)
     html = F.coalesce(F.col("html"), F.lit(""))
     rows = pages.select("page_id", "url", html.alias("html"), F.unhex(F.sha1(html.cast("binary"))).alias("digest"))
@@ -187,6 +189,7 @@ def read_records(index: DataFrame, payloads: bool = True) -> DataFrame:
     ``index`` may be any part of a written index. Without ``payloads`` that
     column is NULL; lengths and digests still come from the stored bytes.
     """
+    send_package(index.sparkSession)
     frames = index.groupBy("file", "frame_start", "frame_bytes").agg(F.collect_list(F.struct("offset", "length")).alias("spans"))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,6 +199,8 @@ def read_records(index: DataFrame, payloads: bool = True) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 if row["file"] != opened:
+                    if source:
+                        source.close()
                     files, path = _open(row["file"])
                     source, opened = files.open_input_file(path), row["file"]
                 plain = unpack.decompress(source.read_at(row["frame_bytes"], row["frame_start"]))
@@ -204,5 +209,7 @@ def read_records(index: DataFrame, payloads: bool = True) -> DataFrame:
                     for x in found:
                         x["payload"] = None
                 yield pa.RecordBatch.from_pylist(found, schema)
+        if source:
+            source.close()
 
     return frames.mapInArrow(task, RECORD)

@@ -9,7 +9,7 @@ from slotmart.llm.pieces import encode_pieces, vocabulary
 from slotmart.llm.token_files import read_tokens, write_tokens
 
 # Texts made up for this test: white space, scripts, control characters and long words.
-TEXTS = ["", None, " ", "  two  spaces ", "a\nb\tc\r\n", "▁x ▁", "naïve é 你好 　 \x00 🎉", "the cat sat" * 50, "x" * 5000, "a b\x85c\x1cd", "\n \n  b", "don't 1234 <|endoftext|> </s>"]
+TEXTS = ["", None, " ", "  two  spaces ", "a\nb\tc\r\n", "▁x ▁", "naïve é 你好 　 \x00 🎉", "the cat sat" * 50, "x" * 5000, "a b\x85c\x1cd", "\n \n  b", "don't 1234 <|endoftext|> </s>", "a <|endoftext|> b", "x<|endoftext|>  y \n<|endoftext|>"]
 
 
 def _docs(spark):
@@ -32,7 +32,6 @@ def test_pieces_equal_the_library(spark):
 def test_token_files(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
-    library.encode_special_tokens = True
     docs = _docs(spark)
     got = {r.key: r for r in read_tokens(spark, write_tokens(docs.repartition(5), path)).collect()}
     start = 0
