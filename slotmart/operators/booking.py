@@ -32,29 +32,46 @@ ROLLED_BACK = "Transaction failed. Changes have been rolled back."
 BILL_MESSAGE = "Bill generated with total amount: ₹"
 
 
+def _in_turn(seekers: DataFrame, order: list[str], places: DataFrame, place_order: list) -> DataFrame:
+    """Seekers with the ``SlotID`` each gets: the k-th seeker at a (doctor, time) takes the k-th place there.
+
+    Both sides have DoctorID and ``_t``. Places nobody asks for are not ranked.
+    SlotID is NULL when no place is left.
+    """
+    at = ["DoctorID", "_t"]
+    wanted = seekers.select(*at).where(F.col("DoctorID").isNotNull() & F.col("_t").isNotNull()).distinct()
+    ranked_seekers = rank_within(seekers, at, order, "_r")
+    ranked_places = rank_within(places.join(wanted, at, "left_semi"), at, place_order, "_r")
+    return ranked_seekers.join(ranked_places.select(*at, "_r", "SlotID"), [*at, "_r"], "left")
+
+
 def match_slots(seekers: DataFrame, slots: DataFrame) -> DataFrame:
     """(CallID, SlotID) for each seeking call; SlotID NULL when none is left.
 
     ``seekers`` has CallID, CalledAt, DoctorID, AppointmentDate. Only free slots
-    (IsBooked false; NULL is never free) at a (doctor, time) that some call
-    asks for are ranked.
+    count (IsBooked false; NULL is never free).
     """
-    calls = seekers.select(
-        "CallID", "CalledAt", "DoctorID", F.col("AppointmentDate").alias("_t")
-    )
-    wanted = calls.select("DoctorID", "_t").where(
-        F.col("DoctorID").isNotNull() & F.col("_t").isNotNull()
-    ).distinct()
-    free = (
-        slots.where(F.col("IsBooked") == F.lit(False))
-        .select("SlotID", "DoctorID", F.col("SlotTime").alias("_t"))
-        .join(wanted, ["DoctorID", "_t"], "left_semi")
+    calls = seekers.select("CallID", "CalledAt", "DoctorID", F.col("AppointmentDate").alias("_t"))
+    free = slots.where(F.col("IsBooked") == F.lit(False)).select("SlotID", "DoctorID", F.col("SlotTime").alias("_t"))
+    return _in_turn(calls, list(CALL_ORDER), free, ["SlotID"]).select("CallID", "SlotID")
+
+
+def backfill_slots(appointments: DataFrame, slots: DataFrame) -> DataFrame:
+    """(AppointmentID, SlotID) for each appointment without a slot; SlotID NULL when no place is left.
+
+    Appointments take the open places of their doctor and time in the order of
+    their ids. A place is open if no appointment names it. Places marked as
+    booked go first, since a booking marks its place, then all others; within
+    each, the lowest SlotID.
+    """
+    missing = appointments.where(F.col("SlotID").isNull()).select(
+        "AppointmentID", "DoctorID", F.col("AppointmentDate").alias("_t")
     )
-    ranked_calls = rank_within(calls, ["DoctorID", "_t"], list(CALL_ORDER), "_r")
-    ranked_slots = rank_within(free, ["DoctorID", "_t"], ["SlotID"], "_r")
-    return ranked_calls.join(ranked_slots, ["DoctorID", "_t", "_r"], "left").select(
-        "CallID", "SlotID"
+    held = appointments.select("SlotID").where(F.col("SlotID").isNotNull()).distinct()
+    places = slots.join(held, "SlotID", "left_anti").select(
+        "SlotID", "DoctorID", F.col("SlotTime").alias("_t"), (~F.coalesce("IsBooked", F.lit(False))).alias("_unmarked")
     )
+    return _in_turn(missing, ["AppointmentID"], places, ["_unmarked", "SlotID"]).select("AppointmentID", "SlotID")
 
 
 def book_slots_taken(slots: DataFrame, taken: DataFrame) -> DataFrame:

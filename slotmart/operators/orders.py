@@ -250,6 +250,28 @@ def top_customers(
     )
 
 
+def order_balances(placed: PlacedOrders, payments: DataFrame) -> DataFrame:
+    """What each newly placed order costs, what was paid for it, and the difference.
+
+    Only completed payments count. The amount due, and so the balance, is NULL
+    when the line has no quantity or price. Payments are summed per order before
+    the join, so an order paid in very many parts is one row there.
+    """
+    paid = (
+        payments.where(F.col("PaymentStatus") == "Completed")
+        .groupBy("OrderID")
+        .agg(F.sum("Amount").alias("_paid"))
+    )
+    due = (F.col("Quantity") * F.col("Price")).cast("decimal(20,2)")
+    amount = F.coalesce(F.col("_paid"), F.lit(0)).cast("decimal(20,2)")
+    return (
+        placed.decided.where("Accepted")
+        .join(paid, "OrderID", "left")
+        .select("OrderID", "CustomerID", due.alias("AmountDue"), amount.alias("AmountPaid"))
+        .withColumn("Balance", (F.col("AmountDue") - F.col("AmountPaid")).cast("decimal(20,2)"))
+    )
+
+
 def calculate_commissions(
     calls: DataFrame, db: dict[str, DataFrame], sales: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:

@@ -58,6 +58,7 @@ def call_key(prefix: str = "") -> Column:
 class MarketplaceReplay:
     outcomes: DataFrame
     tables: dict[str, DataFrame]
+    added: dict[str, DataFrame]  # new rows of the tables that only grow
 
 
 def replay_marketplace(calls: DataFrame, db: dict[str, DataFrame]) -> MarketplaceReplay:
@@ -207,17 +208,21 @@ def replay_marketplace(calls: DataFrame, db: dict[str, DataFrame]) -> Marketplac
     products = keyed_update(
         placed.products, reviewed.ratings, "ProductID", ["AvgRating"]
     )
+    started = {
+        "payments": payments,
+        "reviews": reviewed.reviews,
+        "commissions": commissions,
+        "audit_log": placed.new_audit,
+    }
     return MarketplaceReplay(
         outcomes=outcomes,
         tables={
             "products": products,
             "shop_orders": db["shop_orders"].unionByName(placed.new_orders),
             "order_lines": db["order_lines"].unionByName(placed.new_lines),
-            "payments": payments,
-            "reviews": reviewed.reviews,
-            "commissions": commissions,
-            "audit_log": placed.new_audit,
+            **started,
         },
+        added={"shop_orders": placed.new_orders, "order_lines": placed.new_lines, **started},
     )
 
 
@@ -225,6 +230,7 @@ def replay_marketplace(calls: DataFrame, db: dict[str, DataFrame]) -> Marketplac
 class ClinicReplay:
     outcomes: DataFrame
     tables: dict[str, DataFrame]
+    added: dict[str, DataFrame]  # new rows of the tables that only grow
 
 
 def replay_clinic(calls: DataFrame, db: dict[str, DataFrame]) -> ClinicReplay:
@@ -411,14 +417,14 @@ def replay_clinic(calls: DataFrame, db: dict[str, DataFrame]) -> ClinicReplay:
         F.lit("Scheduled").alias("Status"),
         F.when(F.col("CallType") == BOOK_WITH_TREATMENT, F.col("SlotID")).alias("SlotID"),
     )
+    treatments = new_treat.select("TreatmentID", "AppointmentID", "TreatmentTypeID", "Cost", "Notes")
     return ClinicReplay(
         outcomes=outcomes,
         tables={
             "doctor_slots": booking.book_slots_taken(db["doctor_slots"], booked),
             "appointments": db["appointments"].unionByName(new_appts),
-            "treatments": db["treatments"].unionByName(
-                new_treat.select("TreatmentID", "AppointmentID", "TreatmentTypeID", "Cost", "Notes")
-            ),
+            "treatments": db["treatments"].unionByName(treatments),
             "bills": bill_rows,
         },
+        added={"appointments": new_appts, "treatments": treatments, "bills": bill_rows},
     )

@@ -9,7 +9,7 @@ absorbs the hot product before any shuffle on the product key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotmart.functions.money import commission_of
@@ -135,3 +135,34 @@ def customer_reorder_rate(order_lines: DataFrame, shop_orders: DataFrame) -> Dat
             ),
         )
     )
+
+
+def bought_together(order_lines: DataFrame, products: DataFrame, n: int = 5) -> DataFrame:
+    """For each product the ``n`` others that stand in the most orders with it.
+
+    Every order is reduced to its set of known products, which also absorbs
+    repeated lines. Each pair is then made once, with the lower id first, and
+    counted before and after the shuffle. Counts are spread by pair, not by
+    product, and every task passes on at most ``n`` candidates per product, so
+    the most popular product is no larger to rank than others. The pairs of one
+    order grow with the square of its number of products.
+    """
+    lines = order_lines.select("OrderID", "ProductID").where(F.col("OrderID").isNotNull())
+    known = products.select("ProductID").where(F.col("ProductID").isNotNull())
+    baskets = (
+        lines.join(known, "ProductID", "left_semi")
+        .groupBy("OrderID")
+        .agg(F.array_sort(F.collect_set("ProductID")).alias("basket"))
+        .where(F.size("basket") > 1)
+    )
+    firsts = baskets.select("basket", F.posexplode("basket").alias("at", "a"))
+    pairs = firsts.select("a", F.explode(F.slice("basket", F.col("at") + 2, F.size("basket"))).alias("b"))
+    counted = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("Orders"))
+    both = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    sides = counted.select("Orders", F.inline(both).alias("ProductID", "OtherProductID"))
+    best = Window.partitionBy("ProductID").orderBy(F.desc("Orders"), "OtherProductID")
+    return (
+        sides.withColumn("Rank", F.row_number().over(best))
+        .where(F.col("Rank") <= n)
+        .select("ProductID", "OtherProductID", "Orders", "Rank")
+    )

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from slotmart.operators.keys import max_key, number_rows
 from slotmart.schemas import TableSpec
@@ -16,24 +17,46 @@ from slotmart.schemas import TableSpec
 NOW_DEFAULTS = {"shop_orders": "OrderDate", "reviews": "ReviewDate", "audit_log": "Timestamp"}
 
 
+def converted(value: Column, dtype: T.DataType) -> Column:
+    """The value as ``dtype``; NULL if its text has no exact equal there.
+
+    A date needs year, month and day. A number with more decimals than the type
+    holds does not convert, since it would be rounded.
+    """
+    found = value.try_cast(dtype)
+    if isinstance(dtype, (T.DateType, T.TimestampNTZType)):
+        return F.when(value.cast("string").rlike(r"^\s*\d{4,}-\d{1,2}-\d{1,2}"), found)
+    if isinstance(dtype, T.DecimalType):
+        return F.when(value.try_cast(T.DecimalType(38, 18)) == found, found)
+    return found
+
+
+def unconverted(raw: DataFrame, spec: TableSpec) -> Column:
+    """Array of (ColumnName, Value) for the values of a row that do not convert."""
+    failed = [
+        F.when(
+            F.col(name).isNotNull() & converted(F.col(name), dtype).isNull(),
+            F.struct(F.lit(name).alias("ColumnName"), F.col(name).cast("string").alias("Value")),
+        )
+        for name, dtype in spec.columns
+        if name in raw.columns
+    ]
+    return F.array_compact(F.array(*failed))
+
+
 def conform_schema(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """Input coerced to the declared types, in declared order.
 
-    Text becomes dates, timestamps, numbers or decimals with ``try_cast``; a
-    value that does not convert becomes NULL and its column is named in the
-    added ``_unconverted`` array. Declared columns missing from the input are
-    NULL; extra input columns are dropped.
+    Text becomes dates, timestamps, numbers or decimals; a value that does not
+    convert becomes NULL and its column is named in the added ``_unconverted``
+    array. Declared columns missing from the input are NULL; extra input columns
+    are dropped.
     """
-    cols, bad = [], []
-    for name, dtype in spec.columns:
-        if name in raw.columns:
-            conv = F.col(name).try_cast(dtype)
-            cols.append(conv.alias(name))
-            bad.append(F.when(F.col(name).isNotNull() & conv.isNull(), F.lit(name)))
-        else:
-            cols.append(F.lit(None).cast(dtype).alias(name))
-    flags = F.filter(F.array(*bad), lambda x: x.isNotNull()) if bad else F.array()
-    return raw.select(*cols, flags.alias("_unconverted"))
+    cols = [
+        (converted(F.col(name), dtype) if name in raw.columns else F.lit(None).cast(dtype)).alias(name)
+        for name, dtype in spec.columns
+    ]
+    return raw.select(*cols, F.transform(unconverted(raw, spec), lambda x: x.ColumnName).alias("_unconverted"))
 
 
 def apply_defaults(rows: DataFrame, spec: TableSpec, as_of: dt.datetime | Column | None = None) -> DataFrame:

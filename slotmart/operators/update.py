@@ -71,3 +71,28 @@ def flag_known(df: DataFrame, keys: DataFrame, col: str, key: str, name: str) ->
     return df.join(known.withColumn(name, F.lit(True)), [col], "left").withColumn(
         name, F.coalesce(F.col(name), F.lit(False))
     )
+
+
+def changed_rows(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """Rows of ``after`` that are new or differ from ``before``, with ``Change``: INSERT or UPDATE.
+
+    Both are versions of one table with the same columns and one row per key;
+    ``after`` lost no row. NULL equals NULL, so a row that changed and ended with
+    its first values is not listed.
+    """
+    own = [c for c in after.columns if c != key]
+    old = before.select(key, F.struct(*own).alias("_before"))
+    change = F.when(F.col("_before").isNull(), F.lit("INSERT")).when(
+        ~F.struct(*own).eqNullSafe(F.col("_before")), F.lit("UPDATE")
+    )
+    return (
+        after.join(old, key, "left")
+        .select(*after.columns, change.alias("Change"))
+        .where(F.col("Change").isNotNull())
+    )
+
+
+def put_rows(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The table with ``rows`` put in: they replace rows of the same key, others are added."""
+    kept = table.join(rows.select(key), key, "left_anti")
+    return kept.select(*table.columns).unionByName(rows.select(*table.columns))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from slotmart.operators import booking, care
-from slotmart.operators.update import flag_referenced
+from slotmart.operators.update import flag_referenced, keyed_update
 from slotmart.schemas import BOOK_APPOINTMENT, BOOK_WITH_TREATMENT, GENERATE_BILL
 from slotmart.sources.calls import distinct_calls, read_calls
 from slotmart.sources.store import OutputFolder, new_run_folder
@@ -108,6 +108,22 @@ def mark_slots_booked(spark: SparkSession, root: str, out: str | None = None) ->
     return written
 
 
+def backfill_appointment_slots(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Link appointments that record no slot to the place they occupy.
+
+    Writes the links, the appointments with them, and the slots with every newly
+    linked place booked; returns the links. Appointments for which no place is
+    left keep a NULL.
+    """
+    db = clinic_db(spark, root)
+    folder = OutputFolder(spark, new_run_folder(spark, "backfill_appointment_slots", out))
+    links = folder.write("links", booking.backfill_slots(db["appointments"], db["doctor_slots"]))
+    folder.write("appointments", keyed_update(db["appointments"], links, "AppointmentID", ["SlotID"]))
+    folder.write("doctor_slots", booking.book_slots_taken(db["doctor_slots"], links))
+    folder.publish()
+    return links
+
+
 def refresh_billing(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Bills of patients with new treatments take their all-time total.
 
@@ -304,3 +320,15 @@ SELECT gb.BillID, gb.PatientID,
 FROM gb LEFT JOIN alltime USING (PatientID)
 WHERE gb.Accepted
 """
+
+BACKFILL_APPOINTMENT_SLOTS_SQL = """
+WITH a AS (SELECT AppointmentID, DoctorID, AppointmentDate AS t,
+                  row_number() OVER (PARTITION BY DoctorID, AppointmentDate ORDER BY AppointmentID) AS r
+           FROM appointments WHERE SlotID IS NULL),
+s AS (SELECT SlotID, DoctorID, SlotTime AS t,
+             row_number() OVER (PARTITION BY DoctorID, SlotTime
+                                ORDER BY COALESCE(IsBooked, FALSE) DESC, SlotID) AS r
+      FROM doctor_slots
+      WHERE SlotID NOT IN (SELECT SlotID FROM appointments WHERE SlotID IS NOT NULL))
+SELECT a.AppointmentID, s.SlotID FROM a LEFT JOIN s USING (DoctorID, t, r)
+"""

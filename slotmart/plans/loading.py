@@ -12,12 +12,16 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slotmart.operators.loading import LoadRules, accepted_rows, decide_rows, rejected_rows
+from slotmart.operators.tables import conform_schema, unconverted
 from slotmart.schemas import (
     APPOINTMENTS,
+    CLINIC_TABLES,
     DOCTOR_SLOTS,
     DOCTORS,
+    MARKETPLACE_TABLES,
     ORDER_LINES,
     PATIENTS,
     PRODUCTS,
@@ -31,6 +35,7 @@ from slotmart.schemas import (
 )
 from slotmart.sources.store import OutputFolder, new_run_folder
 from slotmart.sources.tables import read_table
+from slotmart.sources.text import read_text
 
 C100 = Capacity(100)
 
@@ -119,3 +124,32 @@ def load_clinic_tables(spark: SparkSession, root: str, out: str | None = None) -
 def load_marketplace_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Load the five marketplace tables under their declared rules; report rejected rows."""
     return load_tables(spark, root, MARKETPLACE_LOAD, "load_marketplace_tables", out)
+
+
+def load_text_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load all clinic and marketplace tables from text files into their declared types.
+
+    ``root`` holds one text file or folder per table, named ``<table>.txt``. A
+    row with a value that does not convert is not loaded; it is written to
+    ``<table>_rejected`` as the text it was. Returns one row per such value:
+    TableName, RowKey (NULL if the key itself does not convert), ColumnName and
+    Value. Copies of a row are reported once. No other rule is checked.
+    """
+    folder = OutputFolder(spark, new_run_folder(spark, "load_text_tables", out))
+    found = []
+    for spec in (*CLINIC_TABLES, *MARKETPLACE_TABLES):
+        raw = read_text(spark, f"{root.rstrip('/')}/{spec.name}.txt", spec.names)
+        loaded = conform_schema(raw, spec)
+        folder.write(spec.name, loaded.where(F.size("_unconverted") == 0).drop("_unconverted"))
+        rejected = raw.withColumn("_unconverted", unconverted(raw, spec)).where(F.size("_unconverted") > 0)
+        rejected = folder.write(f"{spec.name}_rejected", rejected)
+        found.append(
+            rejected.select(
+                F.lit(spec.name).alias("TableName"),
+                F.col(spec.key).try_cast("long").alias("RowKey"),
+                F.inline("_unconverted"),
+            ).distinct()
+        )
+    report = folder.write("unconverted", reduce(DataFrame.unionByName, found))
+    folder.publish()
+    return report

@@ -136,6 +136,12 @@ def top_customers_distinct_orders(spark: SparkSession, root: str) -> DataFrame:
     return _top_customers(spark, root, True)
 
 
+def order_balances(spark: SparkSession, root: str) -> DataFrame:
+    """Amount due, amount paid and balance of every order that the call log placed."""
+    placed, _, payments = _payments(spark, root, marketplace_db(spark, root))
+    return orders.order_balances(placed, payments)
+
+
 def calculate_commissions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Sum a vendor's sales in a month per commission call and append 10 per cent."""
     db = marketplace_db(spark, root)
@@ -376,6 +382,18 @@ LIMIT 5
 TOP_CUSTOMERS_SQL = _top_customers_sql(False)
 TOP_CUSTOMERS_DISTINCT_ORDERS_SQL = _top_customers_sql(True)
 
+ORDER_BALANCES_SQL = f"""
+WITH RECURSIVE {_admission_sql(2)}, {_PAYMENTS},
+paid AS (SELECT OrderID, SUM(Amount) AS amount FROM pay
+         WHERE Accepted AND PaymentStatus = 'Completed' GROUP BY OrderID),
+due AS (SELECT n + (SELECT COALESCE(MAX(OrderID), 0) FROM shop_orders) AS OrderID, CustomerID,
+               CAST(Quantity * Price AS DECIMAL(20,2)) AS AmountDue
+        FROM po WHERE Accepted)
+SELECT OrderID, CustomerID, AmountDue, CAST(COALESCE(amount, 0) AS DECIMAL(20,2)) AS AmountPaid,
+       CAST(AmountDue - COALESCE(amount, 0) AS DECIMAL(20,2)) AS Balance
+FROM due LEFT JOIN paid USING (OrderID)
+"""
+
 _COMMISSIONS = f"""
 cmc AS (SELECT DISTINCT CallID, CalledAt, VendorID, Month FROM call_log
         WHERE CallType = '{CALCULATE_COMMISSION}'),

@@ -173,3 +173,21 @@ SELECT CustomerID, COUNT(*) AS Products, COUNT(*) FILTER (WHERE n > 1) AS Reorde
             AS DECIMAL(5,4)) AS ReorderRate
 FROM p GROUP BY 1
 """
+
+
+def bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """The five products to recommend with each product: those most often in the same order."""
+    return sales.bought_together(read_table(spark, root, "order_lines"), read_table(spark, root, "products"))
+
+
+BOUGHT_TOGETHER_SQL = """
+WITH l AS (SELECT DISTINCT OrderID, ProductID FROM order_lines
+           WHERE ProductID IN (SELECT ProductID FROM products)),
+pairs AS (SELECT a.ProductID, b.ProductID AS OtherProductID, COUNT(*) AS Orders
+          FROM l a JOIN l b ON a.OrderID = b.OrderID AND a.ProductID <> b.ProductID
+          GROUP BY ALL)
+SELECT ProductID, OtherProductID, Orders,
+       CAST(row_number() OVER (PARTITION BY ProductID ORDER BY Orders DESC, OtherProductID) AS INTEGER) AS Rank
+FROM pairs
+QUALIFY Rank <= 5
+"""

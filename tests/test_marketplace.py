@@ -11,6 +11,7 @@ CASES = [
     (M.record_payments, M.RECORD_PAYMENTS_SQL, False),
     (M.top_customers, M.TOP_CUSTOMERS_SQL, True),
     (M.top_customers_distinct_orders, M.TOP_CUSTOMERS_DISTINCT_ORDERS_SQL, True),
+    (M.order_balances, M.ORDER_BALANCES_SQL, False),
     (M.calculate_commissions, M.CALCULATE_COMMISSIONS_SQL, False),
     (M.vendor_monthly_commissions, M.VENDOR_MONTHLY_COMMISSIONS_SQL, True),
     (M.add_reviews, M.ADD_REVIEWS_SQL, False),

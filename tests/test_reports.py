@@ -11,6 +11,7 @@ CASES = [
     (reports.free_slot_inventory, reports.FREE_SLOT_INVENTORY_SQL, False),
     (reports.doctor_slot_utilisation, reports.DOCTOR_SLOT_UTILISATION_SQL, False),
     (reports.customer_reorder_rate, reports.CUSTOMER_REORDER_RATE_SQL, False),
+    (reports.bought_together, reports.BOUGHT_TOGETHER_SQL, False),
 ]
 
 
@@ -27,3 +28,8 @@ def test_top_products_is_top_five_by_units(spark, sf001):
     assert len(rows) == 5
     sold = [r.TotalSold for r in rows]
     assert sold == sorted(sold, reverse=True)
+
+
+def test_the_most_popular_product_is_cut_to_five_before_the_shuffle(spark, sf001):
+    plan = reports.bought_together(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
