@@ -8,16 +8,15 @@ the ids of those it has met, up to a fixed number (the default takes about
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Callable
 
 import numpy as np
 
 
 class ChunkIds:
-    """``split`` cuts a text into parts; ``encode`` gives the ids of many parts."""
+    """``split`` cuts a text into parts; ``encode`` gives the ids of many parts, each as the bytes of 32-bit numbers."""
 
-    def __init__(self, split: Callable[[str], list[str]], encode: Callable[[list[str]], list[list[int]]], most: int = 1_500_000):
+    def __init__(self, split: Callable[[str], list[str]], encode: Callable[[list[str]], list[bytes]], most: int = 1_500_000):
         self.split, self.encode, self.most = split, encode, most
         self.known: dict[str, bytes] = {}
 
@@ -29,6 +28,6 @@ class ChunkIds:
         if len(known) + len(new) > self.most:
             known.clear()
             new = list(every)
-        for part, ids in zip(new, self.encode(new) if new else [], strict=True):
-            known[part] = array("i", ids).tobytes()
+        if new:
+            known.update(zip(new, self.encode(new), strict=True))
         return [np.frombuffer(b"".join(map(known.__getitem__, p)), np.int32) for p in parts]

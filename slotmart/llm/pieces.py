@@ -15,6 +15,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -90,7 +91,7 @@ class PieceEncoder:
                 heapq.heappush(agenda, (s, h, i, symbols[h] + joined))
         return [x for x in symbols if x is not None]
 
-    def _checked(self, parts: list[str]) -> list[list[int]]:
+    def _checked(self, parts: list[str]) -> list[bytes]:
         found = [self.merge(p) for p in parts]
         # A lone space is left out: without its first space it is an empty text.
         held = [(p, ids) for p, ids in zip(parts, found, strict=True) if p != SPACE]
@@ -98,7 +99,7 @@ class PieceEncoder:
         for (p, ids), want in zip(held, wanted, strict=True):
             if ids != want:
                 raise ValueError(f"ids of {p[:80]!r} differ from the library's")
-        return found
+        return [array("i", ids).tobytes() for ids in found]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         return self.chunks([SPACE + t.replace(" ", SPACE) if t else "" for t in texts])

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotmart.llm import decontamination, licences, line_rules, mixing_lm, pieces, quality, similarity_join, token_files, toxicity, warc
+from slotmart.llm import decontamination, importance, lexical_search, licences, line_rules, mixing_lm, packing, pieces, quality, similarity_join, token_files, toxicity, warc
 from slotmart.sources.tables import table_path
 
 
@@ -24,6 +24,10 @@ def _held_out(folds: int, fold: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
 
 
+def _byte_vocabulary() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def archive_pages(spark: SparkSession, root: str) -> DataFrame:
     """Write all pages to seekable archives and list the records read back from them."""
     index = warc.write_archives(_read(spark, root, "pages"))
@@ -79,10 +83,26 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 
 def tokenize_documents(spark: SparkSession, root: str) -> DataFrame:
     """Write all documents as token files and list what they hold, read back."""
-    folder = token_files.write_tokens(_read(spark, root, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    folder = token_files.write_tokens(_read(spark, root, "documents"), _byte_vocabulary())
     return token_files.read_tokens(spark, folder).withColumnRenamed("key", "doc_id")
 
 
 def document_licences(spark: SparkSession, root: str) -> DataFrame:
     """Licence notices in documents."""
     return licences.find_licences(_read(spark, root, "documents"))
+
+
+def search_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that best match the words of each benchmark item."""
+    return lexical_search.search_texts(_read(spark, root, "documents"), _read(spark, root, "benchmark"))
+
+
+def resample_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much they resemble the benchmark."""
+    return importance.resample(_read(spark, root, "documents"), _read(spark, root, "benchmark"))
+
+
+def pack_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 2048 tokens."""
+    cut = packing.cut_documents(_read(spark, root, "documents"), _byte_vocabulary(), with_ids=False)
+    return packing.pack_pieces(cut)

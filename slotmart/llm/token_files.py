@@ -28,15 +28,49 @@ from slotmart.sources.store import new_run_folder
 # Unicode's white space. A byte-level vocabulary starts a new token where white space follows other text.
 WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 PARTS = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
+ODD_SPACE = "\x1c\x1d\x1e\x1f"  # white space to Python, but not to the vocabulary
 
 _CODERS: dict[str, ChunkIds] = {}
 
 
-def _coder(definition: str) -> ChunkIds:
+class PartEncoder:
+    """Encodes many parts of texts at once.
+
+    One call of the library costs more than a short part does. So parts that
+    start with white space and end without it are joined to one text, and its
+    ids are dealt out again by the bytes that each stands for.
+    """
+
+    def __init__(self, definition: str):
+        self.library = Tokenizer.from_str(definition)
+        # A byte-level vocabulary has one character for each byte of a token, except in added tokens.
+        added = self.library.get_added_tokens_decoder()
+        self.size = np.zeros(self.library.get_vocab_size() + 1, np.int64)
+        for token, i in self.library.get_vocab().items():
+            self.size[i] = len(token.encode() if i in added else token)
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, np.int32) for x in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def __call__(self, parts: list[str]) -> list[bytes]:
+        inner = [p for p in parts if p[0].isspace() and not p[-1].isspace() and p[0] not in ODD_SPACE]
+        alone = list(set(parts).difference(inner))
+        found = {p: ids.tobytes() for p, ids in zip(alone, self._ids(alone), strict=True)}
+        for k in range(0, len(inner), 2000):
+            block = [p.encode() for p in inner[k : k + 2000]]
+            (ids,) = self._ids([b"".join(block).decode()])
+            cuts = 4 * (np.searchsorted(np.cumsum(self.size[ids]), np.cumsum(list(map(len, block)))) + 1)
+            data, cuts = ids.tobytes(), [0, *cuts.tolist()]
+            found.update(zip(inner[k : k + 2000], [data[a:b] for a, b in zip(cuts, cuts[1:], strict=False)], strict=True))
+        return [found[p] for p in parts]
+
+
+def text_coder(definition: str) -> ChunkIds:
+    """Gives the ids of whole texts under a byte-level vocabulary; kept for the next task of the process."""
     if definition not in _CODERS:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         _CODERS.clear()
-        library = Tokenizer.from_str(definition)
-        _CODERS[definition] = ChunkIds(PARTS.findall, lambda parts: [x.ids for x in library.encode_batch_fast(parts, add_special_tokens=False)])
+        _CODERS[definition] = ChunkIds(PARTS.findall, PartEncoder(definition))
     return _CODERS[definition]
 
 
@@ -65,8 +99,7 @@ def write_tokens(
     rows = rows.repartitionByRange("key", F.xxhash64("text")).sortWithinPartitions("key", F.xxhash64("text"))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        coder = _coder(definition.value)
+        coder = text_coder(definition.value)
         end = np.array([end_id], np.int32)
         for batch in slices(batches):
             ids = [np.concatenate((x, end)) for x in coder(batch.column("text").to_pylist())]
