@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from slotmart.llm.textbatch import slices
 from slotmart.llm.token_files import text_coder
@@ -164,5 +165,5 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, block: int = 8192) -> D
         packed = table.take(pa.array(order)).append_column("sequence_id", pa.array((TaskContext.get().partitionId() << 32) + where[order]))
         yield from packed.append_column("offset", pa.array(offset)).combine_chunks().to_batches(max_chunksize=10_000)
 
-    schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
-    return dealt.mapInArrow(task, schema)
+    more = [T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())]
+    return dealt.mapInArrow(task, T.StructType([*pieces.schema.fields, *more]))
