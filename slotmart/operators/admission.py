@@ -3,46 +3,50 @@
 A request is rejected when the balance is below its quantity (a NULL on
 either side passes); a request that is rejected for any reason leaves the
 balance alone, so a later, smaller request may still pass. That is not a
-running sum, and no window function expresses it, so the requests of each key
-are folded in order:
-
-* requests are hash-partitioned by key and sorted by (key, order) inside each
-  partition, so one task sees all requests of a key in order;
-* an Arrow-batched ``mapInArrow`` pass walks each sorted partition once,
-  carrying only the current key's balance across batches. Memory stays at one
-  Arrow batch whatever the size of a key, so a hot key streams through its
-  task instead of being collected.
-
-Requests whose key has no balance (unknown key, or a NULL balance) never fail
-the balance test and never change it; they are decided without the fold.
+running sum, and no window function expresses it. The requests of a key are
+walked in order, but not in one task:
+
+* requests are range-partitioned on (key, order), so a hot key spans several
+  partitions and all partitions are about equally large;
+* only the first and last key of a partition can go on in another one. For
+  those keys the bare quantities are packed, with figures that tell whether a
+  starting balance accepts all of them or none. One pass over these packs gives
+  each key's balance at the start of each of its partitions; it only has to
+  look at single quantities where the balance runs out;
+* from these starts all partitions are decided at the same time.
+
+The number of Spark jobs does not depend on the data, and every task holds one
+Arrow batch at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from slotmart.operators.keys import stable
+
 INSUFFICIENT_STOCK = "INSUFFICIENT_STOCK"
 
 
-def _fold(key: str, qty: str, reject: str, start: str, deductions: int, wide: bool = False):
-    def run(batches):
+def _fold(key: str, qty: str, reject: str, deductions: int, wide: bool):
+    """Decide sorted requests, starting at ``_begin`` for every key and partition."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current = object()
         balance = None
         for rb in batches:
-            keys = rb.column(key).to_pylist()
-            qs = rb.column(qty).to_pylist()
-            rejects = rb.column(reject).to_pylist()
-            starts = rb.column(start).to_pylist()
+            columns = [rb.column(c).to_pylist() for c in (key, "_part", qty, reject, "_begin")]
             accepted, reasons, after = [], [], []
-            for k, q, rj, s0 in zip(keys, qs, rejects, starts):
-                if k != current:
-                    current = k
-                    balance = s0
+            for k, part, q, rj, begin in zip(*columns, strict=True):
+                if (k, part) != current:
+                    current = k, part
+                    balance = begin
                 if balance is not None and q is not None and balance < q:
                     accepted.append(False)
                     reasons.append(INSUFFICIENT_STOCK)
@@ -68,6 +72,104 @@ def _fold(key: str, qty: str, reject: str, start: str, deductions: int, wide: bo
     return run
 
 
+def _pack(key: str, qty: str, reject: str, start: str, deductions: int):
+    """One row for each run of a key in a batch: what it does to a balance.
+
+    ``need`` is the least balance that accepts all its requests and ``total``
+    what they then take; a balance under ``least`` accepts none. ``ends`` tells
+    that a missing quantity ends the balance. Rejected requests and quantities
+    of zero change nothing and are left out.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        turn = 0
+        for rb in batches:
+            keys, parts = rb.column(key).to_pylist(), rb.column("_part").to_numpy()
+            quantity, open_ = rb.column(qty), rb.column(reject).is_null().to_numpy(zero_copy_only=False)
+            missing = quantity.is_null().to_numpy(zero_copy_only=False) & open_
+            counts = quantity.fill_null(0).to_numpy().astype(np.int64)
+            firsts = [i for i in range(len(keys)) if not i or keys[i] != keys[i - 1] or parts[i] != parts[i - 1]]
+            rows = []
+            for a, b in zip(firsts, [*firsts[1:], len(keys)], strict=True):
+                taken = counts[a:b][open_[a:b] & (counts[a:b] != 0)]
+                upto = deductions * np.cumsum(taken)
+                need = (taken + upto - deductions * taken).max(initial=np.iinfo(np.int64).min)
+                least = taken.min(initial=np.iinfo(np.int64).max)
+                total = upto[-1] if len(upto) else 0
+                turn += 1
+                rows.append((rb.column(start)[a].as_py(), int(parts[a]), turn, bool(missing[a:b].any()), int(need), int(total), int(least), taken.tobytes()))
+            kinds = (rb.schema.field(start).type, pa.int32(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)] if rows else [pa.array([], t) for t in kinds]
+            yield pa.RecordBatch.from_arrays(
+                [rb.column(key).take(pa.array(firsts, pa.int64())), *columns],
+                names=[key, "_begin", "_part", "turn", "ends", "need", "total", "least", "quantities"],
+            )
+
+    return run
+
+
+def _chain(key: str, deductions: int):
+    """The balance of each key at the start of each of its partitions, from its packs in order."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current = object()
+        part = balance = None
+        for rb in batches:
+            begun = []
+            for i, r in enumerate(rb.drop_columns([key]).to_pylist()):
+                k = rb.column(key)[i].as_py()
+                if k != current:
+                    current, part, balance = k, None, r["_begin"]
+                if r["_part"] != part:
+                    part = r["_part"]
+                    begun.append((i, part, balance))
+                if balance is None or r["ends"]:
+                    balance = None
+                elif balance >= r["need"]:
+                    balance -= r["total"]
+                elif balance >= r["least"]:
+                    for q in np.frombuffer(r["quantities"], np.int64).tolist():
+                        if balance >= q:
+                            balance -= deductions * q
+            at, parts, starts = zip(*begun, strict=True) if begun else ((), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [rb.column(key).take(pa.array(at, pa.int64())), pa.array(parts, pa.int32()), pa.array(starts, pa.int64())],
+                names=[key, "_part", "_carried"],
+            )
+
+    return run
+
+
+def _carried(
+    placed: DataFrame, key: str, order: Sequence[str], qty: str, reject: str, start: str, deductions: int
+) -> DataFrame:
+    """(key, _part, _carried) for keys in several partitions: at most two rows a partition."""
+    ends = placed.groupBy("_part").agg(F.min(key).alias("_first"), F.max(key).alias("_last"))
+    split = (
+        ends.select(F.explode(F.array_distinct(F.array("_first", "_last"))).alias(key))
+        .groupBy(key)
+        .count()
+        .where("count > 1")
+        .select(key)
+    )
+    kind, begin = placed.schema[key].dataType.simpleString(), placed.schema[start].dataType.simpleString()
+    packs = (
+        placed.select(key, "_part", *order, qty, reject, start)
+        .join(F.broadcast(split), key, "left_semi")
+        .repartition(key, "_part")
+        .sortWithinPartitions(key, "_part", *order)
+        .mapInArrow(
+            _pack(key, qty, reject, start, deductions),
+            f"`{key}` {kind}, _begin {begin}, _part int, turn long, ends boolean, need long, total long, least long, quantities binary",
+        )
+    )
+    return (
+        packs.repartition(key)
+        .sortWithinPartitions(key, "_part", "turn")
+        .mapInArrow(_chain(key, deductions), f"`{key}` {kind}, _part int, _carried long")
+    )
+
+
 def admit_in_order(
     requests: DataFrame,
     key: str,
@@ -77,7 +179,6 @@ def admit_in_order(
     start: str = "StartStock",
     deductions: int = 1,
     wide: bool = False,
-    hot_rows: int | None = 1_000_000,
 ) -> DataFrame:
     """Decide each request against its key's running balance.
 
@@ -85,56 +186,31 @@ def admit_in_order(
     (a total order), the quantity, ``reject`` (the reason a later check would
     reject it, NULL if none) and ``start`` (the key's starting balance, NULL
     when the key has none). An accepted request lowers the balance by
-    ``deductions`` times its quantity; a NULL quantity makes it NULL.
+    ``deductions`` times its quantity; a NULL quantity makes it NULL. Without a
+    balance no request fails for it.
 
     Adds ``Accepted``, ``Reason`` and ``StockAfter`` (the key's balance right
     after the request), an int, or a long when ``wide``. Rows are returned in
     no particular order.
-
-    Keys with more than ``hot_rows`` requests are split into chunks of that
-    size and folded by ``_admit_hot``, so no task walks more than one chunk of
-    a hot key; the keys are found by one count per key (map-side combined),
-    and at most total / ``hot_rows`` of them exist. ``None`` turns this off.
     """
-    balance_type = T.LongType() if wide else T.IntegerType()
-    out_schema = T.StructType(
+    placed = stable(requests.repartitionByRange(key, *order).withColumn("_part", F.spark_partition_id()))
+    carried = _carried(placed, key, order, qty, reject, start, deductions).withColumn("_later", F.lit(True))
+    begin = F.when(F.col("_later"), F.col("_carried")).otherwise(F.col(start)).alias("_begin")
+    begun = placed.join(F.broadcast(carried), [key, "_part"], "left").select(*requests.columns, "_part", begin)
+    decided = T.StructType(
         [
-            *requests.schema.fields,
+            *begun.schema.fields,
             T.StructField("Accepted", T.BooleanType()),
             T.StructField("Reason", T.StringType()),
-            T.StructField("StockAfter", balance_type),
+            T.StructField("StockAfter", T.LongType() if wide else T.IntegerType()),
         ]
     )
-    has_balance = F.col(start).isNotNull()
-    no_balance = requests.where(~has_balance).select(
-        *requests.columns,
-        F.col(reject).isNull().alias("Accepted"),
-        F.col(reject).alias("Reason"),
-        F.lit(None).cast(balance_type).alias("StockAfter"),
-    )
-    with_balance = requests.where(has_balance)
-    hot: list = []
-    if hot_rows:
-        hot = [
-            r[key]
-            for r in with_balance.groupBy(key).count().where(F.col("count") > hot_rows).collect()
-        ]
-    hot_part = None
-    if hot:
-        hot_part = _admit_hot(
-            with_balance.where(F.col(key).isin(hot)), key, order, qty, reject, start,
-            deductions, wide, hot_rows,
-        )
-        with_balance = with_balance.where(~F.col(key).isin(hot))
-    folded = (
-        with_balance
-        .repartition(key)
-        .sortWithinPartitions(key, *order)
-        .mapInArrow(_fold(key, qty, reject, start, deductions, wide), out_schema)
+    return (
+        begun.repartition(key, "_part")
+        .sortWithinPartitions(key, "_part", *order)
+        .mapInArrow(_fold(key, qty, reject, deductions, wide), decided)
+        .drop("_part", "_begin")
     )
-    if hot_part is not None:
-        folded = folded.unionByName(hot_part)
-    return folded.unionByName(no_balance)
 
 
 def final_balance(decided: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -142,110 +218,3 @@ def final_balance(decided: DataFrame, key: str, order: Sequence[str]) -> DataFra
     return decided.where(F.col(key).isNotNull()).groupBy(key).agg(
         F.max_by("StockAfter", F.struct(*order)).alias("StockAfter")
     )
-
-
-def _chunk_summary_rows(pre: DataFrame, key: str, qty: str, reject: str, start: str):
-    counted = F.col(reject).isNull() & F.col(qty).isNotNull()
-    return (
-        pre.groupBy(key, "_chunk")
-        .agg(
-            F.max(F.when(counted, F.col(qty) + F.col("_prev"))).alias("need"),
-            F.sum("_cq").alias("total"),
-            F.min(F.when(counted, F.col(qty))).alias("minq"),
-            F.max(F.when(F.col(reject).isNull() & F.col(qty).isNull(), F.lit(1))).alias("nullq"),
-            F.max(start).alias("s0"),
-        )
-        .collect()
-    )
-
-
-def _admit_hot(
-    df: DataFrame,
-    key: str,
-    order: Sequence[str],
-    qty: str,
-    reject: str,
-    start: str,
-    deductions: int,
-    wide: bool,
-    chunk_rows: int,
-) -> DataFrame:
-    """The fold for keys with very many requests, split into ordered chunks.
-
-    Each chunk is summarised in parallel: ``need`` (the largest q + prefix of
-    deductions before it), ``total`` (all its deductions) and ``minq`` (its
-    smallest quantity). Walking the chunk summaries of a key in order on the
-    driver (a bounded list: rows / chunk_rows per key), a chunk whose starting
-    balance is at least ``need`` accepts all its requests, and one whose
-    starting balance is below ``minq`` rejects them all; only chunks in
-    between are folded exactly, one task each, from their known start. Every
-    row's outcome then follows in parallel from its chunk's start and the
-    prefix of deductions before it.
-    """
-    from slotmart.operators.keys import rank_within, stable
-    from slotmart.operators.running import running_total
-
-    spark = df.sparkSession
-    balance_type = T.LongType() if wide else T.IntegerType()
-    ranked = rank_within(df, [key], list(order), "_rank").withColumn(
-        "_chunk", F.floor((F.col("_rank") - 1) / F.lit(chunk_rows)).cast("long")
-    )
-    counted = F.col(reject).isNull() & F.col(qty).isNotNull()
-    ranked = ranked.withColumn(
-        "_cq", F.when(counted, F.col(qty).cast("long") * F.lit(deductions)).otherwise(F.lit(0))
-    )
-    pre = running_total(ranked, [key, "_chunk"], list(order), "_cq", "_upto")
-    pre = stable(pre.withColumn("_prev", F.col("_upto") - F.col("_cq")))
-
-    modes, exact = [], []
-    by_key: dict = {}
-    for r in _chunk_summary_rows(pre, key, qty, reject, start):
-        by_key.setdefault(r[key], []).append(r)
-    fold_schema = T.StructType(
-        [*pre.schema.fields, T.StructField("Accepted", T.BooleanType()),
-         T.StructField("Reason", T.StringType()), T.StructField("StockAfter", balance_type)]
-    )
-    for k, chunks in by_key.items():
-        chunks.sort(key=lambda r: r["_chunk"])
-        s = chunks[0]["s0"]
-        for c in chunks:
-            if s is None:
-                modes.append((k, c["_chunk"], "pass", None))
-            elif not c["nullq"] and (c["need"] is None or s >= c["need"]):
-                modes.append((k, c["_chunk"], "accept", s))
-                s = s - c["total"]
-            elif not c["nullq"] and (c["minq"] is None or s < c["minq"]):
-                modes.append((k, c["_chunk"], "reject", s))
-            else:
-                rows = (
-                    pre.where((F.col(key) == F.lit(k)) & (F.col("_chunk") == F.lit(c["_chunk"])))
-                    .withColumn(start, F.lit(s).cast(pre.schema[start].dataType))
-                    .repartition(1)
-                    .sortWithinPartitions(*order)
-                    .mapInArrow(_fold(key, qty, reject, start, deductions, wide), fold_schema)
-                )
-                done = stable(rows)
-                exact.append(done)
-                s = done.agg(F.max_by("StockAfter", F.struct(*order))).first()[0]
-    mode_schema = T.StructType(
-        [T.StructField(key, df.schema[key].dataType), T.StructField("_chunk", T.LongType()),
-         T.StructField("_mode", T.StringType()), T.StructField("_s", T.LongType())]
-    )
-    # One row per chunk of a hot key: bounded by rows / chunk_rows.
-    mode_df = spark.createDataFrame(modes, mode_schema)
-    fast = pre.join(F.broadcast(mode_df), [key, "_chunk"])
-    s = F.col("_s")
-    q = F.col(qty)
-    before = F.when(F.col("_mode") == "accept", s - F.col("_prev")).otherwise(s)
-    after = F.when(F.col("_mode") == "accept", s - F.col("_upto")).otherwise(s)
-    short = before.isNotNull() & q.isNotNull() & (before < q)
-    fast = fast.select(
-        *pre.columns,
-        (~short & F.col(reject).isNull()).alias("Accepted"),
-        F.when(short, F.lit(INSUFFICIENT_STOCK)).otherwise(F.col(reject)).alias("Reason"),
-        after.cast(balance_type).alias("StockAfter"),
-    )
-    out = fast
-    for e in exact:
-        out = out.unionByName(e)
-    return out.select(*df.columns, "Accepted", "Reason", "StockAfter")

@@ -44,7 +44,8 @@ def stable(df: DataFrame) -> DataFrame:
     """
     path = f"{checkpoint_root(df.sparkSession)}/slotmart-stable/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # With the schema given, no job has to look for it in the files.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def number_rows(

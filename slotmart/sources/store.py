@@ -69,7 +69,7 @@ class OutputFolder:
         path = self.table_path(name)
         df.write.mode("errorifexists").parquet(path)
         self.written.append(name)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def publish(self) -> None:
         rows = [(n, self.table_path(n)) for n in self.written]
