@@ -15,7 +15,7 @@ walked in order, but not in one task:
   look at single quantities where the balance runs out;
 * from these starts all partitions are decided at the same time.
 
-The number of Spark jobs does not depend on the data, and every task holds one
+The number of Spark jobs does not grow with the data, and every task holds one
 Arrow batch at a time.
 """
 
@@ -142,8 +142,8 @@ def _chain(key: str, deductions: int):
 
 def _carried(
     placed: DataFrame, key: str, order: Sequence[str], qty: str, reject: str, start: str, deductions: int
-) -> DataFrame:
-    """(key, _part, _carried) for keys in several partitions: at most two rows a partition."""
+) -> DataFrame | None:
+    """(key, _part, _carried) for keys in several partitions: at most two rows a partition. None without such keys."""
     ends = placed.groupBy("_part").agg(F.min(key).alias("_first"), F.max(key).alias("_last"))
     split = (
         ends.select(F.explode(F.array_distinct(F.array("_first", "_last"))).alias(key))
@@ -152,6 +152,8 @@ def _carried(
         .where("count > 1")
         .select(key)
     )
+    if split.isEmpty():
+        return None
     kind, begin = placed.schema[key].dataType.simpleString(), placed.schema[start].dataType.simpleString()
     packs = (
         placed.select(key, "_part", *order, qty, reject, start)
@@ -194,9 +196,14 @@ def admit_in_order(
     no particular order.
     """
     placed = stable(requests.repartitionByRange(key, *order).withColumn("_part", F.spark_partition_id()))
-    carried = _carried(placed, key, order, qty, reject, start, deductions).withColumn("_later", F.lit(True))
-    begin = F.when(F.col("_later"), F.col("_carried")).otherwise(F.col(start)).alias("_begin")
-    begun = placed.join(F.broadcast(carried), [key, "_part"], "left").select(*requests.columns, "_part", begin)
+    carried = _carried(placed, key, order, qty, reject, start, deductions)
+    if carried is None:
+        begun = placed.withColumn("_begin", F.col(start))
+    else:
+        begin = F.when(F.col("_later"), F.col("_carried")).otherwise(F.col(start)).alias("_begin")
+        begun = placed.join(F.broadcast(carried.withColumn("_later", F.lit(True))), [key, "_part"], "left").select(
+            *placed.columns, begin
+        )
     decided = T.StructType(
         [
             *begun.schema.fields,

@@ -34,6 +34,7 @@ from slotmart.sources.calls import CALL_ORDER
 NOT_PURCHASED = "NOT_PURCHASED"
 PLACE_ORDER_ACTION = "PlaceOrder"
 UPDATE_PRODUCT_ACTION = "Update Product"
+OUTCOME = ("CallID", "Accepted", "Reason", "OrderID", "OrderItemID", "StockAfter")
 
 
 @dataclass
@@ -46,29 +47,15 @@ class PlacedOrders:
     new_audit: DataFrame
 
 
-def place_orders(
-    calls: DataFrame,
-    db: dict[str, DataFrame],
-    deductions: int = 2,
-    log_base: int = 0,
-    key_bases: tuple[int, int] | None = None,
-) -> PlacedOrders:
-    """Admit order calls against running stock, one at a time in call order.
-
-    Rejected INSUFFICIENT_STOCK when stock < quantity (NULL passes), else
-    FOREIGN_KEY for an unknown customer or product. An accepted call adds an
-    order, a line at the current price and a PlaceOrder audit row, and lowers
-    stock by ``deductions`` times its quantity. Keys continue from the largest
-    stored ones (or from ``key_bases`` = (last OrderID, last OrderItemID) when
-    the caller knows them); audit LogIDs from ``log_base``.
-    """
+def order_requests(calls: DataFrame, db: dict[str, DataFrame]) -> DataFrame:
+    """Order calls with what the tables say about them: stock, price, and a FOREIGN_KEY reason to reject them."""
     c = calls.select("CallID", "CalledAt", "CustomerID", "ProductID", "Quantity")
     prods = db["products"].select(
         "ProductID", F.col("StockQty").alias("StartStock"), "Price", F.lit(True).alias("_pk")
     )
     c = c.join(prods, "ProductID", "left")
     c = flag_known(c, db["shop_users"], "CustomerID", "UserID", "_ck")
-    c = c.withColumn(
+    return c.withColumn(
         "Reject",
         F.when(
             (F.col("CustomerID").isNotNull() & ~F.col("_ck"))
@@ -76,10 +63,18 @@ def place_orders(
             F.lit(FOREIGN_KEY),
         ),
     ).withColumn("KnownProduct", F.col("_pk").isNotNull()).drop("_pk", "_ck")
+
+
+def decide_orders(requests: DataFrame, deductions: int, log_base: int, key_bases: tuple[int, int]) -> DataFrame:
+    """Every order request with its decision, its new keys and its product's stock afterwards.
+
+    Rejected INSUFFICIENT_STOCK when stock < quantity (NULL passes), else for the
+    reason it came with. An accepted call lowers stock by ``deductions`` times
+    its quantity. Keys follow ``key_bases``, the last OrderID and OrderItemID, and
+    ``log_base``, the last LogID.
+    """
     # The decisions feed several tables: materialise them once.
-    decided = stable(admit_in_order(c, "ProductID", list(CALL_ORDER), deductions=deductions))
-    if key_bases is None:
-        key_bases = (max_key(db["shop_orders"], "OrderID"), max_key(db["order_lines"], "OrderItemID"))
+    decided = stable(admit_in_order(requests, "ProductID", list(CALL_ORDER), deductions=deductions))
     base_o, base_i = key_bases
     seq = number_rows(
         decided.where("Accepted").select("CallID", "CalledAt"), list(CALL_ORDER), "_n"
@@ -89,35 +84,61 @@ def place_orders(
         (F.col("_n") + F.lit(base_i)).alias("OrderItemID"),
         (F.col("_n") + F.lit(log_base)).alias("LogID"),
     )
-    decided = decided.join(seq, "CallID", "left")
-    ok = decided.where("Accepted")
+    return decided.join(seq, "CallID", "left")
+
+
+def place_orders(
+    calls: DataFrame,
+    db: dict[str, DataFrame],
+    deductions: int = 2,
+    log_base: int = 0,
+    key_bases: tuple[int, int] | None = None,
+) -> PlacedOrders:
+    """Admit order calls against running stock, one at a time in call order.
+
+    An accepted call adds an order, a line at the current price and a PlaceOrder
+    audit row; see ``decide_orders`` for the rules. Keys continue from the
+    largest stored ones unless the caller gives the last ones.
+    """
+    if key_bases is None:
+        key_bases = (max_key(db["shop_orders"], "OrderID"), max_key(db["order_lines"], "OrderItemID"))
+    decided = decide_orders(order_requests(calls, db), deductions, log_base, key_bases)
     final = final_balance(decided.where(F.col("KnownProduct")), "ProductID", list(CALL_ORDER))
     products = keyed_update(
         db["products"], final.withColumnRenamed("StockAfter", "StockQty"), "ProductID", ["StockQty"]
     )
+    added = added_rows(decided)
     return PlacedOrders(
         decided=decided,
-        outcomes=decided.select(
-            "CallID", "Accepted", "Reason", "OrderID", "OrderItemID", "StockAfter"
-        ),
+        outcomes=decided.select(*OUTCOME),
         products=products,
-        new_orders=ok.select(
+        new_orders=added["shop_orders"],
+        new_lines=added["order_lines"],
+        new_audit=added["audit_log"],
+    )
+
+
+def added_rows(decided: DataFrame) -> dict[str, DataFrame]:
+    """The order, line and audit row that each accepted call adds."""
+    ok = decided.where("Accepted")
+    return {
+        "shop_orders": ok.select(
             "OrderID",
             "CustomerID",
             F.col("CalledAt").alias("OrderDate"),
             F.lit("Placed").alias("Status"),
         ),
-        new_lines=ok.select(
+        "order_lines": ok.select(
             "OrderItemID", "OrderID", "ProductID", "Quantity", F.col("Price").alias("ItemPrice")
         ),
-        new_audit=ok.select(
+        "audit_log": ok.select(
             "LogID",
             F.col("CustomerID").alias("UserID"),
             F.lit(PLACE_ORDER_ACTION).alias("Action"),
             F.lit("Orders").alias("TableAffected"),
             F.col("CalledAt").alias("Timestamp"),
         ),
-    )
+    }
 
 
 def vendor_users(products: DataFrame, sellers: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MANIFEST = "_published"
 
@@ -72,13 +73,9 @@ class OutputFolder:
         return self.spark.read.schema(df.schema).parquet(path)
 
     def publish(self) -> None:
-        rows = [(n, self.table_path(n)) for n in self.written]
-        (
-            self.spark.createDataFrame(rows, "table string, path string")
-            .coalesce(1)
-            .write.mode("errorifexists")
-            .json(f"{self.path}/{MANIFEST}")
-        )
+        rows = [F.struct(F.lit(n).alias("table"), F.lit(self.table_path(n)).alias("path")) for n in self.written]
+        manifest = self.spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
+        manifest.write.mode("errorifexists").json(f"{self.path}/{MANIFEST}")
 
     def is_published(self) -> bool:
         return is_published(self.spark, self.path)
