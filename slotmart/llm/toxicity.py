@@ -97,24 +97,32 @@ def fit(texts: pa.Array, toxic: np.ndarray, share: float, discount: float = 3.0,
         return ToxicityModel(none.astype(np.uint64), none, none, none.astype(np.uint64), none, flat)
 
     hashes, sizes = zip(*((w.hashes, np.diff(w.first)) for b in _parts(texts) for w in [Words(b.column("text"), gaps=MARKS)]), strict=True)
-    hashes, owner = np.concatenate(hashes), np.repeat(np.arange(n), np.concatenate(sizes))
+    # The driver holds all this at once, so indices are kept small and what is used up is let go.
+    hashes, owner = np.concatenate(hashes), np.repeat(np.arange(n, dtype=np.int32), np.concatenate(sizes))
     use = ~part[owner]
-    word, at = np.unique(hashes, return_inverse=True)
+    word = np.unique(hashes)
+    at = np.searchsorted(word, hashes).astype(np.int32)
     follows = (owner[1:] == owner[:-1]) & use[1:]
     pairs = windows(hashes, 2)[follows]
-    pair, first, which = np.unique(pairs, return_index=True, return_inverse=True)
-    left, right = at[:-1][follows][first], at[1:][follows][first]
+    pair = np.unique(pairs)
+    which = np.searchsorted(pair, pairs).astype(np.int32)
+    left, right = np.zeros(len(pair), np.int32), np.zeros(len(pair), np.int32)
+    left[which], right[which] = at[:-1][follows], at[1:][follows]
 
     # In how many contexts a word occurs, over both classes; one more for words not seen.
     contexts = np.bincount(right, minlength=len(word)) + 1.0
     shared = contexts / contexts.sum()
     # A class's word counts are contexts too, so a text that is copied a thousand times counts once.
-    before = np.concatenate(([0], np.where(owner[1:-1] == owner[:-2], hashes[:-2], 0))).astype(np.uint64)[follows]
+    before = np.zeros(max(len(hashes) - 1, 0), np.uint64)
+    before[1:] = np.where(owner[1:-1] == owner[:-2], hashes[:-2], np.uint64(0))
+    before, label = before[follows], toxic[owner[1:][follows]]
+    del hashes, follows
     n_pair = []
     for c in (0, 1):
-        mine = toxic[owner[1:][follows]] == c
+        mine = label == c
         _, once = np.unique(pairs[mine] ^ mix(before[mine]), return_index=True)
         n_pair.append(np.bincount(which[mine][once], minlength=len(pair)).astype(float))
+    del pairs, before, label, which, mine, once
     counts = [np.bincount(right[n > 0], minlength=len(word)).astype(float) for n in n_pair]
     least = max(min(c.sum() for c in counts), 1)
     of_word, of_pair, backoff = [], [], []
