@@ -26,11 +26,13 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, key: str, text: str, labe
     chosen = [known.where(F.col("label") == y).orderBy(order, "key").limit(per_class) for y in (0, 1)]
     keys = F.broadcast(chosen[0].unionByName(chosen[1]))
     found = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(keys, "key").dropDuplicates(["key"])
-    table = found.select("key", "text", "label").toArrow().sort_by("key").combine_chunks()
+    table = found.select("key", "text", "label").orderBy("key").toArrow()
     if not table.num_rows:
         return pa.array([], pa.string()), np.zeros(0, np.int64)
-    texts = table.column("text").combine_chunks()
-    return texts.cast(pa.string()), table.column("label").to_numpy().astype(np.int64)
+    texts, y = table.column("text").combine_chunks().cast(pa.string()), table.column("label").to_numpy().astype(np.int64)
+    del table
+    pa.default_memory_pool().release_unused()
+    return texts, y
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1e-3) -> np.ndarray:

@@ -35,7 +35,7 @@ _POWERS = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 def _powers(n: int) -> list[np.ndarray]:
     """Powers of the hash base and of its inverse, at least n of each."""
     if len(_POWERS[0]) < n:
-        size = max(n, 2 * SLICE_BYTES)
+        size = max(n + n // 8, SLICE_BYTES + SLICE_BYTES // 4)
         for k, base in enumerate((_BASE, _INVERSE)):
             steps = np.full(size, base, np.uint64)
             steps[0] = 1

@@ -121,10 +121,11 @@ def fit(texts: pa.Array, toxic: np.ndarray, share: float, discount: float = 3.0,
     for c in (0, 1):
         mine = label == c
         _, once = np.unique(pairs[mine] ^ mix(before[mine]), return_index=True)
-        n_pair.append(np.bincount(which[mine][once], minlength=len(pair)).astype(float))
+        n_pair.append(np.bincount(which[mine][once], minlength=len(pair)).astype(np.int32))
     del pairs, before, label, which, mine, once
     counts = [np.bincount(right[n > 0], minlength=len(word)).astype(float) for n in n_pair]
     least = max(min(c.sum() for c in counts), 1)
+    common = np.flatnonzero(n_pair[0] + n_pair[1] >= min_pair)
     of_word, of_pair, backoff = [], [], []
     for c in (0, 1):
         count = counts[c]
@@ -138,11 +139,12 @@ def fit(texts: pa.Array, toxic: np.ndarray, share: float, discount: float = 3.0,
         spare = np.where(after > 0, (after - np.bincount(left, kept, len(word))) / np.maximum(after, 1), 1.0)
         of_word.append(np.log(p))
         backoff.append(np.log(spare))
-        of_pair.append(np.log(kept / np.maximum(after[left], 1) + spare[left] * p[right]))
-    common = n_pair[0] + n_pair[1] >= min_pair
+        a, b = left[common], right[common]
+        of_pair.append(np.log(kept[common] / np.maximum(after[a], 1) + spare[a] * p[b]))
+        del kept
     seen = np.bincount(at[use], minlength=len(word)) > 0
     model = ToxicityModel(
-        word[seen], (of_word[1] - of_word[0])[seen], (backoff[1] - backoff[0])[seen], pair[common], (of_pair[1] - of_pair[0])[common], flat
+        word[seen], (of_word[1] - of_word[0])[seen], (backoff[1] - backoff[0])[seen], pair[common], of_pair[1] - of_pair[0], flat
     )
     y = toxic[part]
     weight = np.where(y == 1, share / np.mean(y), (1 - share) / np.mean(1 - y))
