@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from slotmart.functions.money import commission_of
 from slotmart.functions.text import canonical_enum, enum_ok, over_capacity
 from slotmart.operators import booking, care, orders
-from slotmart.operators.admission import INSUFFICIENT_STOCK, admit_in_order
 from slotmart.operators.keys import number_rows, stable
+from slotmart.operators.limited_booking import match_limited
 from slotmart.operators.quality import CAPACITY, ENUM, FOREIGN_KEY, NOT_NULL, OVERFLOW
 from slotmart.operators.running import running_total
 from slotmart.operators.sales import line_sales
@@ -237,16 +237,11 @@ def replay_clinic(calls: DataFrame, db: dict[str, DataFrame]) -> ClinicReplay:
     """Apply book_appointment, book_with_treatment and generate_bill calls in
     call order. ``calls`` holds one row per distinct call.
 
-    Two things couple the calls. Calls at one (doctor, time) compete for its
-    free slots in call order (the rank join). A booking with treatment is
-    rejected OVERFLOW when the patient's running total, stored treatments plus
-    earlier accepted ones, would pass the most a bill holds; such a call takes
-    no slot, which can leave a slot to a later call. Each call depends only on
-    earlier calls, so the system is triangular: starting with no OVERFLOW, the
-    slots are matched, then each patient's calls are folded against the room
-    left under the limit (cents, the per-key fold), and the OVERFLOW set is
-    fed back until it no longer changes. That fixpoint is the one-at-a-time
-    result; with no overflow it is reached in the first round.
+    Two things couple the calls: those at one (doctor, time) compete for its
+    free slots, and a booking with treatment is rejected OVERFLOW, and takes no
+    slot, when the patient's running total, stored treatments plus earlier
+    accepted ones, would pass the most a bill holds. ``limited_booking`` settles
+    both together.
     """
     c = calls.select(
         "CallID", "CalledAt", "CallType", "PatientID", "DoctorID", "AppointmentDate",
@@ -279,52 +274,27 @@ def replay_clinic(calls: DataFrame, db: dict[str, DataFrame]) -> ClinicReplay:
         .withColumn("_cents", (F.col("Cost") * F.lit(100)).cast("long"))
         .withColumn("_room", (F.lit(limit_cents) - F.col("_given") * F.lit(100)).cast("long"))
     )
-    plain = c.where(F.col("CallType") == BOOK_APPOINTMENT)
-    valid_bwt = c.where(is_bwt & F.col("_invalid").isNull())
     seek_cols = ["CallID", "CalledAt", "DoctorID", "AppointmentDate"]
-    over = valid_bwt.select("CallID").limit(0)
-    while True:  # each round settles at least one more call of every chain, so this ends
-        seekers = plain.select(*seek_cols).unionByName(
-            valid_bwt.join(over, "CallID", "left_anti").select(*seek_cols)
-        )
-        matched = stable(booking.match_slots(seekers, db["doctor_slots"]))
-        fold_in = valid_bwt.join(matched, "CallID", "left").select(
-            "PatientID",
-            "CalledAt",
-            "CallID",
-            F.col("_cents").alias("Quantity"),
-            F.col("_room").alias("StartStock"),
-            F.when(F.col("SlotID").isNull(), F.lit(booking.NO_SLOT)).alias("Reject"),
-            "SlotID",
-        )
-        decided = stable(admit_in_order(fold_in, "PatientID", list(CALL_ORDER), wide=True))
-        new_over = decided.where(F.col("Reason") == INSUFFICIENT_STOCK).select("CallID")
-        changed = (
-            new_over.withColumn("_n", F.lit(1))
-            .join(over.withColumn("_o", F.lit(1)), "CallID", "full")
-            .where(F.col("_n").isNull() | F.col("_o").isNull())
-            .count()
-        )
-        over = stable(new_over)
-        if changed == 0:
-            break
+    limit = [F.when(is_bwt, F.col(f"_{k}")).alias(k.capitalize()) for k in ("cents", "room")]
+    seekers = c.where((F.col("CallType") == BOOK_APPOINTMENT) | (is_bwt & F.col("_invalid").isNull()))
+    matched = stable(match_limited(seekers.select(*seek_cols, "PatientID", *limit), db["doctor_slots"]))
 
     bwt = (
         c.where(is_bwt)
-        .join(decided.select("CallID", F.col("Reason").alias("_fold"), F.col("SlotID").alias("_slot")),
-              "CallID", "left")
+        .join(matched, "CallID", "left")
         .withColumn(
             "Reason",
             F.coalesce(
                 F.col("_invalid"),
-                F.when(F.col("_fold") == INSUFFICIENT_STOCK, F.lit(OVERFLOW)).otherwise(F.col("_fold")),
+                F.when(F.col("Over"), F.lit(OVERFLOW)).when(F.col("SlotID").isNull(), F.lit(booking.NO_SLOT)),
             ),
         )
         .withColumn("Accepted", F.col("Reason").isNull())
-        .withColumn("SlotID", F.when(F.col("Accepted"), F.col("_slot")))
+        .withColumn("SlotID", F.when(F.col("Accepted"), F.col("SlotID")))
     )
     plain = (
-        plain.join(matched, "CallID", "left")
+        c.where(F.col("CallType") == BOOK_APPOINTMENT)
+        .join(matched, "CallID", "left")
         .withColumn(
             "Reason",
             F.when(F.col("SlotID").isNull(), F.lit(booking.NO_SLOT))
