@@ -483,6 +483,7 @@ def review_audit_trail(result: ReviewResult, db: dict[str, DataFrame]) -> DataFr
 class StockDeduction:
     decided: DataFrame
     outcomes: DataFrame
+    stock: DataFrame  # ProductID and StockQty of the products with lines
     products: DataFrame
 
 
@@ -506,13 +507,12 @@ def deduct_stock(order_lines: DataFrame, products: DataFrame, shop_orders: DataF
         ),
     ).withColumn("KnownProduct", F.col("_pk").isNotNull()).drop("_pk", "_ok")
     decided = stable(admit_in_order(lines, "ProductID", ["OrderItemID"], deductions=1))
-    final = final_balance(decided.where(F.col("KnownProduct")), "ProductID", ["OrderItemID"])
+    stock = final_balance(decided.where("KnownProduct"), "ProductID", ["OrderItemID"]).toDF("ProductID", "StockQty")
     return StockDeduction(
         decided=decided,
         outcomes=decided.select("OrderItemID", "ProductID", "Accepted", "Reason", "StockAfter"),
-        products=keyed_update(
-            products, final.withColumnRenamed("StockAfter", "StockQty"), "ProductID", ["StockQty"]
-        ),
+        stock=stock,
+        products=keyed_update(products, stock, "ProductID", ["StockQty"]),
     )
 
 

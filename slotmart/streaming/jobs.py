@@ -14,16 +14,12 @@ that this state lives on local disk rather than in executor memory.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from slotmart.functions.money import commission_of, exact_mean, fits_money
 from slotmart.operators import orders, sales
-from slotmart.operators.admission import INSUFFICIENT_STOCK
-from slotmart.operators.quality import FOREIGN_KEY
 from slotmart.operators.update import flag_referenced, keyed_update
 from slotmart.schemas import (
     ADD_REVIEW,
@@ -249,6 +245,7 @@ def stream_vendor_monthly_sales(
     return run.write_final("vendor_monthly_sales", final)
 
 
+ARRIVED_LINES = T.StructType([f for f in ORDER_LINES.schema.fields if f.name != "ItemPrice"])
 STOCK_OUT = T.StructType(
     [
         T.StructField("OrderItemID", T.LongType()),
@@ -256,56 +253,13 @@ STOCK_OUT = T.StructType(
         T.StructField("Accepted", T.BooleanType()),
         T.StructField("Reason", T.StringType()),
         T.StructField("StockAfter", T.IntegerType()),
-        T.StructField("Applied", T.LongType()),
     ]
 )
-STOCK_STATE = T.StructType(
-    [T.StructField("stock", T.IntegerType()), T.StructField("applied", T.LongType())]
+STOCK_LEVELS = T.StructType(
+    [T.StructField("ProductID", T.LongType()), T.StructField("StockQty", T.IntegerType())]
 )
 
 
-def _int_or_none(v):
-    return None if v is None or pd.isna(v) else int(v)
-
-
-def _apply_lines(key, batches, state):
-    """Apply one product's lines of one micro-batch, in OrderItemID order."""
-    rows = pd.concat(list(batches)).sort_values("OrderItemID")
-    if state.exists:
-        stock, applied = state.get
-    else:
-        stock, applied = _int_or_none(rows["StartStock"].iloc[0]), 0
-    ids, accepted, reasons, after, seqs = [], [], [], [], []
-    for oid, q, rej in zip(rows["OrderItemID"], rows["Quantity"], rows["Reject"]):
-        q = _int_or_none(q)
-        rej = None if rej is None or (isinstance(rej, float) and pd.isna(rej)) else rej
-        if stock is not None and q is not None and stock < q:
-            accepted.append(False)
-            reasons.append(INSUFFICIENT_STOCK)
-        elif rej is not None:
-            accepted.append(False)
-            reasons.append(rej)
-        else:
-            accepted.append(True)
-            reasons.append(None)
-            stock = None if (stock is None or q is None) else stock - q
-        applied += 1
-        ids.append(int(oid))
-        after.append(stock)
-        seqs.append(applied)
-    state.update((stock, applied))
-    yield pd.DataFrame(
-        {
-            "OrderItemID": ids,
-            "ProductID": [int(key[0])] * len(ids),
-            "Accepted": accepted,
-            "Reason": reasons,
-            "StockAfter": pd.array(after, dtype="Int32"),
-            "Applied": seqs,
-        }
-    )
-
-
 def stream_stock(
     spark: SparkSession,
     root: str,
@@ -316,64 +270,29 @@ def stream_stock(
     """Admit directly loaded order lines against running stock as they arrive.
 
     Batches apply in arrival order and lines inside a batch in OrderItemID
-    order. The state per product is one stock value, kept by
-    ``applyInPandasWithState``; lines without a stock to test (NULL or unknown
-    product, or NULL stock) are decided without state. Outcomes go to an
-    append-only file sink; the final stock is written to products.
+    order, by the batch operator, which spreads a hot product over many tasks.
+    Each batch starts from the stock that the batches before it left and writes
+    the stock of the products it touched. A batch that is replayed after a
+    restart starts from the same stock again. The final stock is written to
+    products.
     """
     run = StreamRun(spark, "stream_stock", folder)
     db = read_db(spark, root, ("products", "shop_orders"))
-    lines = (
-        _source(spark, root, ORDER_LINES, source, max_files)
-        .select("OrderItemID", "OrderID", "ProductID", "Quantity")
-        .dropDuplicates(["OrderItemID"])
-    )
-    prods = db["products"].select(
-        "ProductID", F.col("StockQty").alias("StartStock"), F.lit(True).alias("_pk")
-    )
-    known_orders = db["shop_orders"].select("OrderID").distinct().withColumn("_ok", F.lit(True))
-    lines = (
-        lines.join(prods, "ProductID", "left")
-        .join(known_orders, "OrderID", "left")
-        .withColumn(
-            "Reject",
-            F.when(
-                (F.col("ProductID").isNotNull() & F.col("_pk").isNull()) | F.col("_ok").isNull(),
-                F.lit(FOREIGN_KEY),
-            ),
-        )
-    )
-    has_stock = F.col("_pk").isNotNull() & F.col("StartStock").isNotNull()
-    folded = (
-        lines.where(has_stock)
-        .select("OrderItemID", "ProductID", "Quantity", "Reject", "StartStock")
-        .groupBy("ProductID")
-        .applyInPandasWithState(
-            _apply_lines, STOCK_OUT, STOCK_STATE, "append", GroupStateTimeout.NoTimeout
-        )
-    )
-    direct = lines.where(~has_stock).select(
-        "OrderItemID",
-        "ProductID",
-        F.col("Reject").isNull().alias("Accepted"),
-        F.col("Reject").alias("Reason"),
-        F.lit(None).cast("int").alias("StockAfter"),
-        F.lit(None).cast("long").alias("Applied"),
-    )
-    run_available(
-        folded.unionByName(direct).writeStream.format("parquet").option(
-            "path", run.path("outcomes")
-        ),
-        run.checkpoint("outcomes"),
-    )
-    outcomes = spark.read.schema(STOCK_OUT).parquet(run.path("outcomes"))
-    final = (
-        outcomes.where(F.col("Applied").isNotNull())
-        .groupBy("ProductID")
-        .agg(F.max_by("StockAfter", "Applied").alias("StockQty"))
-    )
-    run.write_final("products", keyed_update(db["products"], final, "ProductID", ["StockQty"]))
-    return outcomes.select("OrderItemID", "ProductID", "Accepted", "Reason", "StockAfter")
+    arrived = UpsertLog(spark, run.path("lines_log"), ARRIVED_LINES)
+    outcomes = UpsertLog(spark, run.path("outcomes_log"), STOCK_OUT)
+    stock = UpsertLog(spark, run.path("stock_log"), STOCK_LEVELS)
+
+    def admit(batch: DataFrame, batch_id: int) -> None:
+        arrived.write_batch(batch, batch_id)
+        products = keyed_update(db["products"], stock.latest(["ProductID"], before=batch_id), "ProductID", ["StockQty"])
+        step = orders.deduct_stock(arrived.all_rows(batch_id), products, db["shop_orders"])
+        outcomes.write_batch(step.outcomes, batch_id)
+        stock.write_changes(step.stock, "ProductID", batch_id)
+
+    lines = _source(spark, root, ORDER_LINES, source, max_files).select(*ARRIVED_LINES.names).dropDuplicates(["OrderItemID"])
+    run_available(lines.writeStream.foreachBatch(admit), run.checkpoint("lines"))
+    run.write_final("products", keyed_update(db["products"], stock.latest(["ProductID"]), "ProductID", ["StockQty"]))
+    return outcomes.all_rows()
 
 
 ORDER_OUTCOMES = T.StructType(

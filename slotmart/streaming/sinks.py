@@ -21,10 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from slotmart.operators.update import put_rows
 from slotmart.schemas import TableSpec
 from slotmart.sources.store import new_run_folder
 
 FINISHED = "batch_id long, attempt string"
+WHOLE = 16
 
 
 def stream_table(
@@ -110,11 +112,25 @@ class UpsertLog:
         attempts = finished.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
         return log.join(F.broadcast(attempts), ["batch_id", "attempt"], "left_semi")
 
-    def latest(self, keys: Sequence[str]) -> DataFrame:
-        """Per key, the values written by the latest batch."""
+    def write_changes(self, changes: DataFrame, key: str, batch_id: int) -> None:
+        """Write the keys that a batch changed; every ``WHOLE``-th batch writes all keys so far.
+
+        So ``latest`` with ``before`` reads a bounded number of batches.
+        """
+        if (batch_id + 1) % WHOLE == 0:
+            changes = put_rows(self.latest([key], before=batch_id), changes, key)
+        self.write_batch(changes, batch_id)
+
+    def latest(self, keys: Sequence[str], before: int | None = None) -> DataFrame:
+        """Per key, the values written by the latest batch.
+
+        With ``before``, those known when that batch began, of a log kept by ``write_changes``.
+        """
         log = self._log()
         if log is None:
             return self.spark.createDataFrame([], self.schema)
+        if before is not None:
+            log = log.where(F.col("batch_id").between(before // WHOLE * WHOLE - 1, before - 1))
         values = [c for c in self.schema.names if c not in keys]
         latest = log.groupBy(*keys).agg(
             F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from slotmart.plans import marketplace, reports
-from slotmart.streaming import jobs
+from slotmart.streaming import jobs, sinks
 from slotmart.streaming.sinks import UpsertLog
 from tests.oracle import rows_of_spark
 
@@ -153,3 +153,14 @@ def test_upsert_log_reads_finished_attempts_only(spark, feed):
     assert log.all_rows().count() == 0
     log.write_batch(spark.range(10).selectExpr("id AS k", "1L AS v"), 0)
     assert log.latest(["k"]).where("v = 1").count() == log.all_rows().count() == 10
+
+
+def test_log_of_changes_reads_few_batches(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(sinks, "WHOLE", 2)
+    log = UpsertLog(spark, str(tmp_path / "stock"), jobs.STOCK_LEVELS)
+    assert log.latest(["ProductID"], before=0).count() == 0
+    for batch, changes in enumerate([[(1, 5), (2, 7)], [(2, None)], [(3, 1)], [(1, 4)], [(3, 0)]]):
+        log.write_changes(spark.createDataFrame(changes, jobs.STOCK_LEVELS), "ProductID", batch)
+    known = [{r.ProductID: r.StockQty for r in log.latest(["ProductID"], before=b).collect()} for b in range(6)]
+    assert known == [{}, {1: 5, 2: 7}, {1: 5, 2: None}, {1: 5, 2: None, 3: 1}, {1: 4, 2: None, 3: 1}, {1: 4, 2: None, 3: 0}]
+    assert log.all_rows(batch_id=3).count() == 3 and log.all_rows(batch_id=4).count() == 1
