@@ -417,11 +417,13 @@ def add_reviews(calls: DataFrame, db: dict[str, DataFrame], bought: DataFrame |
 
     Accepted reviews are numbered in call order and stored, and each reviewed
     product's AvgRating becomes the mean of its ratings, rounded half up to one
-    place; the stored value is replaced, not blended.
+    place; the stored value is replaced, not blended. If ``db`` holds reviews
+    accepted before, numbering goes on from them and they count for the mean.
     """
+    before = db.get("reviews")
     c = stable(review_decisions(calls, db, bought))
     seq = number_rows(
-        c.where("Accepted").select("CallID", "CalledAt"), list(CALL_ORDER), "ReviewID"
+        c.where("Accepted").select("CallID", "CalledAt"), list(CALL_ORDER), "ReviewID", max_key(before, "ReviewID") if before else 0
     ).select("CallID", "ReviewID")
     d = c.join(seq, "CallID", "left")
     reviews = d.where("Accepted").select(
@@ -432,7 +434,10 @@ def add_reviews(calls: DataFrame, db: dict[str, DataFrame], bought: DataFrame |
         "Comment",
         F.col("CalledAt").alias("ReviewDate"),
     )
-    ratings = review_ratings(reviews).select(
+    rated = reviews
+    if before:
+        rated = reviews.unionByName(before.join(reviews.select("ProductID").distinct(), "ProductID", "left_semi"))
+    ratings = review_ratings(rated).select(
         "ProductID", exact_mean(F.col("_sum"), F.col("_cnt"), 1).cast("decimal(2,1)").alias(
             "AvgRating"
         )

@@ -54,29 +54,39 @@ def call_key(prefix: str = "") -> Column:
     return F.struct(F.col(f"{prefix}CalledAt"), F.col(f"{prefix}CallID"))
 
 
+def _last(db: dict[str, DataFrame], name: str, key: str) -> int:
+    """The last key of a table that an earlier replay may have started."""
+    return orders.max_key(db[name], key) if name in db else 0
+
+
 @dataclass
 class MarketplaceReplay:
     outcomes: DataFrame
-    tables: dict[str, DataFrame]
+    tables: dict[str, DataFrame]  # those that replays start hold this one's rows
     added: dict[str, DataFrame]  # new rows of the tables that only grow
+    order_calls: DataFrame  # CallID, CalledAt and OrderID of accepted orders
 
 
 def replay_marketplace(calls: DataFrame, db: dict[str, DataFrame]) -> MarketplaceReplay:
     """Apply place_order, add_payment, add_review and calculate_commission calls
-    in call order. ``calls`` holds one row per distinct call."""
+    in call order. ``calls`` holds one row per distinct call.
+
+    To go on from an earlier replay, ``db`` also holds its payments, reviews,
+    commissions, audit_log and order_calls.
+    """
     def of(call_type: str) -> DataFrame:
         return calls.where(F.col("CallType") == call_type)
 
-    placed = orders.place_orders(of(PLACE_ORDER), db, deductions=2)
+    placed = orders.place_orders(of(PLACE_ORDER), db, deductions=2, log_base=_last(db, "audit_log", "LogID"))
     ok = placed.decided.where("Accepted")
+    order_calls = ok.select("CallID", "CalledAt", "OrderID")
 
     # Payments: the named order call must be an accepted one made earlier.
     pays = of(ADD_PAYMENT).select(
         "CallID", "CalledAt", "OrderCallID", "Amount", "Method", "PaymentStatus"
     )
-    named = ok.select(
-        F.col("CallID").alias("OrderCallID"), F.col("CalledAt").alias("_oat"), "OrderID"
-    )
+    named = order_calls.unionByName(db["order_calls"]) if "order_calls" in db else order_calls
+    named = named.toDF("OrderCallID", "_oat", "OrderID")
     pays = pays.join(named, "OrderCallID", "left").withColumn(
         "OrderID",
         F.when(F.struct("_oat", "OrderCallID") < call_key(), F.col("OrderID")),
@@ -94,7 +104,7 @@ def replay_marketplace(calls: DataFrame, db: dict[str, DataFrame]) -> Marketplac
         ).withColumn("Accepted", F.col("Reason").isNull())
     )
     pay_ids = number_rows(
-        pays.where("Accepted").select("CallID", "CalledAt"), list(CALL_ORDER), "PaymentID"
+        pays.where("Accepted").select("CallID", "CalledAt"), list(CALL_ORDER), "PaymentID", _last(db, "payments", "PaymentID")
     ).select("CallID", "PaymentID")
     pays = pays.join(pay_ids, "CallID", "left")
     payments = pays.where("Accepted").select(
@@ -177,7 +187,7 @@ def replay_marketplace(calls: DataFrame, db: dict[str, DataFrame]) -> Marketplac
         ).withColumn("Accepted", F.col("Reason").isNull())
     )
     comm_ids = number_rows(
-        comm.where("Accepted").select("CallID", "CalledAt"), list(CALL_ORDER), "CommissionID"
+        comm.where("Accepted").select("CallID", "CalledAt"), list(CALL_ORDER), "CommissionID", _last(db, "commissions", "CommissionID")
     ).select("CallID", "CommissionID")
     comm = comm.join(comm_ids, "CallID", "left")
     commissions = comm.where("Accepted").select(
@@ -223,6 +233,7 @@ def replay_marketplace(calls: DataFrame, db: dict[str, DataFrame]) -> Marketplac
             **started,
         },
         added={"shop_orders": placed.new_orders, "order_lines": placed.new_lines, **started},
+        order_calls=order_calls,
     )
 
 
@@ -235,7 +246,8 @@ class ClinicReplay:
 
 def replay_clinic(calls: DataFrame, db: dict[str, DataFrame]) -> ClinicReplay:
     """Apply book_appointment, book_with_treatment and generate_bill calls in
-    call order. ``calls`` holds one row per distinct call.
+    call order. ``calls`` holds one row per distinct call. To go on from an
+    earlier replay, ``db`` also holds its bills; their amounts are left alone.
 
     Two things couple the calls: those at one (doctor, time) compete for its
     free slots, and a booking with treatment is rejected OVERFLOW, and takes no
@@ -352,7 +364,7 @@ def replay_clinic(calls: DataFrame, db: dict[str, DataFrame]) -> ClinicReplay:
         .withColumn("Accepted", F.col("Reason").isNull())
     )
     bill_ids = number_rows(
-        bills.where("Accepted").select("CallID", "CalledAt"), list(CALL_ORDER), "BillID"
+        bills.where("Accepted").select("CallID", "CalledAt"), list(CALL_ORDER), "BillID", _last(db, "bills", "BillID")
     ).select("CallID", "BillID")
     bills = bills.join(bill_ids, "CallID", "left")
     added = new_treat.groupBy("PatientID").agg(F.sum("Cost").alias("_added"))

@@ -145,6 +145,14 @@ RATING_TOTALS = T.StructType(
 )
 
 
+ACCEPTED_REVIEWS = T.StructType(
+    [
+        *(CALL_LOG.schema[c] for c in ("CallID", "ProductID", "CustomerID", "Rating", "Comment")),
+        T.StructField("ReviewDate", CALL_LOG.schema["CalledAt"].dataType),
+    ]
+)
+
+
 def stream_avg_rating(
     spark: SparkSession,
     root: str,
@@ -154,44 +162,33 @@ def stream_avg_rating(
 ) -> DataFrame:
     """Keep product ratings current while review calls arrive.
 
-    Each distinct call is judged at its first arrival by the review rules
-    against the static orders, lines, users and products. Running sums and
-    counts of accepted ratings per product live in the state store; accepted
-    reviews are appended to a reviews table.
+    Each distinct call is judged once, at its first arrival, by the review rules
+    against the static orders, lines, users and products. Accepted reviews are
+    appended to a log of reviews; each batch adds its own to the sums and counts
+    of the products it touched.
     """
     run = StreamRun(spark, "stream_avg_rating", folder)
     db = read_db(spark, root, ("shop_users", "products", "shop_orders", "order_lines"))
     bought = orders.purchases(db["order_lines"], db["shop_orders"])
-
-    def accepted():
-        calls = (
-            _source(spark, root, CALL_LOG, source, max_files)
-            .where(F.col("CallType") == ADD_REVIEW)
-            .select("CallID", "CalledAt", "CustomerID", "ProductID", "Rating", "Comment")
-            .dropDuplicates(["CallID"])
-        )
-        return orders.review_decisions(calls, db, bought).where("Accepted")
-
-    sums = accepted().groupBy("ProductID").agg(
-        F.sum("Rating").cast("long").alias("_sum"), F.count("Rating").alias("_cnt")
+    calls = (
+        _source(spark, root, CALL_LOG, source, max_files)
+        .where(F.col("CallType") == ADD_REVIEW)
+        .select("CallID", "CalledAt", "CustomerID", "ProductID", "Rating", "Comment")
+        .dropDuplicates(["CallID"])
     )
+    accepted = orders.review_decisions(calls, db, bought).where("Accepted")
+    reviews = UpsertLog(spark, run.path("reviews_log"), ACCEPTED_REVIEWS)
     log = UpsertLog(spark, run.path("ratings_log"), RATING_TOTALS)
-    run_available(
-        sums.writeStream.outputMode("update").foreachBatch(log.write_batch),
-        run.checkpoint("ratings"),
-    )
-    reviews = accepted().select(
-        "CallID",
-        "ProductID",
-        "CustomerID",
-        "Rating",
-        "Comment",
-        F.col("CalledAt").alias("ReviewDate"),
-    )
-    run_available(
-        reviews.writeStream.format("parquet").option("path", run.path("reviews")),
-        run.checkpoint("reviews"),
-    )
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        reviews.write_batch(batch, batch_id)
+        new = orders.review_ratings(reviews.all_rows(batch_id))
+        known = log.latest(["ProductID"], before=batch_id).join(new.select("ProductID"), "ProductID", "left_semi")
+        sums = known.unionByName(new).groupBy("ProductID").agg(F.sum("_sum").alias("_sum"), F.sum("_cnt").alias("_cnt"))
+        log.write_changes(sums, "ProductID", batch_id)
+
+    accepted = accepted.select(*ACCEPTED_REVIEWS.names[:-1], F.col("CalledAt").alias("ReviewDate"))
+    run_available(accepted.writeStream.foreachBatch(add), run.checkpoint("reviews"))
     ratings = log.latest(["ProductID"]).select(
         "ProductID",
         exact_mean(F.col("_sum"), F.col("_cnt"), 1).cast("decimal(2,1)").alias("AvgRating"),
@@ -410,88 +407,6 @@ def stream_bookings(
     return run.write_final("outcomes", held.run_stream(root, source, max_files))
 
 
-REPLAY_OUTCOMES = T.StructType(
-    [
-        T.StructField("CallID", T.LongType()),
-        T.StructField("CallType", T.StringType()),
-        T.StructField("Accepted", T.BooleanType()),
-        T.StructField("Reason", T.StringType()),
-        T.StructField("SlotID", T.LongType()),
-        T.StructField("AppointmentID", T.LongType()),
-        T.StructField("TreatmentID", T.LongType()),
-        T.StructField("BillID", T.LongType()),
-        T.StructField("OrderID", T.LongType()),
-        T.StructField("OrderItemID", T.LongType()),
-        T.StructField("PaymentID", T.LongType()),
-        T.StructField("ReviewID", T.LongType()),
-        T.StructField("CommissionID", T.LongType()),
-    ]
-)
-
-
-def stream_call_replay(
-    spark: SparkSession,
-    root: str,
-    folder: str | None = None,
-    source: str | None = None,
-    max_files: int | None = None,
-) -> DataFrame:
-    """Apply all clinic and marketplace calls while the call log arrives.
-
-    Calls received more than 24 hours late are rejected LATE. The others are
-    held until no earlier call can still arrive; each release then replays all
-    calls released so far, in call order, from the stored tables, with both
-    domain replays. Outcomes of earlier calls never depend on later ones, so
-    every release extends the previous one, and the last release holds the
-    final tables and one outcome per call. Each release recomputes from the
-    stored tables, so its cost grows with the calls released so far.
-    """
-    from slotmart.operators.replay import replay_clinic, replay_marketplace
-    from slotmart.plans.clinic import CLINIC, TREATMENT_ARGS
-    from slotmart.plans.marketplace import (
-        COMMISSION_ARGS,
-        MARKETPLACE,
-        ORDER_ARGS,
-        PAYMENT_ARGS,
-        REVIEW_ARGS,
-    )
-    from slotmart.schemas import CLINIC_CALLS, MARKETPLACE_CALLS
-    from slotmart.streaming.held import HeldStream
-
-    run = StreamRun(spark, "stream_call_replay", folder)
-    clinic_db = read_db(spark, root, CLINIC)
-    market_db = read_db(spark, root, MARKETPLACE)
-    args = list(dict.fromkeys(
-        ["CallType", *TREATMENT_ARGS, *ORDER_ARGS, *PAYMENT_ARGS, *REVIEW_ARGS, *COMMISSION_ARGS]
-    ))
-
-    def apply(calls, previous, out):
-        released = calls if previous is None else previous.read("released").unionByName(calls)
-        released = out.write("released", released)
-        clinic = replay_clinic(released.where(F.col("CallType").isin(list(CLINIC_CALLS))), clinic_db)
-        market = replay_marketplace(
-            released.where(F.col("CallType").isin(list(MARKETPLACE_CALLS))), market_db
-        )
-        names = REPLAY_OUTCOMES.names
-        outcomes = clinic.outcomes.unionByName(market.outcomes, allowMissingColumns=True)
-        out.write("all_outcomes", outcomes.select(*names))
-        out.write("outcomes", spark.createDataFrame([], REPLAY_OUTCOMES))
-        for name, df in {**clinic.tables, **market.tables}.items():
-            out.write(name, df)
-
-    held = HeldStream(
-        spark, run, "", args, REPLAY_OUTCOMES, apply,
-        call_types=[*CLINIC_CALLS, *MARKETPLACE_CALLS],
-    )
-    result = held.run_stream(root, source, max_files)
-    final = held.latest_state("all_outcomes")
-    late = result.where(F.col("Reason") == "LATE").join(
-        final.select("CallID"), "CallID", "left_anti"
-    )
-    late = late.select(*REPLAY_OUTCOMES.names)
-    return run.write_final("outcomes", final.unionByName(late))
-
-
 # --- SQL oracles: the final results the streams reach once drained -------------
 
 INGEST_CALL_STREAM_SQL = "SELECT DISTINCT * FROM call_log"

@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql.types import StructType
 
 from slotmart.plans import marketplace, reports
-from slotmart.streaming import jobs, sinks
+from slotmart.plans.clinic import CLINIC, TREATMENT_ARGS
+from slotmart.plans.marketplace import COMMISSION_ARGS, MARKETPLACE, ORDER_ARGS, PAYMENT_ARGS, REVIEW_ARGS
+from slotmart.streaming import call_replay, jobs, sinks
 from slotmart.streaming.sinks import UpsertLog
 from tests.oracle import rows_of_spark
 
@@ -164,3 +166,22 @@ def test_log_of_changes_reads_few_batches(spark, monkeypatch, tmp_path):
     known = [{r.ProductID: r.StockQty for r in log.latest(["ProductID"], before=b).collect()} for b in range(6)]
     assert known == [{}, {1: 5, 2: 7}, {1: 5, 2: None}, {1: 5, 2: None, 3: 1}, {1: 4, 2: None, 3: 1}, {1: 4, 2: None, 3: 0}]
     assert log.all_rows(batch_id=3).count() == 3 and log.all_rows(batch_id=4).count() == 1
+
+
+def test_stream_call_replay_equals_both_replays(spark, sf0001, feed):
+    from slotmart.operators.replay import replay_clinic, replay_marketplace
+    from slotmart.schemas import CLINIC_CALLS, MARKETPLACE_CALLS
+
+    run = os.path.join(feed, "run")
+    calls = tempfile.mkdtemp(dir="/tmp", prefix="run-")
+    _split(sf0001, "call_log", "ReceivedAt", 3, calls)
+    got = call_replay.stream_call_replay(spark, sf0001, folder=run, source=calls, max_files=1)
+    args = (*TREATMENT_ARGS, *ORDER_ARGS, *PAYMENT_ARGS, *REVIEW_ARGS[2:], *COMMISSION_ARGS, "CallType")
+    clinic, late = _on_time_batch(spark, sf0001, CLINIC_CALLS, args, CLINIC, replay_clinic)
+    market, late_too = _on_time_batch(spark, sf0001, MARKETPLACE_CALLS, args, MARKETPLACE, replay_marketplace)
+    want = clinic.outcomes.unionByName(market.outcomes, allowMissingColumns=True)
+    _same(got.where("NOT Reason <=> 'LATE'").drop("CallType"), want.select(*got.columns).drop("CallType"))
+    assert got.where("Reason = 'LATE'").count() == late.count() + late_too.count()
+    (version,) = os.listdir(os.path.join(run, "versions"))
+    for name, table in {**clinic.tables, **market.tables}.items():
+        _same(spark.read.parquet(f"{run}/versions/{version}/{name}").select(*table.columns), table)
