@@ -20,11 +20,17 @@ from pyspark.sql import functions as F
 from slotmart.llm.textbatch import SPACE, Words, mix, per_row, slices, windows
 from slotmart.session import send_package
 
-# Phrases of page furniture, as a case-blind pattern.
+# Phrases of page furniture in English, German, French and Spanish, as a case-blind pattern.
 BOILERPLATE = (
     r"(?i)all rights reserved|accept (all )?cookies|uses cookies|cookie policy|privacy policy|terms of (use|service)"
     r"|enable javascript|javascript is (disabled|required)|sign up for our|subscribe to our|skip to (main )?content"
     r"|click here|read more$|share (this|on) |powered by|page not found|lorem ipsum"
+    r"|alle rechte vorbehalten|cookies (akzeptieren|zulassen)|verwendet cookies|datenschutzerklärung"
+    r"|allgemeine geschäftsbedingungen|newsletter abonnieren|zum inhalt springen|hier klicken|weiterlesen$|seite nicht gefunden"
+    r"|tous droits réservés|(accepter|utilise) (tous )?(les |des )?cookies|politique de confidentialité|mentions légales"
+    r"|conditions d.utilisation|abonnez-vous à|aller au contenu|cliquez ici|lire la suite$|page introuvable"
+    r"|todos los derechos reservados|(aceptar|utiliza) (todas )?(las )?cookies|política de (privacidad|cookies)|aviso legal"
+    r"|términos (y condiciones|de uso)|suscríbete a|(saltar|ir) al contenido|haz clic aquí|leer más$|página no encontrada"
 )
 
 COLUMNS = (
@@ -44,6 +50,13 @@ SEPARATORS = _bytes("|>")
 STOPS = _bytes(".,;:!?")
 
 
+def _in_runs(short: np.ndarray, line_row: np.ndarray, least: int) -> np.ndarray:
+    """Which lines stand in a run of at least ``least`` short lines of one text."""
+    starts = np.flatnonzero(np.diff(short.astype(np.int8), prepend=0) | np.diff(line_row, prepend=-1))
+    sizes = np.diff(np.append(starts, len(short)))
+    return short & np.repeat(sizes >= least, sizes)
+
+
 def clean_lines(
     docs: DataFrame,
     key: str = "doc_id",
@@ -54,12 +67,16 @@ def clean_lines(
     max_menu: float = 0.2,
     max_symbols: float = 0.5,
     max_lost: float = 0.3,
+    menu_entry_words: int = 3,
+    menu_entries: int = 5,
 ) -> DataFrame:
     """One row per row of ``docs``: its key, counts over the whole text, the verdict and the cleaned text.
 
     A line of at least ``min_line_words`` words needs one of ``.,;:!?``. Menu
     separators may be ``max_menu`` of a line's words, symbols ``max_symbols``
-    per word. ``kept`` is false when more than ``max_lost`` of the words stood
+    per word. ``menu_entries`` or more lines in a row, each of at most
+    ``menu_entry_words`` words and without any of ``.,;:!?``, are a menu with one
+    entry per line; lines without a word between them don't end it. ``kept`` is false when more than ``max_lost`` of the words stood
     in removed lines, or the whole text has under ``min_words`` words or more
     than ``max_repeated`` of them in repeated three-word runs.
 
@@ -107,9 +124,13 @@ def clean_lines(
                 pa.large_string(), len(starts), [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data.tobytes())]
             )
             furniture = pc.match_substring_regex(lines, BOILERPLATE).to_numpy(zero_copy_only=False).astype(bool)
+            bare = count(STOPS) == 0
+            menu = np.zeros(len(starts), bool)
+            menu[has_word] = _in_runs((bare & (line_words <= menu_entry_words))[has_word], line_row[has_word], menu_entries)
             removed = has_word & (
                 furniture
-                | ((line_words >= min_line_words) & (count(STOPS) == 0))
+                | menu
+                | ((line_words >= min_line_words) & bare)
                 | (count(SEPARATORS) > max_menu * many)
                 | (count(SYMBOLS) > max_symbols * many)
             )

@@ -1,5 +1,7 @@
 import re
 
+import pytest
+
 from slotmart.llm.line_rules import clean_lines
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -47,3 +49,32 @@ def test_counts_and_verdicts(spark):
     assert got[2].cleaned == prose + "\n" and got[0].cleaned == prose
     assert got[1].n_removed_lines == 20
     assert clean_lines(docs.limit(0)).count() == 0
+
+
+# Lines made up for these tests.
+PROSE = "\n".join(" ".join(f"sail{i}x{k}" for k in range(9)) + ", at noon." for i in range(9))
+
+
+def test_menu_with_one_entry_a_line(spark):
+    menu = "Home\nAbout us\n\nProducts\nOur team\nContact\n"
+    poem = "Red leaves\nWhite snow\n"
+    texts = [menu + PROSE, menu * 9 + PROSE, poem + PROSE, "Home\nAbout us\nProducts", "Our team\nContact\nHelp", PROSE + "\n" + menu.strip()]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: r for r in clean_lines(docs).collect()}
+    assert [got[i].n_removed_lines for i in range(6)] == [5, 45, 0, 0, 0, 5]
+    assert [got[i].kept for i in range(6)] == [True, False, True, False, False, True]
+    assert got[0].cleaned.strip() == PROSE and got[2].cleaned == texts[2]
+
+
+@pytest.mark.parametrize(
+    "line",
+    [
+        "Copyright 2024. All rights reserved.",
+        "Diese Seite verwendet Cookies. Mehr in der Datenschutzerklärung.",
+        "Tous droits réservés. Mentions légales.",
+        "Todos los derechos reservados. Aviso legal.",
+    ],
+)
+def test_boilerplate_by_language(spark, line):
+    (row,) = clean_lines(spark.createDataFrame([(1, line + "\n" + PROSE)], "doc_id long, text string")).collect()
+    assert row.n_removed_lines == 1 and row.cleaned == PROSE and row.kept
