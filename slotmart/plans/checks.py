@@ -145,13 +145,11 @@ def check_foreign_key(spark: SparkSession, root: str) -> DataFrame:
     ):
         s = spec(child)
         df = read_table(spark, root, s)
-        if child == "order_lines":
-            df = df.dropDuplicates(["OrderItemID"])
         for col, parent in s.foreign_keys.items():
             p = spec(parent)
-            frames.append(
-                Q.orphans(df, child, s.key, col, read_table(spark, root, p), p.key)
-            )
+            found = Q.orphans(df, child, s.key, col, read_table(spark, root, p), p.key)
+            # A line can be stored twice; only the few that are reported are told apart.
+            frames.append(found.dropDuplicates(["RowKey"]) if child == "order_lines" else found)
     return _union(frames)
 
 

@@ -62,3 +62,11 @@ def test_primary_key_copies_and_conflicts(spark):
     )
     got = {(r.RowKey, r.Rows, r.Identical) for r in Q.check_primary_key(df, "t", "k").collect()}
     assert got == {(1, 2, True), (2, 2, False), (None, 1, True)}
+
+
+def test_orphans_keep_no_table_of_parents_or_children(spark):
+    child = spark.createDataFrame([(1, 5), (2, 6), (3, None), (4, 7)], "OrderItemID long, ProductID long")
+    parent = spark.createDataFrame([(5,), (5,), (7,), (None,)], "ProductID long")
+    got = Q.orphans(child, "order_lines", "OrderItemID", "ProductID", parent, "ProductID")
+    assert [tuple(r) for r in got.collect()] == [("order_lines", 2, "ProductID", "6")]
+    assert "Aggregate" not in got._jdf.queryExecution().executedPlan().toString()
