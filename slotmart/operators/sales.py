@@ -107,26 +107,23 @@ def customer_reorder_rate(order_lines: DataFrame, shop_orders: DataFrame) -> Dat
     """Per customer, how many distinct products they bought and how many of
     those they bought again in another order, with the share bought again.
 
-    Distinct lines with a product, in orders with a customer, any status. The
-    (customer, product, order) triples are reduced before counting, with
-    map-side combine at each step.
+    Lines with a product, in orders with a customer, any status. A product was
+    bought again when its lowest and highest order differ, so copies of a line
+    do no harm and neither lines nor orders have to be told apart first. Tasks
+    look orders up in a table of their part of them, without sorting the lines.
     """
-    lines = distinct_lines(order_lines, "OrderID", "ProductID").where(
-        F.col("ProductID").isNotNull()
-    )
+    lines = order_lines.select("OrderID", "ProductID").where(F.col("ProductID").isNotNull())
     orders = shop_orders.select("OrderID", "CustomerID").where(F.col("CustomerID").isNotNull())
     per_product = (
-        lines.join(orders, "OrderID")
-        .select("CustomerID", "ProductID", "OrderID")
-        .distinct()
+        lines.join(orders.hint("shuffle_hash"), "OrderID")
         .groupBy("CustomerID", "ProductID")
-        .agg(F.count(F.lit(1)).alias("_orders"))
+        .agg((F.min("OrderID") < F.max("OrderID")).alias("_again"))
     )
     return (
         per_product.groupBy("CustomerID")
         .agg(
             F.count(F.lit(1)).alias("Products"),
-            F.count(F.when(F.col("_orders") > 1, F.lit(1))).alias("Reordered"),
+            F.count_if("_again").alias("Reordered"),
         )
         .withColumn(
             "ReorderRate",

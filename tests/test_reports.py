@@ -1,5 +1,6 @@
 import pytest
 
+from slotmart.operators import sales
 from slotmart.plans import reports
 from tests.oracle import assert_same
 
@@ -33,3 +34,18 @@ def test_top_products_is_top_five_by_units(spark, sf001):
 def test_the_most_popular_product_is_cut_to_five_before_the_shuffle(spark, sf001):
     plan = reports.bought_together(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_reorder_rate_counts_orders_not_copies_and_sorts_no_lines(spark):
+    lines = [(1, 1, 7), (1, 1, 7), (2, 1, 7), (3, 1, 8), (4, 2, 8), (5, 3, 8), (6, 4, 9), (7, 2, None), (8, 99, 7)]
+    orders = [(1, 10), (2, 10), (3, 11), (4, None)]
+    got = sales.customer_reorder_rate(
+        spark.createDataFrame(lines, "OrderItemID long, OrderID long, ProductID long"),
+        spark.createDataFrame(orders, "OrderID long, CustomerID long"),
+    )
+    assert sorted((r.CustomerID, r.Products, r.Reordered, str(r.ReorderRate)) for r in got.collect()) == [
+        (10, 2, 1, "0.5000"),
+        (11, 1, 0, "0.0000"),
+    ]
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
