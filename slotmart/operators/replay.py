@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from slotmart.functions.money import commission_of
 from slotmart.functions.text import canonical_enum, enum_ok, over_capacity
 from slotmart.operators import booking, care, orders
-from slotmart.operators.keys import number_rows, stable
+from slotmart.operators.keys import number_accepted, number_rows, stable
 from slotmart.operators.limited_booking import match_limited
 from slotmart.operators.quality import CAPACITY, ENUM, FOREIGN_KEY, NOT_NULL, OVERFLOW
 from slotmart.operators.running import running_total
@@ -103,10 +103,7 @@ def replay_marketplace(calls: DataFrame, db: dict[str, DataFrame]) -> Marketplac
             ),
         ).withColumn("Accepted", F.col("Reason").isNull())
     )
-    pay_ids = number_rows(
-        pays.where("Accepted").select("CallID", "CalledAt"), list(CALL_ORDER), "PaymentID", _last(db, "payments", "PaymentID")
-    ).select("CallID", "PaymentID")
-    pays = pays.join(pay_ids, "CallID", "left")
+    pays = number_accepted(pays, list(CALL_ORDER), {"PaymentID": _last(db, "payments", "PaymentID")})
     payments = pays.where("Accepted").select(
         "PaymentID",
         "OrderID",
@@ -186,10 +183,7 @@ def replay_marketplace(calls: DataFrame, db: dict[str, DataFrame]) -> Marketplac
             .when(F.col("VendorID").isNotNull() & F.col("_vk").isNull(), F.lit(FOREIGN_KEY)),
         ).withColumn("Accepted", F.col("Reason").isNull())
     )
-    comm_ids = number_rows(
-        comm.where("Accepted").select("CallID", "CalledAt"), list(CALL_ORDER), "CommissionID", _last(db, "commissions", "CommissionID")
-    ).select("CallID", "CommissionID")
-    comm = comm.join(comm_ids, "CallID", "left")
+    comm = number_accepted(comm, list(CALL_ORDER), {"CommissionID": _last(db, "commissions", "CommissionID")})
     commissions = comm.where("Accepted").select(
         "CommissionID",
         "VendorID",
@@ -363,10 +357,7 @@ def replay_clinic(calls: DataFrame, db: dict[str, DataFrame]) -> ClinicReplay:
         )
         .withColumn("Accepted", F.col("Reason").isNull())
     )
-    bill_ids = number_rows(
-        bills.where("Accepted").select("CallID", "CalledAt"), list(CALL_ORDER), "BillID", _last(db, "bills", "BillID")
-    ).select("CallID", "BillID")
-    bills = bills.join(bill_ids, "CallID", "left")
+    bills = number_accepted(bills, list(CALL_ORDER), {"BillID": _last(db, "bills", "BillID")})
     added = new_treat.groupBy("PatientID").agg(F.sum("Cost").alias("_added"))
     bill_rows = (
         bills.where("Accepted")

@@ -37,6 +37,7 @@ LAYER = (
     "KnownProduct boolean, Accepted boolean, Reason string, OrderID long, OrderItemID long, LogID long, StockAfter int"
 )
 STOCK = "ProductID long, StockQty int"
+ROWS_PER_RANGE = 50_000  # order calls of a run that are decided in one task
 NOTE = "first string, last string, path string, stock string, since int, OrderID long, OrderItemID long, LogID long"
 
 
@@ -117,14 +118,18 @@ def run_days(
         calls = calls.where(F.col("day") > runs[-1].last)
     calls.repartition("day").write.partitionBy("day").parquet(by_day)
     # One row per calendar day: a short list.
-    days = [r.day for r in calls.select("day").distinct().orderBy("day").collect()]
+    sizes = {r.day: r["count"] for r in spark.read.schema(calls.schema).parquet(by_day).groupBy("day").count().collect()}
+    days = sorted(sizes)
     at = runs[-1] if runs else Run("", "", "", "", 0, orders.max_key(db["shop_orders"], "OrderID"), orders.max_key(db["order_lines"], "OrderItemID"), 0)
     for start in range(0, len(days), days_per_run)[:most_runs]:
         group = days[start : start + days_per_run]
         own = spark.read.schema(calls.drop("day").schema).parquet(*[f"{by_day}/day={d}" for d in group])
         if runs:
-            own = keyed_update(own, _changed_stock(spark, runs).toDF("ProductID", "StartStock"), "ProductID", ["StartStock"])
-        decided = orders.decide_orders(own, deductions, at.LogID, (at.OrderID, at.OrderItemID))
+            # Not gathered to be sent to every task: over all runs that adds up.
+            stock = _changed_stock(spark, runs).toDF("ProductID", "StartStock").hint("shuffle_hash")
+            own = keyed_update(own, stock, "ProductID", ["StartStock"])
+        ranges = 1 + sum(sizes[d] for d in group) // ROWS_PER_RANGE
+        decided = orders.decide_orders(own, deductions, at.LogID, (at.OrderID, at.OrderItemID), ranges)
         path, seen = f"{folder}/layers/{group[0]}-{uuid.uuid4().hex[:12]}", Observation()
         layer = decided.select(*[c.split()[0] for c in LAYER.split(", ")])
         layer.observe(seen, *[F.max(c).alias(c) for c in ("OrderID", "OrderItemID", "LogID")]).write.parquet(path)

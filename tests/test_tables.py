@@ -2,6 +2,8 @@ import datetime as dt
 from decimal import Decimal
 
 from slotmart.operators import tables
+from slotmart.operators.keys import number_accepted
+from slotmart.operators.update import put_rows
 from slotmart.schemas import DOCTOR_SLOTS, PAYMENTS, SHOP_ORDERS, TREATMENTS
 
 
@@ -40,3 +42,26 @@ def test_assign_link_and_append(spark):
     assert sorted((r.ProductID, r.OrderID) for r in linked.collect()) == [(3, 5), (4, 6)]
     both = tables.append_rows(existing, keyed.drop("RequestID"), SHOP_ORDERS)
     assert both.count() == 3 and both.columns == SHOP_ORDERS.names
+
+
+def test_accepted_rows_are_numbered_where_they_are(spark):
+    rows = [(7, True), (3, True), (5, False), (4, True), (1, False)]
+    df = spark.createDataFrame(rows, "CallID long, Accepted boolean")
+    for ranges in (None, 1, 3):
+        got = number_accepted(df, ["CallID"], {"OrderID": 10, "LogID": 0}, ranges)
+        assert sorted(map(tuple, got.collect())) == [
+            (1, False, None, None),
+            (3, True, 11, 1),
+            (4, True, 12, 2),
+            (5, False, None, None),
+            (7, True, 13, 3),
+        ]
+    # Only the offsets of the partitions are looked up, not the calls.
+    assert got._jdf.queryExecution().executedPlan().toString().count("Join") <= 2
+
+
+def test_rows_are_put_in_without_gathering_their_keys(spark):
+    table, rows = (spark.createDataFrame(x, "k long, v long") for x in ([(1, 1), (2, 2)], [(2, 5), (3, 3)]))
+    got = put_rows(table, rows, "k")
+    assert sorted(map(tuple, got.collect())) == [(1, 1), (2, 5), (3, 3)]
+    assert "Broadcast" not in got._jdf.queryExecution().executedPlan().toString()
