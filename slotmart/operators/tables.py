@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,11 +32,21 @@ def converted(value: Column, dtype: T.DataType) -> Column:
     return found
 
 
+def _fails(name: str, dtype: T.DataType) -> Column:
+    return F.col(name).isNotNull() & converted(F.col(name), dtype).isNull()
+
+
+def convertible(raw: DataFrame, spec: TableSpec) -> Column:
+    """Whether all values of a row convert; never NULL."""
+    failed = [_fails(name, dtype) for name, dtype in spec.columns if name in raw.columns and not isinstance(dtype, T.StringType)]
+    return ~reduce(Column.__or__, failed, F.lit(False))
+
+
 def unconverted(raw: DataFrame, spec: TableSpec) -> Column:
     """Array of (ColumnName, Value) for the values of a row that do not convert."""
     failed = [
         F.when(
-            F.col(name).isNotNull() & converted(F.col(name), dtype).isNull(),
+            _fails(name, dtype),
             F.struct(F.lit(name).alias("ColumnName"), F.col(name).cast("string").alias("Value")),
         )
         for name, dtype in spec.columns

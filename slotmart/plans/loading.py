@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotmart.operators.loading import LoadRules, accepted_rows, decide_rows, rejected_rows
-from slotmart.operators.tables import conform_schema, unconverted
+from slotmart.operators.tables import conform_schema, convertible, unconverted
 from slotmart.schemas import (
     APPOINTMENTS,
     CLINIC_TABLES,
@@ -139,9 +139,10 @@ def load_text_tables(spark: SparkSession, root: str, out: str | None = None) ->
     found = []
     for spec in (*CLINIC_TABLES, *MARKETPLACE_TABLES):
         raw = read_text(spark, f"{root.rstrip('/')}/{spec.name}.txt", spec.names)
-        loaded = conform_schema(raw, spec)
-        folder.write(spec.name, loaded.where(F.size("_unconverted") == 0).drop("_unconverted"))
-        rejected = raw.withColumn("_unconverted", unconverted(raw, spec)).where(F.size("_unconverted") > 0)
+        fits = convertible(raw, spec)
+        folder.write(spec.name, conform_schema(raw.where(fits), spec).drop("_unconverted"))
+        # What is wrong with a row is only listed where something is.
+        rejected = raw.where(~fits).withColumn("_unconverted", unconverted(raw, spec))
         rejected = folder.write(f"{spec.name}_rejected", rejected)
         found.append(
             rejected.select(

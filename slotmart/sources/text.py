@@ -27,16 +27,15 @@ def _escaped(value: Column) -> Column:
 
 
 def _unescaped(field: Column) -> Column:
-    # Between two escaped backslashes, a backslash always starts another escape.
-    def plain(part: Column) -> Column:
-        for char, letter in ESCAPES.items():
-            if char != "\\":
-                part = F.replace(part, F.lit("\\" + letter), F.lit(char))
-        return F.replace(part, F.lit("\\"), F.lit(""))
-
-    parts = F.transform(F.split(field, r"\\\\"), plain)
-    text = F.when(F.contains(field, F.lit("\\")), F.array_join(parts, "\\")).otherwise(field)
-    return F.when(field != NULL, text)
+    # Fields are cut at tabs, so a tab can first stand for every backslash that was
+    # written as two; each backslash left then starts another escape.
+    text = F.replace(field, F.lit("\\\\"), F.lit("\t"))
+    for char, letter in ESCAPES.items():
+        if char not in "\\\t":
+            text = F.replace(text, F.lit("\\" + letter), F.lit(char))
+    text = F.regexp_replace(text, r"\\(?!t)", "")
+    text = F.translate(F.replace(text, F.lit("\\t"), F.lit("\\")), "\t\\", "\\\t")
+    return F.when(field != NULL, F.when(F.contains(field, F.lit("\\")), text).otherwise(field))
 
 
 def write_text(table: DataFrame, path: str) -> None:
@@ -50,4 +49,7 @@ def read_text(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFra
     Columns missing at the end of a line are NULL, further ones are ignored.
     """
     fields = spark.read.option("lineSep", "\n").text(path).select(F.split("value", "\t").alias("f"))
-    return fields.select(*[_unescaped(F.get("f", F.lit(i))).alias(c) for i, c in enumerate(columns)])
+    # As one struct that is then unfolded, a line is split and read once, however
+    # often later filters and conversions use its columns.
+    values = F.struct(*[_unescaped(F.get("f", F.lit(i))).alias(c) for i, c in enumerate(columns)])
+    return fields.select(F.inline(F.array(values)))

@@ -65,3 +65,13 @@ def test_values_that_do_not_convert_keep_their_text(spark, tmp_path):
     assert [tuple(r) for r in spark.read.parquet(f"{run}/patients").collect()] == [(4, "D", dt.date(2000, 1, 2), None, None)]
     assert spark.read.parquet(f"{run}/treatment_types").first().StandardCost == Decimal("7.50")
     assert spark.read.parquet(f"{run}/patients_rejected").where("PatientID = '1'").first().ContactInfo == ""
+
+
+def test_a_line_is_read_once_for_all_its_uses(spark, tmp_path):
+    # Made-up escapes, known and unknown ones, at the end and in a row.
+    lines = [r"1	a\\tb\t\\\\\r\n\0\\	x", r"2	\N	\q\\0\\r\\n\\", "3\t\t", "4\t\r\\\\\t\r"]
+    (tmp_path / "t.txt").write_bytes("\n".join(lines).encode())
+    got = read_text(spark, str(tmp_path / "t.txt"), ["a", "b", "c"])
+    assert sorted(map(tuple, got.collect())) == [("1", "a\\tb\t\\\\\r\n\0\\", "x"), ("2", None, "q\\0\\r\\n\\"), ("3", "", ""), ("4", "\r\\", "\r")]
+    plan = got.where("a > 1 AND b <> c")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
