@@ -195,18 +195,17 @@ def replay_marketplace(calls: DataFrame, db: dict[str, DataFrame]) -> Marketplac
     nulls = {k: F.lit(None).cast("long") for k in
              ("OrderID", "OrderItemID", "PaymentID", "ReviewID", "CommissionID")}
 
-    def outcome(df: DataFrame, **keys: Column) -> DataFrame:
+    def outcome(df: DataFrame, call_type: str, **keys: Column) -> DataFrame:
         cols = {**nulls, **keys}
         return df.select(
-            "CallID", "Accepted", "Reason", *[cols[k].alias(k) for k in nulls]
+            "CallID", "Accepted", "Reason", *[cols[k].alias(k) for k in nulls], F.lit(call_type).alias("CallType")
         )
 
     outcomes = (
-        outcome(placed.decided, OrderID=F.col("OrderID"), OrderItemID=F.col("OrderItemID"))
-        .unionByName(outcome(pays, PaymentID=F.col("PaymentID")))
-        .unionByName(outcome(reviewed.decided, ReviewID=F.col("ReviewID")))
-        .unionByName(outcome(comm, CommissionID=F.col("CommissionID")))
-        .join(calls.select("CallID", "CallType"), "CallID")
+        outcome(placed.decided, PLACE_ORDER, OrderID=F.col("OrderID"), OrderItemID=F.col("OrderItemID"))
+        .unionByName(outcome(pays, ADD_PAYMENT, PaymentID=F.col("PaymentID")))
+        .unionByName(outcome(reviewed.decided, ADD_REVIEW, ReviewID=F.col("ReviewID")))
+        .unionByName(outcome(comm, CALCULATE_COMMISSION, CommissionID=F.col("CommissionID")))
         .select("CallID", "CallType", "Accepted", "Reason", *nulls)
     )
     products = keyed_update(
