@@ -36,12 +36,18 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, key: str, text: str, labe
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1e-3) -> np.ndarray:
-    """Weights of a logistic regression on the columns of x, the last one for the constant."""
-    x = np.column_stack((x, np.ones(len(y))))
+    """Weights of a logistic regression on the columns of x, the last one for the constant.
+
+    Columns are fitted in units of their own size, so ``ridge`` and the longest
+    step mean the same for large and for tiny values.
+    """
+    unit = np.append(np.sqrt(np.mean(x**2, axis=0)), 1.0)
+    unit[unit == 0] = 1.0
+    x = np.column_stack((x, np.ones(len(y)))) / unit
     w = np.zeros(x.shape[1])
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         grad = x.T @ (weight * (p - y)) + ridge * w
         curve = (x * (weight * p * (1 - p))[:, None]).T @ x + ridge * np.eye(len(w))
         w -= np.clip(np.linalg.solve(curve, grad), -20, 20)
-    return w
+    return w / unit

@@ -78,11 +78,16 @@ def fit(texts: pa.Array, good: np.ndarray, share: float, bits: int = 17, dim: in
     size = 1 << bits
     if not 0 < good.sum() < len(good):
         return QualityModel(np.zeros(size, np.float32), float(np.log(share / (1 - share))), bits)
-    bags = []
+    # All texts' buckets and shares lie in two long buffers; thousands of small arrays would leave the driver's memory in pieces.
+    buckets, shares, ends = bytearray(), bytearray(), [0]
     for i in range(len(texts)):
         of_word, _, runs = features(texts.slice(i, 1), bits)
         bucket, count = np.unique(np.concatenate((of_word, *runs)), return_counts=True)
-        bags.append((bucket, (count / (count.sum() + SPARE)).astype(np.float32)))
+        buckets += bucket.astype(np.int32).tobytes()
+        shares += (count / (count.sum() + SPARE)).astype(np.float32).tobytes()
+        ends.append(ends[-1] + len(bucket))
+    buckets, shares = np.frombuffer(buckets, np.int32), np.frombuffer(shares, np.float32)
+    bags = [(buckets[a:b], shares[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
     rng = np.random.default_rng(seed)
     table = rng.uniform(-1 / dim, 1 / dim, (size, dim)).astype(np.float32)
     out = np.zeros((dim, 2), np.float32)

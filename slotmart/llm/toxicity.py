@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotmart.llm.labelled import fit_logistic, labelled_texts
-from slotmart.llm.textbatch import MARKS, Words, mix, slices, text_column, windows
+from slotmart.llm.textbatch import MARKS, Words, distinct, slices, text_column, windows
 from slotmart.session import send_package
 
 
@@ -96,36 +96,40 @@ def fit(texts: pa.Array, toxic: np.ndarray, share: float, discount: float = 3.0,
     if min(np.sum(~part & (toxic == 1)), np.sum(~part & (toxic == 0)), np.sum(part & (toxic == 1)), np.sum(part & (toxic == 0))) < 1:
         return ToxicityModel(none.astype(np.uint64), none, none, none.astype(np.uint64), none, flat)
 
-    hashes, sizes = zip(*((w.hashes, np.diff(w.first)) for b in _parts(texts) for w in [Words(b.column("text"), gaps=MARKS)]), strict=True)
-    # The driver holds all this at once, so indices are kept small and what is used up is let go.
-    hashes, owner = np.concatenate(hashes), np.repeat(np.arange(n, dtype=np.int32), np.concatenate(sizes))
+    # The driver holds all this at once: words are numbered, so that neither texts nor hashes stay, and what is used up is let go.
+    word = distinct(np.concatenate([distinct(Words(b.column("text"), gaps=MARKS).hashes) for b in _parts(texts)]))
+    every = (Words(b.column("text"), gaps=MARKS) for b in _parts(texts))
+    at, sizes = zip(*((np.searchsorted(word, w.hashes).astype(np.int32), np.diff(w.first)) for w in every), strict=True)
+    at, owner = np.concatenate(at), np.repeat(np.arange(n, dtype=np.int32), np.concatenate(sizes))
     use = ~part[owner]
-    word = np.unique(hashes)
-    at = np.searchsorted(word, hashes).astype(np.int32)
-    follows = (owner[1:] == owner[:-1]) & use[1:]
-    pairs = windows(hashes, 2)[follows]
-    pair = np.unique(pairs)
+    seen = np.bincount(at[use], minlength=len(word)) > 0
+    second = np.flatnonzero((owner[1:] == owner[:-1]) & use[1:]).astype(np.int32) + np.int32(1)
+    pairs = at[second - 1] * np.int64(len(word)) + at[second]
+    pair = distinct(pairs)
     which = np.searchsorted(pair, pairs).astype(np.int32)
-    left, right = np.zeros(len(pair), np.int32), np.zeros(len(pair), np.int32)
-    left[which], right[which] = at[:-1][follows], at[1:][follows]
+    del pairs
+    left, right = (x.astype(np.int32) for x in np.divmod(pair, max(len(word), 1)))
+    del pair
 
     # In how many contexts a word occurs, over both classes; one more for words not seen.
     contexts = np.bincount(right, minlength=len(word)) + 1.0
     shared = contexts / contexts.sum()
     # A class's word counts are contexts too, so a text that is copied a thousand times counts once.
-    before = np.zeros(max(len(hashes) - 1, 0), np.uint64)
-    before[1:] = np.where(owner[1:-1] == owner[:-2], hashes[:-2], np.uint64(0))
-    before, label = before[follows], toxic[owner[1:][follows]]
-    del hashes, follows
+    # The word before a pair is numbered from 1; 0 is a text's start.
+    before = np.where(owner[second - 2] == owner[second], at[second - 2] + np.int32(1), np.int32(0))
+    before[second < 2] = 0
+    label = toxic[owner[second]] == 1
+    del at, owner, use, second
     n_pair = []
-    for c in (0, 1):
-        mine = label == c
-        _, once = np.unique(pairs[mine] ^ mix(before[mine]), return_index=True)
-        n_pair.append(np.bincount(which[mine][once], minlength=len(pair)).astype(np.int32))
-    del pairs, before, label, which, mine, once
+    for mine in (~label, label):
+        once = distinct(which[mine] * np.int64(len(word) + 1) + before[mine])
+        n_pair.append(np.bincount(once // (len(word) + 1), minlength=len(left)).astype(np.int32))
+    del before, label, which, mine, once
     counts = [np.bincount(right[n > 0], minlength=len(word)).astype(float) for n in n_pair]
     least = max(min(c.sum() for c in counts), 1)
     common = np.flatnonzero(n_pair[0] + n_pair[1] >= min_pair)
+    pair = windows(np.stack((word[left[common]], word[right[common]]), axis=1).ravel(), 2)[::2]
+    common, pair = common[np.argsort(pair)], np.sort(pair)
     of_word, of_pair, backoff = [], [], []
     for c in (0, 1):
         count = counts[c]
@@ -142,9 +146,8 @@ def fit(texts: pa.Array, toxic: np.ndarray, share: float, discount: float = 3.0,
         a, b = left[common], right[common]
         of_pair.append(np.log(kept[common] / np.maximum(after[a], 1) + spare[a] * p[b]))
         del kept
-    seen = np.bincount(at[use], minlength=len(word)) > 0
     model = ToxicityModel(
-        word[seen], (of_word[1] - of_word[0])[seen], (backoff[1] - backoff[0])[seen], pair[common], of_pair[1] - of_pair[0], flat
+        word[seen], (of_word[1] - of_word[0])[seen], (backoff[1] - backoff[0])[seen], pair, of_pair[1] - of_pair[0], flat
     )
     y = toxic[part]
     weight = np.where(y == 1, share / np.mean(y), (1 - share) / np.mean(1 - y))

@@ -1,8 +1,10 @@
 import os
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from slotmart.llm import quality, toxicity
+from slotmart.llm.labelled import fit_logistic
 
 
 def _auc(rows, label):
@@ -23,9 +25,20 @@ def test_toxicity(spark):
     model, rows = _held_out(spark, toxicity, toxicity.score_toxicity, "toxic")
     assert _auc(rows, "toxic") > 0.95
     assert sum(r.predicted for r in rows if not r.toxic) < 0.02 * len(rows)
+    assert sum(r.predicted for r in rows if r.toxic) > 0.8 * sum(r.toxic for r in rows)
     _odd(spark, toxicity, toxicity.score_toxicity, model, "toxic")
 
 
+def test_calibration_of_tiny_evidence():
+    # A few telling words in long texts: far less than 1 a word, but it tells the classes apart.
+    y = np.repeat([0, 1], [900, 100])
+    x = np.where(y == 1, np.linspace(0.001, 0.01, 1000), 0.0)
+    for unit in (1, 1000):
+        slope, constant = fit_logistic(x[:, None] * unit, y, np.ones(1000))
+        p = 1 / (1 + np.exp(-(x * unit * slope + constant)))
+        assert p[y == 1].min() > 0.5 and p[y == 0].max() < 0.05
+
+
 def test_quality(spark):
     model, rows = _held_out(spark, quality, quality.score_quality, "quality")
     assert _auc(rows, "quality") > 0.97
