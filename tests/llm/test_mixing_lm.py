@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from slotmart.llm.mixing_lm import ANSWER, LENGTH, NODE, Stream, score_texts, train
+from slotmart.llm.mixing_lm import ANSWER, LENGTH, NODE, RANK, Counts, Stream, score_texts, train
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -31,6 +31,29 @@ def test_stream():
         assert np.array_equal(alone.contexts[k], s.contexts[k][s.rows[3] :])
 
 
+def test_odds_equal_plain_counting():
+    # Made-up contexts, each followed by few or many different bytes; counts of an entry can come in several pieces.
+    rng = np.random.default_rng(3)
+    byte = np.concatenate((rng.integers(0, 256, 300), rng.choice(list(b" etaz"), 700)))
+    entries = rng.integers(0, 60, 1000).astype(np.uint64) << np.uint64(8) | RANK[byte].astype(np.uint64)
+    counts = rng.integers(1, 5, 1000).astype(np.uint32)
+    followed = Counter()
+    for e, b, n in zip(entries.tolist(), byte.tolist(), counts.tolist(), strict=True):
+        followed[e >> 8, b] += n
+    asked = [(c, b) for c in range(62) for b in sorted(range(256), key=lambda b: RANK[b])]
+    want = []
+    for c, b in asked:
+        left = {x: n for (context, x), n in followed.items() if context == c}
+        for d in range(LENGTH[b]):
+            total = sum(left.values())
+            left = {x: n for x, n in left.items() if LENGTH[x] > d and (NODE[x, d], ANSWER[x, d]) == (NODE[b, d], ANSWER[b, d])}
+            same = sum(left.values())
+            want.append(math.log((same + 0.1) / (total - same + 0.1)))
+    keys = np.array([c << 8 | int(RANK[b]) for c, b in asked], np.uint64)
+    assert np.array_equal(Counts(entries, counts).odds(keys), np.array(want, np.float16))
+    assert not Counts(entries[:0], counts[:0]).odds(keys).any()
+
+
 def test_counts_and_held_out_scores(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
     odd = spark.createDataFrame([(-1, None), (-2, ""), (-3, "x" * 200_000), (-2, "")], "doc_id long, text string")
