@@ -123,7 +123,7 @@ def cut_documents(
         coder, end = text_coder(definition.value), np.array([end_id], np.int32)
         for batch in slices(batches):
             found: list[tuple[int, int, int, np.ndarray]] = []
-            for row, ids in enumerate(coder([t or "" for t in batch.column("text").to_pylist()])):
+            for row, ids in enumerate(coder(batch.column("text"))):
                 ids = np.concatenate((ids, end)).astype("<i4", copy=False)
                 cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                 found += [(row, piece, a, ids[a:b]) for piece, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))]

@@ -15,11 +15,11 @@ from __future__ import annotations
 import heapq
 import os
 import re
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +33,13 @@ SHORT = 40
 NEVER = float("inf")  # the place on the agenda of a pair that forms no piece
 
 
+def space_cuts(data: np.ndarray) -> np.ndarray:
+    """The bytes of UTF-8 text where a run of spaces starts."""
+    cuts = data == 32
+    cuts[1:] &= ~cuts[:-1]
+    return cuts
+
+
 class PieceEncoder:
     """Encodes and decodes whole texts with the vocabulary in ``model``, the bytes of its file."""
 
@@ -46,8 +53,7 @@ class PieceEncoder:
         self.bytes = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         if self.library.normalize("a  Bﬁ") != f"{SPACE}a{SPACE * 2}Bﬁ" or any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.ids):
             raise ValueError("the vocabulary must keep texts as they are and have white space only at the start of pieces")
-        # A part starts at white space. Its first space stays outside: the library adds one to every text.
-        self.chunks = ChunkIds(re.compile(f"{SPACE}+[^{SPACE}]*").findall, self._checked)
+        self.chunks = ChunkIds(space_cuts, self._checked)
 
     def merge(self, part: str) -> list[int]:
         """Ids of one part by the agenda of symbol pairs."""
@@ -91,7 +97,9 @@ class PieceEncoder:
                 heapq.heappush(agenda, (s, h, i, symbols[h] + joined))
         return [x for x in symbols if x is not None]
 
-    def _checked(self, parts: list[str]) -> list[bytes]:
+    def _checked(self, column: pa.Array) -> pa.Array:
+        """Ids of parts that start with a space each. The library gets them without it, as it adds one to every text."""
+        parts = pc.replace_substring(column, " ", SPACE).to_numpy(zero_copy_only=False).tolist()
         found = [self.merge(p) for p in parts]
         # A lone space is left out: without its first space it is an empty text.
         held = [(p, ids) for p, ids in zip(parts, found, strict=True) if p != SPACE]
@@ -99,10 +107,12 @@ class PieceEncoder:
         for (p, ids), want in zip(held, wanted, strict=True):
             if ids != want:
                 raise ValueError(f"ids of {p[:80]!r} differ from the library's")
-        return [array("i", ids).tobytes() for ids in found]
+        return pa.array(found, pa.list_(pa.int32()))
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return self.chunks([SPACE + t.replace(" ", SPACE) if t else "" for t in texts])
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of every text; NULL and empty texts have none."""
+        led = pc.binary_join_element_wise("", pc.replace_substring(texts, SPACE, " "), " ")
+        return self.chunks(pc.if_else(pc.equal(texts, ""), "", led))
 
     def decode(self, ids: np.ndarray) -> str:
         return self.library.decode(ids.tolist())
@@ -129,7 +139,7 @@ def encode_pieces(docs: DataFrame, model_path: str, key: str = "doc_id", text: s
             _ENCODERS[model.value] = PieceEncoder(model.value)
         coder = _ENCODERS[model.value]
         for batch in slices(batches):
-            ids = coder.encode([t or "" for t in batch.column("text").to_pylist()])
+            ids = coder.encode(batch.column("text"))
             at = np.concatenate(([0], np.cumsum([len(x) for x in ids]))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("key"), pa.ListArray.from_arrays(at, np.concatenate(ids)), pa.array([coder.decode(x) for x in ids], pa.string())],

@@ -10,7 +10,6 @@ reader that wants some keys, or only lengths, fetches little else.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 
@@ -21,18 +20,33 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from slotmart.llm.chunks import ChunkIds
-from slotmart.llm.textbatch import slices
+from slotmart.llm.textbatch import SPACE, Text, slices
 from slotmart.session import send_package
 from slotmart.sources.store import new_run_folder
 
-# Unicode's white space. A byte-level vocabulary starts a new token where white space follows other text.
-WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-PARTS = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
-ODD_SPACE = "\x1c\x1d\x1e\x1f"  # white space to Python, but not to the vocabulary
-
+# A byte-level vocabulary starts a new token where white space follows other text. This is white space beyond ASCII.
+WIDE_WHITE = np.array([int.from_bytes(c.encode()) for c in "\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"])
 _CODERS: dict[str, ChunkIds] = {}
 
 
+def _white_before(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether the characters that end before these places, none of them 0, are white space."""
+    found = SPACE[data[at - 1]]
+    wide = np.flatnonzero(data[at - 1] > 127)
+    last, middle, first = (data[np.maximum(at[wide] - k, 0)].astype(np.int64) for k in (1, 2, 3))
+    two = middle << 8 | last
+    found[wide] = np.isin(two, WIDE_WHITE) | np.isin(first << 16 | two, WIDE_WHITE)
+    return found
+
+
+def white_cuts(data: np.ndarray) -> np.ndarray:
+    """The bytes of UTF-8 text where ASCII white space follows other text than white space."""
+    cuts = SPACE[data]
+    at = np.flatnonzero(cuts[1:]) + 1
+    cuts[at] = ~_white_before(data, at)
+    return cuts
+
+
 class PartEncoder:
     """Encodes many parts of texts at once.
 
@@ -52,17 +66,21 @@ class PartEncoder:
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(x.ids, np.int32) for x in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def __call__(self, parts: list[str]) -> list[bytes]:
-        inner = [p for p in parts if p[0].isspace() and not p[-1].isspace() and p[0] not in ODD_SPACE]
-        alone = list(set(parts).difference(inner))
-        found = {p: ids.tobytes() for p, ids in zip(alone, self._ids(alone), strict=True)}
+    def __call__(self, parts: pa.Array) -> pa.Array:
+        text = Text(parts, lower=False)
+        inner = SPACE[text.data[text.rows[:-1]]] & ~_white_before(text.data, text.rows[1:])
+        alone, inner = np.flatnonzero(~inner), np.flatnonzero(inner)
+        found = self._ids(parts.take(pa.array(alone)).to_pylist())
+        sizes = [np.array([len(x) for x in found], np.int64)]
         for k in range(0, len(inner), 2000):
-            block = [p.encode() for p in inner[k : k + 2000]]
-            (ids,) = self._ids([b"".join(block).decode()])
-            cuts = 4 * (np.searchsorted(np.cumsum(self.size[ids]), np.cumsum(list(map(len, block)))) + 1)
-            data, cuts = ids.tobytes(), [0, *cuts.tolist()]
-            found.update(zip(inner[k : k + 2000], [data[a:b] for a, b in zip(cuts, cuts[1:], strict=False)], strict=True))
-        return [found[p] for p in parts]
+            block = Text(parts.take(pa.array(inner[k : k + 2000])), lower=False)
+            (ids,) = self._ids([block.data.tobytes().decode()])
+            ends = np.searchsorted(np.cumsum(self.size[ids]), block.rows[1:]) + 1
+            found.append(ids)
+            sizes.append(np.diff(ends, prepend=0))
+        at = np.cumsum(np.concatenate([[0], *sizes])).astype(np.int32)
+        ids = pa.ListArray.from_arrays(at, np.concatenate([np.zeros(0, np.int32), *found]))
+        return ids.take(pa.array(np.argsort(np.concatenate((alone, inner)))))
 
 
 def text_coder(definition: str) -> ChunkIds:
@@ -70,7 +88,7 @@ def text_coder(definition: str) -> ChunkIds:
     if definition not in _CODERS:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         _CODERS.clear()
-        _CODERS[definition] = ChunkIds(PARTS.findall, PartEncoder(definition))
+        _CODERS[definition] = ChunkIds(white_cuts, PartEncoder(definition))
     return _CODERS[definition]
 
 
@@ -102,7 +120,7 @@ def write_tokens(
         coder = text_coder(definition.value)
         end = np.array([end_id], np.int32)
         for batch in slices(batches):
-            ids = [np.concatenate((x, end)) for x in coder(batch.column("text").to_pylist())]
+            ids = [np.concatenate((x, end)) for x in coder(batch.column("text"))]
             n = np.array([len(x) for x in ids], np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
